@@ -7,7 +7,6 @@ candidates). Every rule applied to those pieces is a Spark expression elsewhere.
 
 from __future__ import annotations
 
-import bisect
 from html.parser import HTMLParser
 
 # Elements that never have children or an end tag.

@@ -333,6 +333,20 @@ def latest_per_key(df: DataFrame, keys: list, ts: str = "fetched_at") -> DataFra
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
+def pick_per_key(df: DataFrame, keys: list, order: list, latest: bool = True) -> DataFrame:
+    """One row per key: the row with the greatest (latest=True) or least `order` struct.
+
+    All other columns break remaining ties, so the pick is deterministic. Partial
+    aggregation keeps one candidate per key and task before the shuffle.
+    """
+    others = [c for c in df.columns if c not in keys]
+    tie = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others if c not in order])
+    row = F.struct(*[F.col(c) for c in others])
+    agg = F.max_by(row, tie) if latest else F.min_by(row, tie)
+    g = df.groupBy(*keys).agg(agg.alias("_r"))
+    return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
 def availability_rates(raw_offers: DataFrame) -> DataFrame:
     """Per day and market: distinct listings (latest fetch per key) and the in-stock share."""
     keys = ["scrape_date", "country", "name", "brand"]

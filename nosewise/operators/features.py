@@ -16,11 +16,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as Ty
 
 from nosewise.functions import text as T
 from nosewise.operators import joins
-from nosewise.session import broadcast_if_small
 
 SEASON_ORDER = ["spring", "summer", "fall", "winter"]
 SCALED = ["rating", "price_per_ml", "votes"]
@@ -42,10 +40,10 @@ CORRELATION_THRESHOLD = 0.95
 def brand_origins(brands: DataFrame, origin_lists: DataFrame, brand_col: str = "brand") -> DataFrame:
     """Add brand_origin: the list origin of the trimmed, lower-cased brand, else 'designer'.
 
-    A NULL brand is 'unknown'. The origin list is a curated reference table; it is
-    broadcast only after a row-count check.
+    A NULL brand is 'unknown'. The origin list is a small curated reference table;
+    adaptive execution broadcasts it after measuring it (and shuffles if it is not small).
     """
-    lists = broadcast_if_small(origin_lists.select(F.col("brand").alias("_ob"), F.col("origin").alias("_oo")))
+    lists = origin_lists.select(F.col("brand").alias("_ob"), F.col("origin").alias("_oo"))
     key = F.lower(T.strip(F.col(brand_col)))
     j = brands.join(lists, key == F.col("_ob"), "left")
     origin = F.when(F.col(brand_col).isNull(), "unknown").otherwise(F.coalesce(F.col("_oo"), F.lit("designer")))
@@ -299,6 +297,8 @@ def engineer(merged: DataFrame, origin_lists: DataFrame, as_of: str, extended: b
     rows = add_row_features(merged, origin_lists, as_of)
     if extended:
         rows = add_market_gap(rows).withColumn("price_band", T.price_band("price_per_ml"))
+    # Fitting runs several aggregates over the same rows: materialise them once.
+    rows = rows.checkpoint(eager=True)
     model = fit(rows, candidates=PRUNE_CANDIDATES_EXTENDED if extended else PRUNE_CANDIDATES)
     if model is None:
         return rows.limit(0), None

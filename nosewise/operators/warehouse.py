@@ -25,15 +25,15 @@ def brand_dimension(profiles: DataFrame) -> DataFrame:
     return g.select(F.xxhash64(F.col("brand")).alias("brand_id"), F.col("brand").alias("brand_name"), "category")
 
 
-def product_dimension(profiles: DataFrame, brands: DataFrame) -> DataFrame:
-    """One row per profiled (name, brand) of a known brand, described by its first snapshot.
+def product_candidates(profiles: DataFrame, brands: DataFrame) -> DataFrame:
+    """One candidate row per profiled (name, brand) of a known brand, with the key that orders it.
 
-    The brand table has one row per brand; the planner broadcasts it when small and
-    shuffles otherwise.
+    `first_key` (scrape date, year missing, gender, URL) decides which snapshot
+    describes the product; keeping it lets later loads merge in any order.
     """
-    order = F.struct(F.col("scrape_date"), F.col("year").isNull(), F.col("gender"), F.col("profile_url"))
+    order = F.struct(F.col("scrape_date"), F.col("year").isNull().alias("no_year"), F.col("gender"), F.col("profile_url"))
     per = profiles.where(F.col("name").isNotNull() & F.col("brand").isNotNull()).groupBy("name", "brand").agg(
-        F.min_by(F.struct("gender", "year", "profile_url"), order).alias("f")
+        F.min_by(F.struct("gender", "year", "profile_url"), order).alias("f"), F.min(order).alias("first_key")
     )
     b = brands.select(F.col("brand_name").alias("_bn"), "brand_id")
     j = per.join(b, F.col("brand") == F.col("_bn"), "inner")
@@ -44,34 +44,45 @@ def product_dimension(profiles: DataFrame, brands: DataFrame) -> DataFrame:
         F.col("f.year").alias("year"),
         F.lit(None).cast("double").alias("bottle_ml"),
         T.blank_to_null(F.col("f.profile_url")).alias("profile_url"),
+        "first_key",
     )
 
 
+PRODUCT_COLUMNS = ["fragrance_id", "name", "brand", "brand_id", "gender", "year", "bottle_ml", "profile_url"]
+
+
+def product_dimension(profiles: DataFrame, brands: DataFrame) -> DataFrame:
+    """One row per profiled (name, brand) of a known brand, described by its first snapshot.
+
+    The brand table has one row per brand; the planner broadcasts it when small and
+    shuffles otherwise.
+    """
+    return product_candidates(profiles, brands).select(*PRODUCT_COLUMNS)
+
+
 def _resolve(rows: DataFrame, products: DataFrame) -> DataFrame:
     p = products.select(F.col("name").alias("_pn"), F.col("brand").alias("_pb"), "fragrance_id")
     cond = (F.col("name") == F.col("_pn")) & (F.col("brand") == F.col("_pb"))
     return rows.join(p, cond, "inner").drop("_pn", "_pb")
 
 
-def profile_facts(profiles_with_fetch: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per (name, brand, scrape_date) of resolved products; the latest fetch wins."""
-    cols = ["scrape_date", "name", "brand", "rating", "votes", *FACT_TEXT_COLUMNS, *COUNT_COLUMNS, "fetched_at"]
-    latest = latest_per_key(profiles_with_fetch.select(*cols), ["name", "brand", "scrape_date"])
-    resolved = _resolve(latest, products)
-    return resolved.select(
+PROFILE_FACT_SOURCE = ["scrape_date", "name", "brand", "rating", "votes", *FACT_TEXT_COLUMNS, *COUNT_COLUMNS, "fetched_at"]
+PRICE_FACT_SOURCE = ["scrape_date", "name", "brand", "country", "currency", "price", "price_eur", "price_per_ml",
+                     "stars", "reviews", "availability", "fetched_at"]
+
+
+def finish_profile_facts(df: DataFrame) -> DataFrame:
+    """The profile fact columns; blank text becomes NULL."""
+    return df.select(
         "fragrance_id", "name", "brand", "scrape_date", "rating", "votes",
         *[T.blank_to_null(F.col(c)).alias(c) for c in FACT_TEXT_COLUMNS],
         *COUNT_COLUMNS,
     )
 
 
-def price_facts(offers_with_fetch: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per (name, brand, scrape_date, country) of resolved products; the latest fetch wins."""
-    cols = ["scrape_date", "name", "brand", "country", "currency", "price", "price_eur", "price_per_ml",
-            "stars", "reviews", "availability", "fetched_at"]
-    latest = latest_per_key(offers_with_fetch.select(*cols), ["name", "brand", "scrape_date", "country"])
-    resolved = _resolve(latest, products)
-    return resolved.select(
+def finish_price_facts(df: DataFrame) -> DataFrame:
+    """The price fact columns; blank currency or availability becomes NULL."""
+    return df.select(
         "fragrance_id", "name", "brand", "scrape_date", "country",
         T.blank_to_null(F.col("currency")).alias("currency"),
         "price", "price_eur", "price_per_ml", "stars", "reviews",
@@ -79,6 +90,18 @@ def price_facts(offers_with_fetch: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def profile_facts(profiles_with_fetch: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per (name, brand, scrape_date) of resolved products; the latest fetch wins."""
+    latest = latest_per_key(profiles_with_fetch.select(*PROFILE_FACT_SOURCE), ["name", "brand", "scrape_date"])
+    return finish_profile_facts(_resolve(latest, products))
+
+
+def price_facts(offers_with_fetch: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per (name, brand, scrape_date, country) of resolved products; the latest fetch wins."""
+    latest = latest_per_key(offers_with_fetch.select(*PRICE_FACT_SOURCE), ["name", "brand", "scrape_date", "country"])
+    return finish_price_facts(_resolve(latest, products))
+
+
 def table_counts(tables: dict) -> DataFrame:
     """table, rows for each named table (one small aggregate per table, unioned)."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in tables.items()]

@@ -109,7 +109,7 @@ def low_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = merge_snapshots(spark, data_dir)
+    m = merge_snapshots(spark, data_dir).checkpoint(eager=True)
     stats = FE.scale_stats(m).first().asDict()
     model = {c: {"min": stats[f"{c}__min"], "max": stats[f"{c}__max"], "mean": stats[f"{c}__mean"]}
              for c in FE.SCALED if stats[f"{c}__min"] is not None}
@@ -130,7 +130,7 @@ def scaled_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Which numeric feature columns are dropped for near-duplicate information."""
-    rows = featured_rows(spark, data_dir, as_of)
+    rows = featured_rows(spark, data_dir, as_of).checkpoint(eager=True)
     stats = FE.scale_stats(rows).first().asDict()
     model = {c: {"min": stats[f"{c}__min"], "max": stats[f"{c}__max"], "mean": stats[f"{c}__mean"]}
              for c in FE.SCALED if stats[f"{c}__min"] is not None}
@@ -142,7 +142,7 @@ def correlated_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 def fit_feature_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                       before: str | None = None, save_to: str | None = None) -> DataFrame:
     """The fitted encoder state as (kind, column, item, value) rows; optionally saved."""
-    rows = featured_rows(spark, data_dir, as_of)
+    rows = featured_rows(spark, data_dir, as_of).checkpoint(eager=True)
     if before is not None:
         rows = rows.where(F.col("scrape_date") < F.lit(before).cast("date"))
     model = FE.fit(rows)
@@ -156,7 +156,8 @@ def fit_feature_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 def engineer_feature_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                            extended: bool = False) -> DataFrame:
     """The model-ready feature table (pruned) fitted on the whole merged history."""
-    out, _ = FE.engineer(merge_snapshots(spark, data_dir), read_table(spark, data_dir, "origin_lists"), as_of, extended)
+    merged = merge_snapshots(spark, data_dir).checkpoint(eager=True)
+    out, _ = FE.engineer(merged, read_table(spark, data_dir, "origin_lists"), as_of, extended)
     return out
 
 

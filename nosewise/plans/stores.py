@@ -55,7 +55,7 @@ def refresh_fx_cache(spark: SparkSession, data_dir: str, store_dir: str | None =
     path = _store(spark, store_dir, "fx_cache")
     cache = ensure_store(spark, data_dir, path, "fx_rates", [])
     derived = FX.derive_rates(read_table(spark, data_dir, "fx_feeds"))
-    updated = S.replace_table(spark, path, FX.upsert_rate_days(cache, derived))
+    updated = S.replace_table(spark, path, FX.upsert_rate_days(cache, derived), reads_itself=True)
     return FX.history_rows(updated)
 
 

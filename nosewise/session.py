@@ -1,11 +1,10 @@
-"""Session helpers: where jobs write their tables, and size-checked broadcasts."""
+"""Session helpers: where jobs write their tables, and shipping this package to Python workers."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,16 +27,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark `df` for broadcast only after counting it under `max_rows`.
-
-    Beyond the bound the frame is returned as is and the planner picks a shuffle
-    join. Use only for frames whose size is bounded by construction (dates, lists).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 _SHIPPED: set = set()
 
 

@@ -39,8 +39,17 @@ def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _rebalanced(df: DataFrame, partition_by: list | None) -> DataFrame:
+    """Group rows by output partition before writing, so each partition gets few, full files.
+
+    REBALANCE lets adaptive execution split a heavy partition value over several tasks
+    and merge light ones, instead of one task per value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list | None = None, mode: str = "overwrite") -> None:
-    w = df.write.mode(mode)
+    w = _rebalanced(df, partition_by).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -108,12 +117,57 @@ def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, pa
         full = others.unionByName(merged).checkpoint(eager=True)
         write_table(full, path, partition_by)
     else:
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+        _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*partition_by).parquet(path)
     return read_store(spark, path, schema)
 
 
-def replace_table(spark: SparkSession, path: str, df: DataFrame, partition_by: list | None = None) -> DataFrame:
-    """Write a whole table, even when `df` reads from the same path (lineage is cut first)."""
-    snap = df.checkpoint(eager=True)
-    write_table(snap, path, partition_by)
-    return read_store(spark, path, snap.schema)
+def replace_table(spark: SparkSession, path: str, df: DataFrame, partition_by: list | None = None,
+                  reads_itself: bool = False) -> DataFrame:
+    """Write a whole table; when `df` reads from the same path, its lineage is cut first."""
+    if reads_itself:
+        df = df.checkpoint(eager=True)
+    write_table(df, path, partition_by)
+    return read_store(spark, path, df.schema)
+
+
+def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list, order: list,
+                 partition_by: list | None = None, latest: bool = True) -> DataFrame:
+    """Keep one row per key: the greatest (or least) `order` among stored and batch rows.
+
+    The result depends only on the set of rows ever loaded, so loading twice or in
+    any batch order gives the same table. Partitioned tables rewrite only the
+    partitions the batch touches; unpartitioned ones (small dimensions) are replaced.
+    """
+    from nosewise.operators.analytics import pick_per_key
+
+    if not table_exists(spark, path):
+        first = pick_per_key(batch, keys, order, latest).checkpoint(eager=True)
+        write_table(first, path, partition_by)
+        return read_store(spark, path, first.schema)
+    schema = _widen(read_schema(spark, path), batch.schema)
+    stored = read_store(spark, path, schema)
+    batch = _align(batch, schema)
+    if partition_by:
+        touched = batch.select(*partition_by).distinct()
+        stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
+    merged = pick_per_key(stored.unionByName(batch), keys, order, latest).select(*schema.fieldNames()).checkpoint(eager=True)
+    if partition_by:
+        _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(*partition_by).parquet(path)
+    else:
+        write_table(merged, path)
+    return read_store(spark, path, schema)
+
+
+def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: list) -> DataFrame:
+    """Add batch rows whose key is not stored yet; stored rows never change."""
+    if not table_exists(spark, path):
+        write_table(batch, path)
+        return read_store(spark, path, batch.schema)
+    schema = read_schema(spark, path)
+    stored = read_store(spark, path, schema)
+    new = _align(batch, schema).join(stored.select(*keys), keys, "left_anti")
+    merged = stored.unionByName(new).checkpoint(eager=True)
+    write_table(merged, path)
+    return read_store(spark, path, schema)
