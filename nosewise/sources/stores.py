@@ -59,9 +59,8 @@ def append_rows(spark: SparkSession, path: str, batch: DataFrame, partition_by:
     """Append a batch with no deduplication; returns the stored table."""
     schema = batch.schema
     if table_exists(spark, path):
-        stored = read_store(spark, path, _widen(read_schema(spark, path), schema))
-        batch = _align(batch, stored.schema)
-        schema = stored.schema
+        schema = _widen(read_schema(spark, path), schema)
+        batch = _align(batch, schema)
     write_table(batch, path, partition_by, mode="append")
     return read_store(spark, path, schema)
 
@@ -71,10 +70,14 @@ def read_schema(spark: SparkSession, path: str) -> StructType:
 
 
 def _widen(stored: StructType, new: StructType) -> StructType:
-    """Stored columns first (their types win), then columns only the batch has."""
-    out = StructType(list(stored.fields))
-    names = set(stored.fieldNames())
-    for f in new.fields:
+    """The batch's columns with the batch's types, then columns only the table has.
+
+    Partition values are read back with these declared types (partition discovery
+    would otherwise guess, e.g. turn ISO date text into dates).
+    """
+    out = StructType(list(new.fields))
+    names = set(new.fieldNames())
+    for f in stored.fields:
         if f.name not in names:
             out = out.add(f)
     return out
