@@ -23,9 +23,10 @@ ORIGINS = ["arabic", "designer", "niche"]
 DEC = "decimal(30,10)"
 
 
-def _exact_mean(c) -> F.Column:
-    """Mean computed as a decimal sum, so the result does not depend on row order."""
-    return F.avg(F.col(c).cast(DEC) if isinstance(c, str) else c.cast(DEC))
+def _mean_rounded(c: str, places: int) -> F.Column:
+    """Mean from an exact decimal sum (independent of row order), rounded half-even."""
+    mean = F.sum(F.col(c).cast(DEC)).cast("double") / F.count(c)
+    return T.round_half_even(mean, places)
 
 
 def _round_dec(c: F.Column, places: int) -> F.Column:
@@ -69,8 +70,8 @@ def origin_comparison(rows: DataFrame) -> DataFrame:
     base = rows.where(F.col("price_per_ml").isNotNull() & F.col("rating").isNotNull())
     stats = base.groupBy("brand_origin").agg(
         F.count_distinct("name").alias("n_products"),
-        _round_dec(_exact_mean("price_per_ml"), 3).alias("mean_price_per_ml"),
-        _round_dec(_exact_mean("rating"), 3).alias("mean_rating"),
+        _mean_rounded("price_per_ml", 3).alias("mean_price_per_ml"),
+        _mean_rounded("rating", 3).alias("mean_rating"),
     )
     med_p = exact_percentiles(base, ["brand_origin"], "price_per_ml", {"m": 0.5}, as_decimal=True)
     med_r = exact_percentiles(base, ["brand_origin"], "rating", {"m": 0.5}, as_decimal=True)
@@ -105,9 +106,9 @@ def value_leaderboard(rows: DataFrame, top_n: int = 10) -> DataFrame:
     base = rows.where(F.col("rating").isNotNull() & (F.col("price_per_ml") > 0))
     base = base.withColumn("_score", T.round_half_even(F.col("rating") / F.col("price_per_ml"), 3))
     per = base.groupBy("name", "brand", "brand_origin").agg(
-        _round_dec(_exact_mean("rating"), 3).alias("rating"),
-        _round_dec(_exact_mean("price_per_ml"), 3).alias("price_per_ml"),
-        _round_dec(_exact_mean("_score"), 3).alias("value_score"),
+        _mean_rounded("rating", 3).alias("rating"),
+        _mean_rounded("price_per_ml", 3).alias("price_per_ml"),
+        _mean_rounded("_score", 3).alias("value_score"),
     )
     w = Window.partitionBy("brand_origin").orderBy(F.desc("value_score"), "name", "brand")
     ranked = per.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= top_n)
@@ -132,7 +133,7 @@ def sentiment_buckets(rows: DataFrame, examples: int = 5) -> DataFrame:
     )
     stats = base.groupBy("bucket").agg(
         F.count_distinct("name").alias("n_products"),
-        _round_dec(F.avg("sentiment_polarisation"), 3).alias("mean_polarisation"),
+        T.round_half_even(F.avg("sentiment_polarisation"), 3).alias("mean_polarisation"),
     )
     names = base.select("bucket", "name").where(F.col("name").isNotNull()).distinct()
     w = Window.partitionBy("bucket").orderBy("name")

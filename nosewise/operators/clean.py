@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
+from nosewise.functions.cache import per_context
 from nosewise.operators import joins
 
 # The five sentiment vote columns of a profile, in display order.
@@ -61,10 +62,9 @@ def _text_or_empty(c: str) -> F.Column:
     return F.coalesce(T.blank_to_null(c), F.lit(""))
 
 
-def typed_profiles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
-    """All raw profile rows typed, before empty rows are dropped."""
-    raw = conform(raw, {c: "string" for c in RAW_PROFILE_TEXT})
-    cols = [
+@per_context
+def _profile_columns() -> list:
+    return [
         F.col("scrape_date").try_cast("date").alias("scrape_date"),
         "name", "brand", "category", "profile_url",
         T.parse_year("year_raw").alias("year"),
@@ -79,9 +79,12 @@ def typed_profiles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
         _text_or_empty("base_notes_raw").alias("base_notes"),
         *[T.parse_display_count(f"{c}_raw").alias(c) for c in COUNT_COLUMNS],
     ]
-    if keep_fetched_at:
-        cols.append("fetched_at")
-    return raw.select(*cols)
+
+
+def typed_profiles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
+    """All raw profile rows typed, before empty rows are dropped."""
+    raw = conform(raw, {c: "string" for c in RAW_PROFILE_TEXT})
+    return raw.select(*_profile_columns(), *(["fetched_at"] if keep_fetched_at else []))
 
 
 def clean_profiles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
@@ -90,10 +93,9 @@ def clean_profiles(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
     return typed.filter(F.col("rating").isNotNull() | F.col("votes").isNotNull())
 
 
-def typed_offers(raw: DataFrame, fx_rates: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
-    """All raw offer rows typed and converted to EUR, before empty rows are dropped."""
-    raw = conform(raw, {c: "string" for c in RAW_OFFER_TEXT})
-    base = raw.select(
+@per_context
+def _offer_columns() -> list:
+    return [
         F.col("scrape_date").try_cast("date").alias("scrape_date"),
         "name", "brand", "category", "country",
         T.fill_currency("currency", "country").alias("currency"),
@@ -102,11 +104,21 @@ def typed_offers(raw: DataFrame, fx_rates: DataFrame, keep_fetched_at: bool = Fa
         T.parse_stars("stars_raw").alias("stars"),
         T.parse_plain_count("reviews_raw").alias("reviews"),
         "availability", "listing_url",
-        *(["fetched_at"] if keep_fetched_at else []),
-    )
-    with_rates = joins.attach_fx(base, fx_rates)
+    ]
+
+
+@per_context
+def _eur_columns() -> list:
     price_eur = joins.convert_to_eur(F.col("price"), F.col("currency"), F.col("_rates"))
-    out = with_rates.withColumn("price_eur", price_eur).withColumn(
+    return [price_eur.alias("price_eur")]
+
+
+def typed_offers(raw: DataFrame, fx_rates: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
+    """All raw offer rows typed and converted to EUR, before empty rows are dropped."""
+    raw = conform(raw, {c: "string" for c in RAW_OFFER_TEXT})
+    base = raw.select(*_offer_columns(), *(["fetched_at"] if keep_fetched_at else []))
+    with_rates = joins.attach_fx(base, fx_rates)
+    out = with_rates.select("*", *_eur_columns()).withColumn(
         "price_per_ml", T.unit_price("price_eur", "bottle_size_ml")
     )
     return out.select(*OFFER_COLUMNS, *(["fetched_at"] if keep_fetched_at else []))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from nosewise.functions import html as H
 from nosewise.functions import text as T
+from nosewise.functions.cache import per_context
 from nosewise.session import ship_package
 
 # Marker of a real profile page's description block, and the minimum page length.
@@ -49,6 +50,17 @@ PARTS_SCHEMA = (
 )
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages evenly over at least two tasks per core before the Python pass.
+
+    A few large page files arrive as a few input splits; parsing is CPU-bound, so the
+    (page_id, html) projection is redistributed round-robin first.
+    """
+    sc = pages.sparkSession.sparkContext
+    n = max(pages.rdd.getNumPartitions(), 2 * sc.defaultParallelism)
+    return pages.repartition(n)
+
+
 def _page_parts_batches(batches):
     for pdf in batches:
         rows = []
@@ -63,9 +75,10 @@ def _page_parts_batches(batches):
 def page_parts(pages: DataFrame) -> DataFrame:
     """Text pieces of each page (one Python pass per page, Arrow-batched)."""
     ship_package(pages.sparkSession)
-    return pages.select("page_id", "html").mapInPandas(_page_parts_batches, PARTS_SCHEMA)
+    return spread(pages.select("page_id", "html")).mapInPandas(_page_parts_batches, PARTS_SCHEMA)
 
 
+@per_context
 def description_columns() -> list:
     """year_raw, fragrance_family and gender_raw from the description, else the page text."""
     desc, page = F.col("description"), F.col("page_text")
@@ -100,6 +113,7 @@ def _from_description(word: str) -> F.Column:
     return F.when(ok, F.replace(T.strip(m), F.lit(" and "), F.lit(", ")))
 
 
+@per_context
 def note_columns() -> list:
     """Top, middle and base notes from the pyramid, else from the description sentence."""
     top, mid, base = _tier(0), _tier(1), _tier(2)
@@ -116,6 +130,7 @@ def _join_nonempty(c: F.Column) -> F.Column:
     return F.when(F.size(F.coalesce(kept, F.array())) > 0, F.array_join(kept, ", "))
 
 
+@per_context
 def accord_columns() -> list:
     return [
         _join_nonempty(F.col("accords")).alias("main_accords_raw"),
@@ -140,6 +155,7 @@ def _vote_text(widget: F.Column, label: str, wanted: list) -> F.Column:
     return F.element_at(match, -1)["count"]
 
 
+@per_context
 def vote_text_columns() -> list:
     """The eleven vote count texts (before parsing), named by label."""
     rating_w, wear_w = _widget("rating"), _widget("when to wear")
@@ -226,7 +242,7 @@ def _card_batches(max_cards):
 def card_pieces(search_pages: DataFrame, max_cards: int = 60) -> DataFrame:
     """One row per result card (first `max_cards` per page) with its text pieces."""
     ship_package(search_pages.sparkSession)
-    pieces = search_pages.select("page_id", "html").mapInPandas(_card_batches(max_cards), CARD_SCHEMA)
+    pieces = spread(search_pages.select("page_id", "html")).mapInPandas(_card_batches(max_cards), CARD_SCHEMA)
     meta = search_pages.select("page_id", "scrape_date", "country", "name", "brand", "url")
     return meta.join(pieces, "page_id")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
+from nosewise.functions.cache import per_context
 from nosewise.operators import joins
 
 SEASON_ORDER = ["spring", "summer", "fall", "winter"]
@@ -50,6 +51,7 @@ def brand_origins(brands: DataFrame, origin_lists: DataFrame, brand_col: str = "
     return j.withColumn("brand_origin", origin).drop("_ob", "_oo")
 
 
+@per_context
 def sentiment_columns() -> list:
     love, like, ok, dislike, hate = (F.col(f"votes_{v}") for v in ["love", "like", "ok", "dislike", "hate"])
     total = love + like + ok + dislike + hate
@@ -60,6 +62,7 @@ def sentiment_columns() -> list:
     ]
 
 
+@per_context
 def season_dominant() -> F.Column:
     vals = {s: F.coalesce(F.col(f"season_{s}"), F.lit(0)) for s in SEASON_ORDER}
     top = F.greatest(*vals.values())
@@ -69,6 +72,7 @@ def season_dominant() -> F.Column:
     return expr.alias("season_dominant")
 
 
+@per_context
 def note_count() -> F.Column:
     def tier(c):
         parts = F.split(F.coalesce(F.col(c), F.lit("")), ",")

@@ -31,16 +31,21 @@ def _display_count(col: str) -> str:
             f"AS {col[:-4]}")
 
 
-def names() -> list:
+def _all() -> list:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def names() -> list:
+    """Queries with reference SQL (files starting with '_' are shared parts)."""
+    return [n for n in _all() if not n.startswith("_")]
+
+
 def reference_sql(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
     text = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
     if "{counts}" in text:
         text = text.replace("{counts}", ",\n    ".join(_display_count(f"{c}_raw") for c in _COUNT_COLUMNS))
-    for other in names():
+    for other in _all():
         token = "{" + other + "}"
         if token in text:
             text = text.replace(token, reference_sql(other))
