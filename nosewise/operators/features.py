@@ -267,23 +267,48 @@ def fit(merged_features: DataFrame, threshold_var: float = VARIANCE_THRESHOLD,
         threshold_corr: float = CORRELATION_THRESHOLD, candidates: list | None = None) -> FeatureModel | None:
     """Fit the encoders on rows that already carry the per-row features.
 
-    Returns None for an empty input. Each statistic is a global aggregate whose
-    result has one row per category or column.
+    Two passes over the rows. The first groups by (gender, origin, family) — a table
+    bounded by the number of category combinations — with row counts and partial
+    min/max/sum/count of the scaled columns; vocabularies, one-hot counts, variances
+    and scaling statistics are all derived from that small result. The second pass
+    computes every pairwise correlation in one aggregate. Returns None for no rows.
     """
-    if merged_features.isEmpty():
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in SCALED:
+        x = F.col(c).cast("double")
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
+                 F.sum(x).alias(f"{c}__sum"), F.count(x).alias(f"{c}__cnt")]
+    groups = merged_features.groupBy(
+        F.coalesce(F.col("gender"), F.lit("unknown")).alias("g"),
+        F.coalesce(F.col("brand_origin"), F.lit("unknown")).alias("o"),
+        family_category().alias("f"),
+    ).agg(*aggs).collect()
+    if not groups:
         return None
     model = FeatureModel()
-    for r in label_counts(merged_features).collect():
-        model.labels.setdefault(r["feature"], {})[r["value"]] = r["code"]
-    fams = family_columns(merged_features)
-    kept = {r["column"]: r["kept"] for r in low_variance(fams, threshold_var).collect()}
-    for r in fams.collect():
-        for cat in r["categories"]:
-            model.onehot[cat] = (r["column"], kept[r["column"]])
-    s = scale_stats(merged_features).first().asDict()
+    for feature, key in (("gender", "g"), ("brand_origin", "o")):
+        values = sorted({r[key] for r in groups}, key=lambda v: v.encode("utf-8"))
+        model.labels[feature] = {v: i for i, v in enumerate(values)}
+    total = sum(r["_n"] for r in groups)
+    per_cat: dict = {}
+    for r in groups:
+        per_cat[r["f"]] = per_cat.get(r["f"], 0) + r["_n"]
+    per_col: dict = {}
+    for cat, n in per_cat.items():
+        per_col[python_column_name(cat)] = per_col.get(python_column_name(cat), 0) + n
+    variance = {col: (n / total) * (1 - n / total) for col, n in per_col.items()}
+    keep = {col: v > threshold_var for col, v in variance.items()}
+    if not any(keep.values()):
+        keep = {col: True for col in keep}
+    for cat in per_cat:
+        model.onehot[cat] = (python_column_name(cat), keep[python_column_name(cat)])
     for c in SCALED:
-        if s[f"{c}__min"] is not None:
-            model.scale[c] = {"min": s[f"{c}__min"], "max": s[f"{c}__max"], "mean": s[f"{c}__mean"]}
+        cnt = sum(r[f"{c}__cnt"] for r in groups)
+        if cnt:
+            mins = [r[f"{c}__min"] for r in groups if r[f"{c}__min"] is not None]
+            maxs = [r[f"{c}__max"] for r in groups if r[f"{c}__max"] is not None]
+            sums = math.fsum(r[f"{c}__sum"] for r in groups if r[f"{c}__sum"] is not None)
+            model.scale[c] = {"min": min(mins), "max": max(maxs), "mean": sums / cnt}
     scaled = merged_features.select("*", *scaled_columns(merged_features, model.scale))
     for col, _, _, dropped in correlation_table(scaled, candidates or PRUNE_CANDIDATES, threshold_corr):
         model.prune[col] = not dropped

@@ -139,18 +139,7 @@ def load_feature_store(spark: SparkSession, data_dir: str, run_date: str | None
 
 def _write_named(spark: SparkSession, out_dir: str, jobs: dict, label: str) -> DataFrame:
     """Run each named job; write each non-empty result as a table; skip empty or failing ones."""
-    written = []
-    for name, job in jobs.items():
-        try:
-            df = job()
-            path = f"{out_dir}/{name}"
-            S.write_table(df, path)
-            n = spark.read.parquet(path).count()
-        except Exception:
-            continue
-        if n > 0:
-            written.append((name, n))
-    return _rows(spark, written, label)
+    return _rows(spark, S.write_tables(spark, jobs, out_dir), label)
 
 
 def analyses_from(rows: DataFrame, threshold_pct: float = 25.0, top_n: int = 10) -> dict:

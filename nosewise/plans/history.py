@@ -16,6 +16,7 @@ from nosewise.operators import clean as C
 from nosewise.operators import features as FE
 from nosewise.operators import joins as J
 from nosewise.operators import warehouse as W
+from nosewise.session import new_run_dir
 from nosewise.sources.tables import read_table
 
 # The last day of the scrape span; the default reporting date.
@@ -141,16 +142,19 @@ def correlated_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 
 def fit_feature_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                       before: str | None = None, save_to: str | None = None) -> DataFrame:
-    """The fitted encoder state as (kind, column, item, value) rows; optionally saved."""
+    """The fitted encoder state as (kind, column, item, value) rows, saved for later days.
+
+    The state is written to `save_to`, by default a fresh folder under the shared folder.
+    """
     rows = featured_rows(spark, data_dir, as_of).checkpoint(eager=True)
     if before is not None:
         rows = rows.where(F.col("scrape_date") < F.lit(before).cast("date"))
     model = FE.fit(rows)
     if model is None:
         return spark.createDataFrame([], "kind string, column string, item string, value double")
-    if save_to:
-        model.save(spark, save_to)
-    return model.to_frame(spark)
+    path = save_to or f"{new_run_dir(spark, 'feature-model')}/model"
+    model.save(spark, path)
+    return spark.read.parquet(path)
 
 
 def engineer_feature_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

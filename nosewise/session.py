@@ -38,6 +38,7 @@ def ship_package(spark: SparkSession) -> None:
     distributes it to every executor.
     """
     import importlib.util
+    import io
     import os
     import zipfile
 
@@ -45,19 +46,30 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     try:
-        spec = importlib.util.find_spec("nosewise")
-        root = os.path.dirname(spec.origin)
-        target = f"{new_run_dir(spark, 'pyfiles')}/nosewise.zip"
-        local = target[len("file:"):] if target.startswith("file:") else target
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with zipfile.ZipFile(local, "w") as zf:
+        root = os.path.dirname(importlib.util.find_spec("nosewise").origin)
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
             for d, _, files in os.walk(root):
                 for f in files:
-                    if f.endswith(".py"):
+                    if f.endswith(".py") or f.endswith(".sql"):
                         full = os.path.join(d, f)
                         zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        target = f"{new_run_dir(spark, 'pyfiles')}/nosewise.zip"
+        _write_bytes(spark, target, buf.getvalue())
         spark.sparkContext.addPyFile(target)
     except (RuntimeError, OSError):
         # Without a shared folder the workers must already have the package installed.
         pass
     _SHIPPED.add(app)
+
+
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to any Hadoop-supported path (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()

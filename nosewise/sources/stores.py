@@ -174,3 +174,31 @@ def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: list) ->
     merged = stored.unionByName(new).checkpoint(eager=True)
     write_table(merged, path)
     return read_store(spark, path, schema)
+
+
+def write_tables(spark: SparkSession, tables: dict, out_dir: str, fmt: str = "parquet", prefix: str = "") -> list:
+    """Write each named table (a DataFrame or a function returning one) as `<prefix><name>`.
+
+    An empty or failing table is skipped (nothing is written for it) and the others
+    still go on. Each result is materialised once, so the emptiness check and the
+    write do not compute it twice. Returns the (name, rows) of the tables written.
+    """
+    written = []
+    for name, job in tables.items():
+        try:
+            df = (job() if callable(job) else job).checkpoint(eager=True)
+            if df.isEmpty():
+                continue
+            path = f"{out_dir}/{prefix}{name}"
+            w = _rebalanced(df, None).write.mode("overwrite")
+            if fmt == "csv":
+                w.option("header", True).csv(path)
+                n = spark.read.option("header", True).csv(path).count()
+            else:
+                w.format(fmt).save(path)
+                n = spark.read.format(fmt).load(path).count()
+        except Exception:
+            continue
+        if n > 0:
+            written.append((name, n))
+    return written
