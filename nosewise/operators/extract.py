@@ -61,21 +61,31 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(n)
 
 
-def _page_parts_batches(batches):
-    for pdf in batches:
-        rows = []
-        for pid, html in zip(pdf["page_id"], pdf["html"]):
-            d = H.profile_page_parts(html)
-            d["page_id"] = pid
-            rows.append(d)
-        yield pd.DataFrame(rows, columns=["page_id", "description", "page_text", "rating_value", "rating_count",
-                                          "tiers", "accords", "perfumers", "widgets"])
-
-
-def page_parts(pages: DataFrame) -> DataFrame:
-    """Text pieces of each page (one Python pass per page, Arrow-batched)."""
+PART_FIELDS = ["description", "page_text", "rating_value", "rating_count", "tiers", "accords", "perfumers", "widgets"]
+
+
+def _page_parts_batches(carry):
+    def run(batches):
+        for pdf in batches:
+            parsed = [H.profile_page_parts(h) for h in pdf["html"]]
+            out = pd.DataFrame(parsed, columns=PART_FIELDS)
+            for c in carry:
+                out[c] = pdf[c].values
+            yield out[[*carry, *PART_FIELDS]]
+    return run
+
+
+def page_parts(pages: DataFrame, carry: list | None = None) -> DataFrame:
+    """Text pieces of each page (one Python pass per page, Arrow-batched).
+
+    `carry` columns (page_id by default) pass through unchanged, so the page table is
+    scanned once even when its other columns are needed after parsing.
+    """
     ship_package(pages.sparkSession)
-    return spread(pages.select("page_id", "html")).mapInPandas(_page_parts_batches, PARTS_SCHEMA)
+    carry = carry or ["page_id"]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.select(*carry).schema.fields)
+    schema = f"{schema}, " + PARTS_SCHEMA.split(", ", 1)[1]
+    return spread(pages.select(*carry, "html")).mapInPandas(_page_parts_batches(carry), schema)
 
 
 @per_context
@@ -199,15 +209,16 @@ def profile_rows(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     usable = usable_pages(pages)
     keyed = usable.join(entries, (F.col("name") == F.col("_cn")) & (F.col("brand") == F.col("_cb")), "inner")
-    meta = keyed.select("page_id", F.date_format("scrape_date", "yyyy-MM-dd").alias("scrape_date"),
-                        "name", "brand", "category", "profile_url")
-    parts = page_parts(keyed.select("page_id", "html"))
+    keyed = keyed.select("page_id", F.date_format("scrape_date", "yyyy-MM-dd").alias("scrape_date"),
+                         "name", "brand", "category", "profile_url", "html")
+    parts = page_parts(keyed, ["page_id", "scrape_date", "name", "brand", "category", "profile_url"])
     fields = parts.select(
-        "page_id", *description_columns(), T.strip("rating_value").alias("rating_raw"),
+        "page_id", "scrape_date", "name", "brand", "category", "profile_url",
+        *description_columns(), T.strip("rating_value").alias("rating_raw"),
         T.strip("rating_count").alias("votes_raw"), *note_columns(), *accord_columns(), *vote_text_columns(),
     )
     counts = [T.parse_display_count(F.col(l)).cast("string").alias(f"{VOTE_COLUMNS[l]}_raw") for l in COUNT_ORDER]
-    out = meta.join(fields.select(*[c for c in fields.columns if c not in COUNT_ORDER], *counts), "page_id")
+    out = fields.select(*[c for c in fields.columns if c not in COUNT_ORDER], *counts)
     return out.select(
         "page_id", "scrape_date", "name", "brand", "category", "profile_url", "year_raw", "gender_raw",
         "fragrance_family", "rating_raw", "votes_raw", "top_notes_raw", "middle_notes_raw", "base_notes_raw",
@@ -227,24 +238,31 @@ CARD_FIELDS = ["position", "title", "card_text", "card_html", "price_candidates"
                "size_badges", "title_raw", "stars", "reviews"]
 
 
+CARD_CARRY = ["page_id", "scrape_date", "country", "name", "brand", "url"]
+
+
 def _card_batches(max_cards):
     def run(batches):
         for pdf in batches:
             rows = []
-            for pid, html in zip(pdf["page_id"], pdf["html"]):
+            for i, html in enumerate(pdf["html"]):
+                meta = {c: pdf[c].iat[i] for c in CARD_CARRY}
                 for c in H.search_page_cards(html, max_cards):
-                    c["page_id"] = pid
+                    c.update(meta)
                     rows.append(c)
-            yield pd.DataFrame(rows, columns=["page_id", *CARD_FIELDS])
+            yield pd.DataFrame(rows, columns=[*CARD_CARRY, *CARD_FIELDS])
     return run
 
 
 def card_pieces(search_pages: DataFrame, max_cards: int = 60) -> DataFrame:
-    """One row per result card (first `max_cards` per page) with its text pieces."""
+    """One row per result card (first `max_cards` per page) with its text pieces.
+
+    The page's own columns travel through the Python pass, so pages are scanned once.
+    """
     ship_package(search_pages.sparkSession)
-    pieces = spread(search_pages.select("page_id", "html")).mapInPandas(_card_batches(max_cards), CARD_SCHEMA)
-    meta = search_pages.select("page_id", "scrape_date", "country", "name", "brand", "url")
-    return meta.join(pieces, "page_id")
+    schema = ("page_id bigint, scrape_date date, country string, name string, brand string, url string, "
+              + CARD_SCHEMA.split(", ", 1)[1])
+    return spread(search_pages.select(*CARD_CARRY, "html")).mapInPandas(_card_batches(max_cards), schema)
 
 
 def search_result_cards(cards: DataFrame) -> DataFrame:
