@@ -153,24 +153,36 @@ def attr_is(attr, value, tag=None):
     return lambda n: (tag is None or n.tag == tag) and n.get(attr) == value
 
 
-def select_chain(root: Node, *preds) -> list:
-    """Elements matching a descendant chain of predicates (like 'a b c'), in page order, unique."""
-    current = [root]
-    for p in preds:
-        found, seen = [], set()
-        for c in current:
-            for n in c.iter():
-                if p(n) and id(n) not in seen:
-                    seen.add(id(n))
-                    found.append(n)
-        current = found
-    order = {id(n): i for i, n in enumerate(root.iter())}
-    return sorted(current, key=lambda n: order.get(id(n), 0))
-
-
-def first_text(root: Node, *preds, sep=" "):
-    found = select_chain(root, *preds)
-    return found[0].text(sep) if found else None
+def _has_ancestors(node: Node, root: Node, preds) -> bool:
+    """True when `preds` (outermost first) match ancestors of `node` below or at `root`, in order."""
+    need = list(preds)
+    cur = node.parent
+    while need and cur is not None:
+        if need[-1](cur):
+            need.pop()
+        if cur is root:
+            break
+        cur = cur.parent
+    return not need
+
+
+def select_chain(root: Node, *preds, nodes=None) -> list:
+    """Elements matching a descendant chain of predicates (like 'a b c'), in page order.
+
+    `nodes` may pass root's descendants already listed, to walk a subtree once.
+    """
+    nodes = list(root.iter()) if nodes is None else nodes
+    last, outer = preds[-1], preds[:-1]
+    return [n for n in nodes if last(n) and (not outer or _has_ancestors(n, root, outer))]
+
+
+def first_text(root: Node, *preds, sep=" ", nodes=None):
+    nodes = list(root.iter()) if nodes is None else nodes
+    last, outer = preds[-1], preds[:-1]
+    for n in nodes:
+        if last(n) and (not outer or _has_ancestors(n, root, outer)):
+            return n.text(sep)
+    return None
 
 
 # ------------------------------------------------------------------ profile pages
@@ -230,27 +242,34 @@ def search_page_cards(html: str, max_cards: int = 60) -> list:
     cards = root.find_all(lambda n: n.get("data-component-type") == "s-search-result")[:max_cards]
     out = []
     for pos, card in enumerate(cards):
-        h2 = card.find(tag_is("h2"))
+        nodes = list(card.iter())
+
+        def first(*preds, sep=" "):
+            return first_text(card, *preds, sep=sep, nodes=nodes)
+
+        def every(*preds):
+            return [n.text() for n in select_chain(card, *preds, nodes=nodes)]
+
+        h2 = next((n for n in nodes if n.tag == "h2"), None)
         recipe = attr_is("data-cy", "price-recipe", "div")
-        secondary = card.find(attr_is("data-cy", "secondary-offer-recipe", "div"))
-        featured = first_text(card, recipe, has_class("a-price", "span"), has_class("a-offscreen", "span"))
+        secondary = next((n for n in nodes if attr_is("data-cy", "secondary-offer-recipe", "div")(n)), None)
+        featured = first(recipe, has_class("a-price", "span"), has_class("a-offscreen", "span"))
         first_block = None
         if secondary is None:
-            first_block = first_text(card, has_class("a-price", "span"), has_class("a-offscreen", "span"))
+            first_block = first(has_class("a-price", "span"), has_class("a-offscreen", "span"))
         secondary_spans = _texts(secondary.find_all(has_class("a-color-base", "span"))) if secondary is not None else []
-        offscreen = _texts(card.find_all(has_class("a-offscreen", "span")))
-        a_price = card.find(has_class("a-price"))
-        h2_span = select_chain(card, tag_is("h2"), tag_is("span"))
+        offscreen = every(has_class("a-offscreen", "span"))
+        a_price = next((n for n in nodes if n.has_class("a-price")), None)
+        h2_span = select_chain(card, tag_is("h2"), tag_is("span"), nodes=nodes)
         stars = [
-            first_text(card, lambda n: n.tag == "i" and n.has_class("a-icon-star-small"), has_class("a-icon-alt", "span"), sep=""),
-            first_text(card, has_class("a-icon-alt", "span"), sep=""),
-            first_text(card, lambda n: n.tag == "i" and "a-star" in (n.get("class") or ""), tag_is("span"), sep=""),
+            first(lambda n: n.tag == "i" and n.has_class("a-icon-star-small"), has_class("a-icon-alt", "span"), sep=""),
+            first(has_class("a-icon-alt", "span"), sep=""),
+            first(lambda n: n.tag == "i" and "a-star" in (n.get("class") or ""), tag_is("span"), sep=""),
         ]
         reviews = [
-            first_text(card, lambda n: n.tag == "a" and "#customerReviews" in (n.get("href") or ""),
-                       has_class("a-size-base", "span"), sep=""),
-            first_text(card, lambda n: n.tag == "span" and n.has_class("a-size-base") and n.has_class("s-underline-text"), sep=""),
-            first_text(card, lambda n: n.tag == "a" and n.has_class("a-link-normal"), has_class("a-size-base", "span"), sep=""),
+            first(lambda n: n.tag == "a" and "#customerReviews" in (n.get("href") or ""), has_class("a-size-base", "span"), sep=""),
+            first(lambda n: n.tag == "span" and n.has_class("a-size-base") and n.has_class("s-underline-text"), sep=""),
+            first(lambda n: n.tag == "a" and n.has_class("a-link-normal"), has_class("a-size-base", "span"), sep=""),
         ]
         out.append({
             "position": pos,
@@ -259,9 +278,9 @@ def search_page_cards(html: str, max_cards: int = 60) -> list:
             "card_html": (html or "")[card.start:card.end],
             "price_candidates": [x for x in [featured, first_block] if x is not None] + secondary_spans + offscreen,
             "first_a_price": a_price.text() if a_price is not None else None,
-            "size_badges": _texts(card.find_all(has_class("s-background-color-platinum", "span")))
-            + _texts(card.find_all(class_contains("size-badge", "span")))
-            + _texts(select_chain(card, attr_is("data-cy", "title-recipe", "div"), tag_is("span"))),
+            "size_badges": every(has_class("s-background-color-platinum", "span"))
+            + every(class_contains("size-badge", "span"))
+            + every(attr_is("data-cy", "title-recipe", "div"), tag_is("span")),
             "title_raw": h2_span[0].text("") if h2_span else None,
             "stars": [x for x in stars if x is not None][:1],
             "reviews": reviews,

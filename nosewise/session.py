@@ -18,7 +18,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        # A local session runs on one machine, which is then the whole cluster.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="nosewise-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
