@@ -51,14 +51,14 @@ PARTS_SCHEMA = (
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages evenly over at least two tasks per core before the Python pass.
+    """Spread pages over at least two tasks per core before the Python pass.
 
-    A few large page files arrive as a few input splits; parsing is CPU-bound, so the
-    (page_id, html) projection is redistributed round-robin first.
+    Parsing is CPU-bound. When the page table arrives as fewer input splits than
+    that, the projected pages are redistributed round-robin; a large table already
+    read as many splits is parsed where it is read, with no shuffle.
     """
-    sc = pages.sparkSession.sparkContext
-    n = max(pages.rdd.getNumPartitions(), 2 * sc.defaultParallelism)
-    return pages.repartition(n)
+    want = 2 * pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(want) if pages.rdd.getNumPartitions() < want else pages
 
 
 PART_FIELDS = ["description", "page_text", "rating_value", "rating_count", "tiers", "accords", "perfumers", "widgets"]
