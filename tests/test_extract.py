@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from nosewise.functions import html as H
 from nosewise.operators import extract as X
 
+# Pages below are made up for the tests: minimal markup in the shape of stored pages.
 PAD = "<p>" + "filler text " * 500 + "</p>"
 
 
@@ -98,6 +99,7 @@ def test_cards_round_trip(spark):
 
 
 def test_parser_survives_broken_markup():
+    # Deliberately broken markup, made up for the test.
     root = H.parse("<div><span>a<b>b</div><p>unclosed <i>x")
     assert root.text_content() == "abunclosed x"
     assert H.search_page_cards(None) == [] and H.profile_page_parts("")["description"] is None

@@ -18,6 +18,7 @@ def _offer(day, country, name, price, fetched, stars="4.5 out of 5 stars"):
 
 
 def _batches():
+    # Made-up snapshot rows: a re-fetch, an exact repeat, a late row and a row cleaning drops.
     t = dt.datetime
     return [
         [_offer("2026-04-01", "USA", "A", "$100.00", t(2026, 4, 1, 8)),
