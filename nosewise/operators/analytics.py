@@ -33,15 +33,19 @@ def _round_dec(c: F.Column, places: int) -> F.Column:
     return F.bround(c, places).cast("double")
 
 
-def exact_percentiles(df: DataFrame, groups: list, value: str, probs: dict, as_decimal: bool = False) -> DataFrame:
+def value_histogram(df: DataFrame, groups: list, value: str, as_decimal: bool = False) -> DataFrame:
+    """Rows counted per (group, value): `_v`, `_c`. Repeats collapse before the shuffle."""
+    v = F.col(value).cast(DEC) if as_decimal else F.col(value).cast("double")
+    return df.where(F.col(value).isNotNull()).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def percentiles_from_histogram(hist: DataFrame, groups: list, probs: dict, as_decimal: bool = False) -> DataFrame:
     """Percentiles with linear interpolation at position p × (n − 1) of the sorted values.
 
-    Rows are counted per (group, value) first; each distinct value then carries the
-    0-based rank range it covers, found by a running sum over the group's distinct
-    values. Returns the groups, n and one column per name in `probs`.
+    Each distinct value carries the 0-based rank range it covers, found by a running
+    sum over the group's distinct values (the window holds distinct values, not rows).
+    Returns the groups, n and one column per name in `probs`.
     """
-    v = F.col(value).cast(DEC) if as_decimal else F.col(value).cast("double")
-    hist = df.where(F.col(value).isNotNull()).groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_end", F.sum("_c").over(w) - 1).withColumn("_start", F.col("_end") - F.col("_c") + 1)
     hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*groups)))
@@ -63,6 +67,11 @@ def exact_percentiles(df: DataFrame, groups: list, value: str, probs: dict, as_d
     return g.select(*cols)
 
 
+def exact_percentiles(df: DataFrame, groups: list, value: str, probs: dict, as_decimal: bool = False) -> DataFrame:
+    """Exact interpolated percentiles of `value` per group (see percentiles_from_histogram)."""
+    return percentiles_from_histogram(value_histogram(df, groups, value, as_decimal), groups, probs, as_decimal)
+
+
 # ------------------------------------------------------------------ published analyses
 
 def origin_comparison(rows: DataFrame) -> DataFrame:
@@ -188,27 +197,30 @@ def top_value_products(rows: DataFrame, k: int = 3) -> DataFrame:
 
 
 def price_distribution(rows: DataFrame, origins=ORIGINS) -> DataFrame:
-    """Box-plot statistics of unit price per brand origin."""
+    """Box-plot statistics of unit price per brand origin.
+
+    Everything comes from one histogram of (origin, unit price) counts, so the rows
+    are read once; quartiles, whiskers, outliers and the mean are computed on
+    distinct values with their counts.
+    """
     base = rows.where(F.col("price_per_ml").isNotNull() & F.col("brand_origin").isin(*origins))
-    q = exact_percentiles(base, ["brand_origin"], "price_per_ml", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    hist = value_histogram(base, ["brand_origin"], "price_per_ml")
+    q = percentiles_from_histogram(hist, ["brand_origin"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     q = q.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    hist = base.groupBy("brand_origin", F.col("price_per_ml").alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    stats = base.groupBy("brand_origin").agg(F.avg("price_per_ml").alias("mean"))
     j = hist.join(q, "brand_origin")
     box = j.groupBy("brand_origin").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("whisker_high"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
     )
-    out = q.join(stats, "brand_origin").join(box, "brand_origin")
-    out = out.join(
-        hist.join(box, "brand_origin").groupBy("brand_origin").agg(
-            F.sum(F.when((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")), F.col("c")).otherwise(0)).alias("n_outliers")
-        ),
-        "brand_origin",
+    out = q.join(box, "brand_origin")
+    outliers = hist.join(box, "brand_origin").groupBy("brand_origin").agg(
+        F.sum(F.when((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")), F.col("_c"))
+              .otherwise(0)).alias("n_outliers")
     )
     order = F.array_position(F.array(*[F.lit(o) for o in origins]), F.col("brand_origin"))
-    return out.select(
+    return out.join(outliers, "brand_origin").select(
         "brand_origin", "n", "mean", "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("n_outliers").cast("bigint").alias("n_outliers"),
     ).orderBy(order)
