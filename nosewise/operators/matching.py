@@ -132,7 +132,8 @@ def page_products(cards: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = match_keys(entries)
     e = entries.join(keys, "entry_no").select(
         F.col("name").alias("_pn"), F.col("brand").alias("_pb"), "entry_no", F.col("category").alias("catalog_category"),
-        F.col("size").alias("catalog_size"), "name_tokens", "target_ml", "allowed_sizes", "variant",
+        F.col("size").alias("catalog_size"), F.col("search_query").alias("catalog_query"),
+        "name_tokens", "target_ml", "allowed_sizes", "variant",
     )
     cond = (F.col("name") == F.col("_pn")) & (F.col("brand") == F.col("_pb"))
     return cards.join(e, cond, "left").drop("_pn", "_pb")
@@ -245,23 +246,22 @@ def rule_matches(cards: DataFrame, catalog: DataFrame, strict_window: int = 15,
     """Older matcher: first of `strict_window` titled cards naming brand, first name word,
     variant and size; else first of `loose_window` cards whose text has brand and that word.
 
-    Size is the integer before ml or oz in the query: a title matches with that exact
-    ml figure, or an oz figure within 5 ml of it.
+    The size is the integer before 'ml' or 'oz' in the product's search query; a title
+    matches with that whole ml figure, or when its first oz figure is within 5 ml of it.
     """
     c = page_products(cards, catalog)
-    query = F.lower(F.coalesce(F.col("catalog_size"), F.lit("")))
+    query = F.lower(F.coalesce(F.col("catalog_query"), F.concat_ws(" ", F.col("brand"), F.col("name"))))
     title = F.lower(F.coalesce(F.col("title"), F.lit("")))
     text = F.lower(F.coalesce(F.col("card_text"), F.lit("")))
     brand = F.lower(F.col("brand"))
-    first_word = F.get(F.split(F.lower(F.col("name")), r"\s+"), 0)
-    qsize = F.regexp_extract(query, r"([0-9]+)\s*(?:ml|oz)", 1).try_cast("double")
-    ml_vals = F.transform(F.regexp_extract_all(title, F.lit(r"([0-9]+(?:\.[0-9]+)?)\s*ml"), 1), lambda x: x.cast("double"))
-    oz_vals = F.transform(F.regexp_extract_all(title, F.lit(r"([0-9]+(?:\.[0-9]+)?)\s*(?:fl\.?\s*)?oz"), 1),
-                          lambda x: x.cast("double") * F.lit(29.5735))
-    size_ok = qsize.isNull() | F.exists(ml_vals, lambda v: v == qsize) | F.exists(oz_vals, lambda v: F.abs(v - qsize) <= 5)
+    first_word = F.lower(F.get(F.split(T.strip(F.col("name")), r"\s+"), 0))
+    qsize = F.nullif(F.regexp_extract(query, r"([0-9]+)\s*(?:ml|oz)", 1), F.lit("")).try_cast("int")
+    exact_ml = F.regexp_like(title, F.concat(F.lit(r"\b"), qsize.cast("string"), F.lit(r"\s*ml\b")))
+    oz = F.nullif(F.regexp_extract(title, r"([0-9]+(?:\.[0-9]+)?)\s*oz", 1), F.lit("")).try_cast("double")
+    size_ok = qsize.isNull() | exact_ml | (F.abs(oz * F.lit(29.5735) - qsize) <= 5)
     variant_ok = F.col("variant").isNull() | F.contains(title, F.col("variant"))
     strong = (F.col("position") < strict_window) & F.col("title").isNotNull() & F.contains(title, brand) \
-        & F.contains(title, first_word) & variant_ok & size_ok
+        & F.contains(title, first_word) & variant_ok & F.coalesce(size_ok, F.lit(False))
     loose = (F.col("position") < loose_window) & F.contains(text, brand) & F.contains(text, first_word)
     tier = F.when(strong, 0).when(loose, 1)
     g = c.where(tier.isNotNull()).groupBy("page_id").agg(

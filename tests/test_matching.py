@@ -70,3 +70,17 @@ def test_search_keys_strip_sizes_for_usa(spark):
     got = {r.country: (r.query, r.url) for r in M.search_keys(cat).collect()}
     assert got["USA"] == ("Brand Oud EDP", "https://shop-us.example/s?k=Brand+Oud+EDP")
     assert got["UAE"][0] == "Brand Oud 3.4 oz EDP 100ml"
+
+
+def test_rule_matches_prefers_strict_then_loose(spark):
+    cat = spark.createDataFrame([
+        (1, "Aventus Cologne", "Creed", "niche", "u", "Creed Aventus EDP 100ml", None, None, None, None, None),
+    ], CATALOG)
+    rows = [
+        (1, 0, dt.date(2026, 4, 22), "USA", "Aventus Cologne", "Creed", "u", "Creed Aventus 50ml edp", "Creed Aventus 50ml edp", []),
+        (1, 1, dt.date(2026, 4, 22), "USA", "Aventus Cologne", "Creed", "u", "Creed Aventus EDP 3.4 oz", "x", []),
+        (2, 0, dt.date(2026, 4, 22), "USA", "Aventus Cologne", "Creed", "u", None, "creed aventus tester", []),
+        (3, 0, dt.date(2026, 4, 22), "USA", "Aventus Cologne", "Creed", "u", "Other thing", "other", []),
+    ]
+    got = {r.page_id: (r.position, r.rule) for r in M.rule_matches(spark.createDataFrame(rows, CARDS), cat).collect()}
+    assert got == {1: (1, "strong"), 2: (0, "fallback")}
