@@ -45,3 +45,8 @@ def test_date_filter_pushed_to_scan(spark, data_root):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "product_pages" in line]
     assert len(scans) == 1
     assert "EqualTo(scrape_date" in scans[0].split("PushedFilters:")[1]
+
+
+def test_rate_lookup_is_a_broadcast_equi_join(spark, data_root):
+    plan = _plan(history.clean_offer_snapshots(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
