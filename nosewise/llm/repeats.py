@@ -94,7 +94,8 @@ def phrases(x: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...
     end = np.flatnonzero(inside[1:-1] & (turn[1:] | ~inside[2:])) + 1
     trigger = len(grams) - 1 - (least[first] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     entry = rolling.mix((total[end - 1 + length] - total[first]) * down[first] + (end - first).astype(np.uint64))
-    return first, end, grams[trigger], entry, total
+    # Triggers are least values, so they are spread again before they are dealt by value.
+    return first, end, rolling.mix(grams[trigger]), entry, total
 
 
 def _dealt(values: np.ndarray, ways: int) -> np.ndarray:
@@ -173,10 +174,10 @@ class _Part:
         self.length = length
         found = [(first, x, *phrases(x, inner, length)[:4], self.at[first])
                  for first, x, inner in rolling.blocks(self.data, self.at)]
-        join = lambda i, kind: np.concatenate([np.zeros(0, kind), *(f[i] for f in found)])
         self.first = np.concatenate([np.zeros(0, np.int64), *(f[2] + f[6] for f in found)])
         self.end = np.concatenate([np.zeros(0, np.int64), *(f[3] + f[6] for f in found)])
-        self.triggers, self.entries = join(4, np.uint64), join(5, np.uint64)
+        self.triggers, self.entries = (
+            np.concatenate([np.zeros(0, np.uint64), *(f[i] for f in found)]) for i in (4, 5))
 
     def values(self) -> np.ndarray:
         return np.concatenate([self.triggers, self.entries])

@@ -78,15 +78,10 @@ def blocks(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, np.ndarray,
         first = end
 
 
-def word_hashes(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words (runs without ASCII white space, A-Z lower-cased) of a block's texts.
-
-    Also returns how many words lie before each text's start, so words of text i are
-    hashes[before[i]:before[i + 1]]. Words end where their text ends.
-    """
-    x = LOWER.take(x)
+def word_spans(x: np.ndarray, at: np.ndarray, apart: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block's texts begin and end; `apart` marks the bytes between words."""
     inside = np.zeros(len(x) + 1, bool)
-    np.logical_not(WHITE.take(x), out=inside[:-1])
+    np.logical_not(apart.take(x), out=inside[:-1])
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     cut = at[1:-1][at[1:-1] < len(x)]
@@ -94,7 +89,17 @@ def word_hashes(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = inside[:-1] & ~inside[1:]
     last = cut[cut > 0] - 1
     ends[last] = inside[last]
-    s, e = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(x: np.ndarray, at: np.ndarray, apart: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block's texts, A-Z lower-cased.
+
+    Also returns how many words lie before each text's start, so words of text i are
+    hashes[before[i]:before[i + 1]]. Words end where their text ends.
+    """
+    x = LOWER.take(x)
+    s, e = word_spans(x, at, apart)
     total, down = running(x)
     return mix((total[e] - total[s]) * down[s]), np.searchsorted(s, at)
 
