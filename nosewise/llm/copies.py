@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
-from nosewise.llm.tables import stored, with_package
+from nosewise.llm.tables import marked_slots, stored, with_package
 
 LENGTH_SLOTS = 1 << 16
 PREFIX_SLOTS = 1 << 20
@@ -27,15 +27,8 @@ PREFIX_BYTES = 64
 
 
 def _shared_slots(slots: DataFrame, n: int) -> np.ndarray:
-    """Which of n slots (column slot) hold two rows or more, as one bit for each slot."""
-    twice = slots.groupBy((F.col("slot") + 1).alias("slot")).count().where("count > 1")
-    maps = twice.groupBy(F.bitmap_bucket_number("slot").alias("map")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    shared = np.zeros(n, bool)
-    for r in maps:  # Spark's bitmap buckets count values from 1
-        begin = (r["map"] - 1) * 32768
-        shared[begin:begin + 32768] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")[:32768]
-    return shared
+    """Which of n slots hold two rows or more."""
+    return marked_slots(slots.groupBy("slot").count().where("count > 1"), n)
 
 
 def _prefix_slot(text: memoryview) -> int:

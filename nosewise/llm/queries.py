@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosewise.llm.copies import exact_copies
 from nosewise.llm.language import fit_languages, page_languages
 from nosewise.llm.notices import NOTICES, PHRASES, licence_notices
+from nosewise.llm.overlap import overlap_groups
+from nosewise.llm.packing import pack
 from nosewise.llm.quality import fit_quality, measured, score_quality
 from nosewise.llm.repeats import repeated_passages
 from nosewise.llm.tables import stored
@@ -96,3 +100,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     languages = sorted(r.lang for r in docs.select("lang").dropna().distinct().collect())
     return page_languages(_table(spark, data_dir, "pages"), fit_languages(docs, languages), languages)
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens."""
+    return pack(_table(spark, data_dir, "documents"), tokenizer_file()).withColumnRenamed("crc32", "ids_crc32")
+
+
+def group_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs overlap by 85 percent or more."""
+    return overlap_groups(_table(spark, data_dir, "documents"), size=4, percent=85)

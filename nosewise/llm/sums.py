@@ -14,9 +14,9 @@ def summed(df: DataFrame, part: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
     def one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = part(batches)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([list(own.shape)], pa.list_(pa.int64())), pa.array([own.astype(float).tobytes()])], ["shape", "sums"])
+            [pa.array([list(own.shape)], pa.list_(pa.int64())), pa.array([own.tobytes()]), pa.array([own.dtype.str])], ["shape", "sums", "kind"])
 
-    sums = df.mapInArrow(one, "shape array<long>, sums binary").rdd
+    sums = df.mapInArrow(one, "shape array<long>, sums binary, kind string").rdd
     if not sums.getNumPartitions():  # an empty table may have no tasks at all
         return part(iter(()))
-    return sums.map(lambda r: np.frombuffer(r["sums"]).reshape(r["shape"])).treeReduce(np.add, depth=depth)
+    return sums.map(lambda r: np.frombuffer(r["sums"], r["kind"]).reshape(r["shape"])).treeReduce(np.add, depth=depth)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +35,18 @@ def with_package(spark: SparkSession) -> SparkSession:
     """The session, after Python workers can import this package."""
     ship_package(spark)
     return spark
+
+
+def marked_slots(slots: DataFrame, n: int) -> np.ndarray:
+    """One bit for each of n slots: does any row's column `slot` (0 to n - 1) name it?
+
+    The table has a fixed size, so every task can have it however many rows there are.
+    """
+    value = F.col("slot") + 1  # Spark's bitmap buckets count values from 1
+    maps = slots.groupBy(F.bitmap_bucket_number(value).alias("map")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits")).collect()
+    marked = np.zeros(n, bool)
+    for r in maps:
+        begin = (r["map"] - 1) * 32768
+        marked[begin:begin + 32768] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")[:n - begin]
+    return marked
