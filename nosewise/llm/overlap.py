@@ -74,21 +74,18 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in the order of `key`, those whose key has another row."""
-    held = None
+    held, shown = np.zeros((3, 0), np.int64), False  # the last row so far, and whether it was given out
     for batch in batches:
+        rows = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        key = table.column("key").to_numpy()
-        same = key[1:] == key[:-1]
-        # The row held back was shown already if its key had come up before.
-        shown = held is not None and bool(held.column("shown")[0].as_py())
+        same = rows[0, 1:] == rows[0, :-1]
         keep = np.r_[False, same] | np.r_[same, False]
+        last = bool(keep[-1])
         if shown:
             keep[0] = False
-        tail = table.slice(len(key) - 1).to_batches()[0]
-        held = tail.set_column(tail.schema.get_field_index("shown"), "shown", pa.array([bool(keep[-1]) or (len(key) == 1 and shown)]))
-        yield from table.filter(pa.array(keep)).drop_columns("shown").to_batches()
+        held, shown = rows[:, -1:], last
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], ["key", "node", "n"])
 
 
 def _may_match(n: np.ndarray, m: np.ndarray, overlap: np.ndarray, percent: int) -> np.ndarray:
@@ -151,7 +148,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "bitmap", "firsts")))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    dealt = sets.select(F.explode("firsts").alias("key"), "node", "n", F.lit(False).alias("shown")) \
+    dealt = sets.select(F.explode("firsts").alias("key"), "node", "n") \
         .repartition(tasks(spark), "key").sortWithinPartitions("key")
     tiles = stored(dealt.mapInArrow(_shared, "key long, node long, n long"), "tiles")
 

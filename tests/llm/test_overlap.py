@@ -1,8 +1,11 @@
 import random
 import re
+from collections import Counter
+
+import pyarrow as pa
 
 from nosewise.llm.components import components
-from nosewise.llm.overlap import overlap_groups
+from nosewise.llm.overlap import _shared, overlap_groups
 
 
 def brute(texts, size, percent):
@@ -56,3 +59,14 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(i, 200) for i in range(201, 240)] + [(300, 300), (7, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(61)} | {i: 200 for i in range(200, 240)}
+
+
+def test_shared_keys_are_found_across_batches():
+    r = random.Random(1)
+    for _ in range(200):
+        keys = sorted(r.choices(range(12), k=r.randint(0, 14)))
+        cuts = sorted(r.choices(range(len(keys) + 1), k=4))
+        batches = [pa.RecordBatch.from_arrays([pa.array(keys[b:e], pa.int64()), pa.array(range(b, e), pa.int64()), pa.array(range(b, e), pa.int64())],
+                                              ["key", "node", "n"]) for b, e in zip([0, *cuts], [*cuts, len(keys)])]
+        got = [x for b in _shared(iter(batches)) for x in b.column("node").to_pylist()]
+        assert got == [i for i, k in enumerate(keys) if Counter(keys)[k] > 1]
