@@ -1,3 +1,67 @@
-"""Stages that turn raw documents into packed training sequences."""
+"""From raw documents to packed training sequences: each stage works on all that the one before kept."""
 
-STAGES = []
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nosewise.llm.copies import exact_copies
+from nosewise.llm.overlap import overlap_groups
+from nosewise.llm.packing import pack
+from nosewise.llm.quality import fit_quality, keep_good, measured
+from nosewise.llm.queries import quality_examples, tokenizer_file
+from nosewise.llm.repeats import repeated_passages
+from nosewise.llm.tables import numbered, stored, without
+
+
+def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality model, learnt from the folder's labels, doesn't reject."""
+    return keep_good(docs, fit_quality(quality_examples(spark, measured(docs), sf_dir)))
+
+
+def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents that are equal but for the case of A-Z, the one with the largest id."""
+    rows = numbered(docs, "row number")
+    return without(rows, exact_copies(rows, "row number").where("not kept").select("row number"), "row number").drop("row number")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents whose sets of five-word runs overlap by 80 percent, the one with the smallest id.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    groups = overlap_groups(docs, size=5, percent=80)
+    return without(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id")
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents less passages of 200 bytes or more that occur elsewhere; those with nothing left go."""
+    rest = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("row"), "text")
+    found = repeated_passages(rest, "row", length=200)
+    text = F.col("kept_text").cast("string")
+    cut = F.size("removed") > 0  # may part a character, whose rest is dropped
+    text = F.when(cut, F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))).otherwise(text)
+    found = found.select("row.*", text.alias("text"), cut.alias("was cut")).where("not `was cut` or trim(text) <> ''")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2048 tokens."""
+    return pack(docs, tokenizer_file())
+
+
+STAGES = [
+    ("quality classifier", good_texts),
+    ("exact dedup", one_of_each_text),
+    ("n-gram Jaccard join", one_of_each_group),
+    ("suffix-array dedup", without_repeats),
+    ("best-fit packing", packed),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the folder's documents; every stage's result is written and read again."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), "stage")
+    return docs

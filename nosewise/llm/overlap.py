@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -63,12 +63,12 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
             digests.append(_digest(own))
             bits = np.zeros(BITMAP_BITS, bool)
             bits[(own >> np.uint64(20)).astype(np.int64) % BITMAP_BITS] = True
-            bitmaps.append(np.packbits(bits).tobytes())
+            bitmaps.append(np.packbits(bits).view(np.int64))
             first = len(own) + percent * len(own) // -100 + 1
             order = common[(own >> np.uint64(64 - COUNT_SLOTS_LOG)).astype(np.int64)] | (own >> np.uint64(20))
             firsts.append(own[np.argpartition(order, first - 1)[:first]].view(np.int64))
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, pa.binary()),
+            batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, pa.list_(pa.int64())),
             pa.array(firsts, pa.list_(pa.int64()))], ["id", "n", "digest", "bitmap", "firsts"])
 
 
@@ -92,14 +92,16 @@ def _may_match(n: np.ndarray, m: np.ndarray, overlap: np.ndarray, percent: int)
     return 100 * overlap >= percent * (n + m - overlap)
 
 
-def _bounded(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs whose bitmaps leave room for enough overlap."""
-    for batch in batches:
-        n, m = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
-                for c in ("bitmap_a", "bitmap_b"))
-        most = np.minimum(n - np.bitwise_count(a & ~b).sum(1, dtype=np.int64), m - np.bitwise_count(b & ~a).sum(1, dtype=np.int64))
-        yield batch.select(["a", "b", "digest_a", "digest_b"]).filter(pa.array(_may_match(n, m, most, percent)))
+def _room(percent: int) -> Column:
+    """Do the bitmaps of a pair (columns n, bitmap and n_, bitmap_) leave room for enough overlap?
+
+    A bit that only one set has stands for at least one run that the other lacks.
+    """
+    def lacking(x: str, y: str) -> Column:
+        return sum((F.bit_count(F.col(x)[i].bitwiseAND(F.bitwise_not(F.col(y)[i]))) for i in range(BITMAP_BITS // 64)), F.lit(0))
+
+    most = F.least(F.col("n") - lacking("bitmap", "bitmap_"), F.col("n_") - lacking("bitmap_", "bitmap"))
+    return most * 100 >= (F.col("n") + F.col("n_") - most) * percent
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -142,7 +144,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts = summed(texts.select(text_col), partial(_counted, size=size))
     shared = spark.sparkContext.broadcast(counts)  # of fixed size
     row = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(
-        "n long, digest binary, bitmap binary, firsts array<long>")])
+        "n long, digest binary, bitmap array<long>, firsts array<long>")])
     rows = stored(texts.mapInArrow(lambda b: _profiled(b, size, percent, shared.value), row), "profiles")
     sets = stored(rows.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "bitmap", "firsts")))
@@ -154,10 +156,10 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
-        known = sets.select("node", "n", "digest", "bitmap")
+        names = sets.select("node", "digest")
         for side in "ab":
-            pairs = pairs.join(known.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in known.columns)), side)
-        left = stored(pairs.mapInArrow(partial(_bounded, percent=percent), "a long, b long, digest_a binary, digest_b binary"), "pairs")
+            pairs = pairs.join(names.select(F.col("node").alias(side), F.col("digest").alias(f"digest_{side}")), side)
+        left = stored(pairs, "pairs")
         needed = left.select(F.explode(F.array("digest_a", "digest_b")).alias("digest"))
         slot = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - SUSPECT_SLOTS_LOG)
         suspects = spark.sparkContext.broadcast(marked_slots(needed.select(slot.alias("slot")), 1 << SUSPECT_SLOTS_LOG))
@@ -170,21 +172,25 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = Window.partitionBy("key").orderBy("n", "node")
     ahead = F.array(*[F.lead(F.struct("node", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
     # Of two sets that match, the smaller one has at least `percent` of the larger one's size.
-    first = tiles.select("node", "n", ahead.alias("ahead")).select("node", "n", F.explode("ahead").alias("after")) \
-        .where(F.col("after.n") * percent <= F.col("n") * 100).select(
-        F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
+    ahead = tiles.select("node", "n", ahead.alias("ahead")).select("node", "n", F.explode("ahead").alias("after")) \
+        .where(F.col("after.n") * percent <= F.col("n") * 100) \
+        .select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
+    marks = sets.select("node", "n", "bitmap")
+    first = ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
+        marks.select(F.col("node").alias("b"), F.col("n").alias("n_"), F.col("bitmap").alias("bitmap_")), "b") \
+        .where(_room(percent)).select("a", "b")
     links = stored(linked(first), "links")
     groups = stored(components(links), "groups")
 
     placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")) \
         .where((F.col("low") != F.col("high")) & (F.col("size") > NEIGHBOURS + 1)).select("key")
-    placed = stored(placed.join(mixed, "key"), "mixed")
-    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "component")))
+    placed = stored(placed.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "mixed")
+    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "component", "bitmap")))
     across = placed.join(other, "key").where(
         (F.col("node") < F.col("node_")) & (F.col("component") != F.col("component_"))
-        & (F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent))
-    rest = across.select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+        & (F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent) & _room(percent))
+    rest = across.select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct().join(ahead, ["a", "b"], "left_anti")
     groups = components(links.unionByName(linked(rest)))
 
     named = sets.select("digest", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -170,3 +170,15 @@ def score_quality(statistics: DataFrame, model: QualityModel, id_col: str = "doc
     """id and score (0 to 1, higher: better) for each row of measured()."""
     row = StructType([StructField(id_col, statistics.schema["id"].dataType)]).add("score", "double")
     return statistics.select("id", "statistics").mapInArrow(lambda b: _scored(b, model), row)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows, all columns unchanged, whose whole text scores at least `least`."""
+    with_package(docs.sparkSession)
+    at = docs.columns.index(text_col)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(statistics(batch.column(at))) >= least))
+
+    return docs.mapInArrow(good, docs.schema)

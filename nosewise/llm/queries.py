@@ -12,10 +12,12 @@ from nosewise.llm.language import fit_languages, page_languages
 from nosewise.llm.notices import NOTICES, PHRASES, licence_notices
 from nosewise.llm.overlap import overlap_groups
 from nosewise.llm.packing import pack
+from nosewise.llm.pieces import encode
 from nosewise.llm.quality import fit_quality, measured, score_quality
 from nosewise.llm.repeats import repeated_passages
 from nosewise.llm.tables import stored
 from nosewise.llm.toxicity import fit_toxicity, score_toxicity
+from nosewise.llm.vectors import similar_vectors
 
 #: Most labelled texts of either kind that the toxicity model learns from.
 TOXIC_EXAMPLES = 6_000
@@ -31,17 +33,17 @@ def _held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
 
 
-def quality_scores(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id and score of each document, by a model of the labelled ones that aren't held out."""
-    found = measured(documents)
+def quality_examples(spark: SparkSession, found: DataFrame, data_dir: str) -> DataFrame:
+    """Statistics and label of the measured documents that have a label and aren't held out."""
     labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id") & F.col("quality").isNotNull())
     examples = found.join(labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")), "id")
-    return score_quality(found, fit_quality(stored(examples.select("statistics", "label"), "examples")))
+    return stored(examples.select("statistics", "label"), "examples")
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document's text is, as the labels mark it."""
-    scores = quality_scores(spark, _table(spark, data_dir, "documents"), data_dir)
+    found = measured(_table(spark, data_dir, "documents"))
+    scores = score_quality(found, fit_quality(quality_examples(spark, found, data_dir)))
     return scores.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -115,3 +117,15 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word runs overlap by 85 percent or more."""
     return overlap_groups(_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def link_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label whose cosine is 0.93 or more, and their groups."""
+    return similar_vectors(_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids by chunk, as a checksum, and whether they decode to the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode(_table(spark, data_dir, "documents"), model).select(
+        "doc_id", "chunk", "first_token", "n_tokens", F.crc32("ids").alias("ids_crc32"), "restored")

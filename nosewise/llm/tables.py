@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +53,23 @@ def marked_slots(slots: DataFrame, n: int) -> np.ndarray:
         begin = (r["map"] - 1) * 32768
         marked[begin:begin + 32768] = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")[:n - begin]
     return marked
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str, slots: int = 1 << 23) -> DataFrame:
+    """The rows whose key isn't in `dropped`; null keys stay.
+
+    Most rows stay and need no shuffle: a table of fixed size tells which keys may be among
+    the dropped ones, and only those rows are joined.
+    """
+    with_package(docs.sparkSession)
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    marked = docs.sparkSession.sparkContext.broadcast(marked_slots(dropped.select(slot.alias("slot")), slots))
+
+    def picked(open_: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = marked.value[batch.column(batch.num_columns - 1).to_numpy()] == open_
+                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(keep))
+        return docs.select("*", slot.alias("slot of the key")).mapInArrow(pick, docs.schema)
+
+    return picked(False).unionByName(picked(True).join(dropped.select(key).distinct(), key, "left_anti").select(docs.columns))
