@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from nosewise.llm.tables import stored
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, made: list[str] | None = None) -> DataFrame:
     """Give every node that has an edge its component's smallest node: columns node, component.
 
     `edges` has columns a and b, in any direction, repeated or not. Each round ties all larger
     neighbours of a node to its smallest one, then all smaller ones; the table of edges never
     grows, and the number of rounds follows the logarithm of the components' size. Only counts
-    come to the driver.
+    come to the driver. Paths of stored tables are added to `made`.
     """
     def tied(e: DataFrame, larger: bool) -> DataFrame:
         both = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,10 +29,10 @@ def components(edges: DataFrame) -> DataFrame:
     def state(e: DataFrame) -> tuple:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges", made)
     before, after = None, state(now)
     while before != after and after[0]:
-        now = stored(tied(tied(now, True), False).distinct(), "edges")
+        now = stored(tied(tied(now, True), False).distinct(), "edges", made)
         before, after = after, state(now)
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 from nosewise.llm import rolling
 from nosewise.llm.components import components
 from nosewise.llm.sums import summed
-from nosewise.llm.tables import marked_slots, stored, tasks, with_package
+from nosewise.llm.tables import discard, marked_slots, stored, tasks, with_package
 
 COUNT_SLOTS_LOG = 20
 BITMAP_BITS = 1024
@@ -140,7 +140,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     has none and is linked with nothing. Repeated rows are linked; null ids are never the smallest.
     """
     spark = with_package(docs.sparkSession)
-    texts = docs.select(F.col(id_col), F.col(text_col))
+    texts, made = docs.select(F.col(id_col), F.col(text_col)), []
     counts = summed(texts.select(text_col), partial(_counted, size=size))
     shared = spark.sparkContext.broadcast(counts)  # of fixed size
     row = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(
@@ -148,23 +148,23 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = stored(texts.mapInArrow(lambda b: _profiled(b, size, percent, shared.value), row), "profiles")
     sets = stored(rows.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "bitmap", "firsts")))
-        .withColumn("node", F.monotonically_increasing_id()), "sets")
+        .withColumn("node", F.monotonically_increasing_id()), "sets", made)
 
     dealt = sets.select(F.explode("firsts").alias("key"), "node", "n") \
         .repartition(tasks(spark), "key").sortWithinPartitions("key")
-    tiles = stored(dealt.mapInArrow(_shared, "key long, node long, n long"), "tiles")
+    tiles = stored(dealt.mapInArrow(_shared, "key long, node long, n long"), "tiles", made)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
         names = sets.select("node", "digest")
         for side in "ab":
             pairs = pairs.join(names.select(F.col("node").alias(side), F.col("digest").alias(f"digest_{side}")), side)
-        left = stored(pairs, "pairs")
+        left = stored(pairs, "pairs", made)
         needed = left.select(F.explode(F.array("digest_a", "digest_b")).alias("digest"))
         slot = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - SUSPECT_SLOTS_LOG)
         suspects = spark.sparkContext.broadcast(marked_slots(needed.select(slot.alias("slot")), 1 << SUSPECT_SLOTS_LOG))
         whole = texts.select(text_col).mapInArrow(lambda b: _whole_sets(b, size, suspects.value), "digest binary, runs binary")
-        whole = stored(whole.join(needed.distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("runs").alias("runs")), "runs")
+        whole = stored(whole.join(needed.distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("runs").alias("runs")), "runs", made)
         for side in "ab":
             left = left.join(whole.select(F.col("digest").alias(f"digest_{side}"), F.col("runs").alias(f"runs_{side}")), f"digest_{side}")
         return left.select("a", "b", "runs_a", "runs_b").mapInArrow(partial(_intersected, percent=percent), "a long, b long")
@@ -179,23 +179,24 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
         marks.select(F.col("node").alias("b"), F.col("n").alias("n_"), F.col("bitmap").alias("bitmap_")), "b") \
         .where(_room(percent)).select("a", "b")
-    links = stored(linked(first), "links")
-    groups = stored(components(links), "groups")
+    links = stored(linked(first), "links", made)
+    groups = stored(components(links, made), "groups", made)
 
     placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")) \
         .where((F.col("low") != F.col("high")) & (F.col("size") > NEIGHBOURS + 1)).select("key")
-    placed = stored(placed.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "mixed")
+    placed = stored(placed.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "mixed", made)
     other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "component", "bitmap")))
     across = placed.join(other, "key").where(
         (F.col("node") < F.col("node_")) & (F.col("component") != F.col("component_"))
         & (F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent) & _room(percent))
     rest = across.select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct().join(ahead, ["a", "b"], "left_anti")
-    groups = components(links.unionByName(linked(rest)))
+    groups = components(links.unionByName(linked(rest)), made)
 
     named = sets.select("digest", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = named.join(smallest, "component").select("digest", "component_id")
+    named = stored(named.join(smallest, "component").select("digest", "component_id"), "named")
+    discard(spark, made)
     found = rows.where("n > 0").join(named, "digest").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
     return found.unionByName(rows.where("n = 0").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("id").alias("component_id")))

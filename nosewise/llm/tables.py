@@ -12,18 +12,29 @@ from pyspark.sql import functions as F
 from nosewise.session import new_run_dir, ship_package
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
     Later steps then start from files that outlive any executor instead of running
-    the steps before them again. Text-heavy tables are written with zstd.
+    the steps before them again. Text-heavy tables are written with zstd. The table's path
+    is added to `made`, so that discard() can remove it once nothing reads it any more.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, made: list[str]) -> None:
+    """Remove tables that stored() made in this run."""
+    for path in made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    made.clear()
+
+
 def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
     """The table stored with a unique number for each row, whatever ids repeat or are null."""
     return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
