@@ -114,6 +114,9 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.stack[-1].children.append("")  # text after a comment is a text node of its own
+
     def handle_data(self, data):
         kids = self.stack[-1].children
         if kids and isinstance(kids[-1], str):

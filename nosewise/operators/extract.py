@@ -51,14 +51,8 @@ PARTS_SCHEMA = (
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread pages over at least two tasks per core before the Python pass.
-
-    Parsing is CPU-bound. When the page table arrives as fewer input splits than
-    that, the projected pages are redistributed round-robin; a large table already
-    read as many splits is parsed where it is read, with no shuffle.
-    """
-    want = 2 * pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(want) if pages.rdd.getNumPartitions() < want else pages
+    """Deal pages out by id before the Python pass: parsing a page costs far more than moving it."""
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_id")
 
 
 PART_FIELDS = ["description", "page_text", "rating_value", "rating_count", "tiers", "accords", "perfumers", "widgets"]
@@ -162,7 +156,7 @@ def _vote_text(widget: F.Column, label: str, wanted: list) -> F.Column:
                            b["count"].alias("count")),
     )
     match = F.filter(blocks, lambda b: b["label"] == F.lit(label))
-    return F.element_at(match, -1)["count"]
+    return F.try_element_at(match, F.lit(-1))["count"]  # a page may lack the label
 
 
 @per_context
@@ -297,10 +291,10 @@ def card_prices_text_order(cards: DataFrame) -> DataFrame:
         return F.when(v != "", v)
 
     product_page = F.contains(t, F.lit("Price, product page"))
-    p1 = F.when(product_page, found(rf"Price, product page\s*(\$ ?{amount})"))
-    p2 = found(rf"^(\$ ?{amount})", F.col("first_a_price"))
+    p1 = F.when(product_page, found(rf"Price, product page\s*(\$[  ]?{amount})"))
+    p2 = found(rf"^(\$[  ]?{amount})", F.col("first_a_price"))
     p3 = F.when(F.contains(t, F.lit("More Buying Choices")) & ~product_page,
-                found(rf"(\$ ?{amount})\s*\([0-9]+ new offers\)"))
-    p4 = found(rf"(AED ?{amount})")
-    p5 = found(rf"(\$ ?{amount})")
+                found(rf"(\$[  ]?{amount})\s*\([0-9]+ new offers\)"))
+    p4 = found(rf"(AED[  ]?{amount})")
+    p5 = found(rf"(\$[  ]?{amount})")
     return cards.select("page_id", "position", F.coalesce(p1, p2, p3, p4, p5).alias("price_raw"))

@@ -103,3 +103,24 @@ def test_parser_survives_broken_markup():
     root = H.parse("<div><span>a<b>b</div><p>unclosed <i>x")
     assert root.text_content() == "abunclosed x"
     assert H.search_page_cards(None) == [] and H.profile_page_parts("")["description"] is None
+
+
+def test_text_after_a_comment_is_its_own_node():
+    node = H.parse("<p>Oud<!-- x -->100 ml</p>").children[0]
+    assert [c for c in node.children if c] == ["Oud", "100 ml"]
+
+
+def test_older_price_rule_accepts_no_break_spaces(spark):
+    from nosewise.operators.extract import card_prices_text_order
+    cards = spark.createDataFrame([(1, 0, "now AED 405.70", None), (1, 1, "$ 12.50", None)],
+                                  "page_id long, position int, card_text string, first_a_price string")
+    assert {r.position: r.price_raw for r in card_prices_text_order(cards).collect()} == {0: "AED 405.70", 1: "$ 12.50"}
+
+
+def test_absent_vote_labels_give_null(spark):
+    from pyspark.sql import functions as F
+
+    from nosewise.operators.extract import _vote_text
+    widgets = spark.createDataFrame([((("rating", [(["love"], "968")])),)], "w struct<label:string,blocks:array<struct<labels:array<string>,count:string>>>")
+    got = widgets.select(*(_vote_text(F.col("w"), x, ["love", "hate"]).alias(x) for x in ("love", "hate"))).first()
+    assert tuple(got) == ("968", None)
