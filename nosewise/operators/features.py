@@ -14,7 +14,7 @@ import datetime as dt
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
@@ -240,6 +240,12 @@ def scaled_columns(rows: DataFrame, stats: dict) -> list:
     return [model.scaled(c).alias(f"{c}_scaled") for c in SCALED]
 
 
+def value_score() -> Column:
+    """Scaled rating over scaled unit price."""
+    price = F.col("price_per_ml_scaled")
+    return F.when(price > 0, F.col("rating_scaled") / (price + F.lit(1e-6)))
+
+
 def correlation_table(rows: DataFrame, candidates: list, threshold: float = CORRELATION_THRESHOLD) -> list:
     """(column, position, max_abs_r, dropped) from one aggregate of pairwise Pearson r.
 
@@ -309,7 +315,7 @@ def fit(merged_features: DataFrame, threshold_var: float = VARIANCE_THRESHOLD,
             maxs = [r[f"{c}__max"] for r in groups if r[f"{c}__max"] is not None]
             sums = math.fsum(r[f"{c}__sum"] for r in groups if r[f"{c}__sum"] is not None)
             model.scale[c] = {"min": min(mins), "max": max(maxs), "mean": sums / cnt}
-    scaled = merged_features.select("*", *scaled_columns(merged_features, model.scale))
+    scaled = merged_features.select("*", *scaled_columns(merged_features, model.scale)).withColumn("value_score", value_score())
     for col, _, _, dropped in correlation_table(scaled, candidates or PRUNE_CANDIDATES, threshold_corr):
         model.prune[col] = not dropped
     return model
@@ -339,8 +345,7 @@ def engineer(merged: DataFrame, origin_lists: DataFrame, as_of: str, extended: b
             by_column.setdefault(col, []).append(cat)
     out = out.select("*", *[fam.isin(cats).cast("int").alias(col) for col, cats in sorted(by_column.items())])
     if extended:
-        sp = F.col("price_per_ml_scaled")
-        out = out.withColumn("value_score", F.when(sp > 0, F.col("rating_scaled") / (sp + F.lit(1e-6))))
+        out = out.withColumn("value_score", value_score())
         for band, _, _ in T.PRICE_BANDS + [("unknown", None, None)]:
             out = out.withColumn(f"band_{band}", (F.col("price_band") == band).cast("int"))
     out = out.drop("family_column")

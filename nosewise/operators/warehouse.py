@@ -16,17 +16,23 @@ from nosewise.operators.clean import COUNT_COLUMNS
 FACT_TEXT_COLUMNS = ["fragrance_family", "main_accords", "perfumers", "top_notes", "middle_notes", "base_notes"]
 
 
+BRAND_COLUMNS = ["brand_id", "brand_name", "category"]
+
+
+def brand_candidates(profiles: DataFrame) -> DataFrame:
+    """One row per brand with a known category: its earliest one, ties to the smallest, and the key that orders it."""
+    known = profiles.where(F.col("category").isNotNull() & F.col("brand").isNotNull())
+    first = known.groupBy("brand").agg(F.min(F.struct("scrape_date", "category")).alias("first_key"))
+    return first.select(F.xxhash64("brand").alias("brand_id"), F.col("brand").alias("brand_name"), "first_key.category", "first_key")
+
+
 def brand_dimension(profiles: DataFrame) -> DataFrame:
     """One row per brand with a known category: its earliest category, ties to the smallest."""
-    known = profiles.where(F.col("category").isNotNull() & F.col("brand").isNotNull())
-    g = known.groupBy("brand").agg(
-        F.min_by(F.col("category"), F.struct("scrape_date", "category")).alias("category")
-    )
-    return g.select(F.xxhash64(F.col("brand")).alias("brand_id"), F.col("brand").alias("brand_name"), "category")
+    return brand_candidates(profiles).select(*BRAND_COLUMNS)
 
 
-def product_candidates(profiles: DataFrame, brands: DataFrame) -> DataFrame:
-    """One candidate row per profiled (name, brand) of a known brand, with the key that orders it.
+def product_candidates(profiles: DataFrame) -> DataFrame:
+    """One candidate row per profiled (name, brand), with the key that orders it.
 
     `first_key` (scrape date, year missing, gender, URL) decides which snapshot
     describes the product; keeping it lets later loads merge in any order.
@@ -35,11 +41,9 @@ def product_candidates(profiles: DataFrame, brands: DataFrame) -> DataFrame:
     per = profiles.where(F.col("name").isNotNull() & F.col("brand").isNotNull()).groupBy("name", "brand").agg(
         F.min_by(F.struct("gender", "year", "profile_url"), order).alias("f"), F.min(order).alias("first_key")
     )
-    b = brands.select(F.col("brand_name").alias("_bn"), "brand_id")
-    j = per.join(b, F.col("brand") == F.col("_bn"), "inner")
-    return j.select(
+    return per.select(
         F.xxhash64(F.col("name"), F.col("brand")).alias("fragrance_id"),
-        "name", "brand", "brand_id",
+        "name", "brand", F.xxhash64("brand").alias("brand_id"),
         T.blank_to_null(F.col("f.gender")).alias("gender"),
         F.col("f.year").alias("year"),
         F.lit(None).cast("double").alias("bottle_ml"),
@@ -57,7 +61,11 @@ def product_dimension(profiles: DataFrame, brands: DataFrame) -> DataFrame:
     The brand table has one row per brand; the planner broadcasts it when small and
     shuffles otherwise.
     """
-    return product_candidates(profiles, brands).select(*PRODUCT_COLUMNS)
+    return of_known_brands(product_candidates(profiles), brands)
+
+
+def of_known_brands(candidates: DataFrame, brands: DataFrame) -> DataFrame:
+    return candidates.join(brands.select("brand_id"), "brand_id", "left_semi").select(*PRODUCT_COLUMNS)
 
 
 def _resolve(rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -39,25 +39,35 @@ def _rows(spark: SparkSession, pairs: list, label: str) -> DataFrame:
 
 # ------------------------------------------------------------------ warehouse
 
+def _load_facts(spark: SparkSession, wh_dir: str, name: str, rows: DataFrame, products: DataFrame, keys: list) -> DataFrame:
+    """Merge fact rows of known products; the others wait in a table of their own for a later load."""
+    waiting = f"{wh_dir}/{name}_waiting"
+    if S.table_exists(spark, waiting):
+        rows = rows.unionByName(S.read_stored(spark, waiting))
+    rows = A.pick_per_key(rows, keys, ["fetched_at"]).select(*rows.columns).checkpoint(eager=True)
+    known = products.select("name", "brand", "fragrance_id")
+    facts = S.merge_by_key(spark, f"{wh_dir}/{name}", W._resolve(rows, known), keys, ["fetched_at"], ["scrape_date"])
+    S.replace_table(spark, waiting, rows.join(known, ["name", "brand"], "left_anti").select(*rows.columns))
+    return facts
+
+
 def load_warehouse_tables(spark: SparkSession, wh_dir: str, profiles: DataFrame, offers: DataFrame) -> dict:
     """Load clean profiles (with fetched_at) and clean offers (with fetched_at) into the warehouse.
 
-    Brands are inserted once (their first category never changes); products merge by
-    their first snapshot; facts merge by natural key with the latest fetch winning.
-    Returns the four tables as stored.
+    Brands and products merge by their first snapshot, facts by natural key with the latest
+    fetch winning. Rows that can't be placed yet are kept and tried again at each load, so
+    batches in any order give the same tables. Returns the four tables as stored.
     """
-    brands = S.insert_new(spark, f"{wh_dir}/brands", W.brand_dimension(profiles), ["brand_name"])
-    cands = W.product_candidates(profiles, brands)
-    products_all = S.merge_by_key(spark, f"{wh_dir}/products", cands, ["name", "brand"], ["first_key"], latest=False)
-    products = products_all.select(*W.PRODUCT_COLUMNS)
-    pf_batch = W._resolve(profiles.select(*W.PROFILE_FACT_SOURCE), products.select("name", "brand", "fragrance_id"))
-    pf = S.merge_by_key(spark, f"{wh_dir}/profile_facts", pf_batch, ["name", "brand", "scrape_date"], ["fetched_at"],
-                        ["scrape_date"])
-    of_batch = W._resolve(offers.select(*W.PRICE_FACT_SOURCE), products.select("name", "brand", "fragrance_id"))
-    of = S.merge_by_key(spark, f"{wh_dir}/price_facts", of_batch, ["name", "brand", "scrape_date", "country"],
-                        ["fetched_at"], ["scrape_date"])
+    brands = S.merge_by_key(spark, f"{wh_dir}/brands", W.brand_candidates(profiles), ["brand_name"], ["first_key"], latest=False)
+    seen = S.merge_by_key(spark, f"{wh_dir}/products_seen", W.product_candidates(profiles), ["name", "brand"], ["first_key"],
+                          latest=False)
+    products = S.replace_table(spark, f"{wh_dir}/products", W.of_known_brands(seen, brands))
+    pf = _load_facts(spark, wh_dir, "profile_facts", profiles.select(*W.PROFILE_FACT_SOURCE), products,
+                     ["name", "brand", "scrape_date"])
+    of = _load_facts(spark, wh_dir, "price_facts", offers.select(*W.PRICE_FACT_SOURCE), products,
+                     ["name", "brand", "scrape_date", "country"])
     return {
-        "brands": brands,
+        "brands": brands.select(*W.BRAND_COLUMNS),
         "products": products,
         "profile_facts": W.finish_profile_facts(pf),
         "price_facts": W.finish_price_facts(of),
@@ -128,7 +138,7 @@ def load_feature_store(spark: SparkSession, data_dir: str, run_date: str | None
     merged = H.merge_snapshots(spark, data_dir).checkpoint(eager=True)
     if run_date is None:
         run_date = merged.agg(F.max("scrape_date")).first()[0].isoformat()
-    features, _ = FE.engineer(merged, read_table(spark, data_dir, "origin_lists"), run_date)
+    features, _ = FE.engineer(merged, read_table(spark, data_dir, "origin_lists"), run_date, prune=False)
     products = H.product_dimension(spark, data_dir)
     rows = feature_store_rows(features, products, run_date)
     stored = S.merge_by_key(spark, f"{base}/feature_store", rows, STORE_KEY, ["_market_order"], ["scrape_date"])
@@ -166,12 +176,12 @@ def report_features(spark: SparkSession, data_dir: str, as_of: str, store_dir: s
     if store_dir:
         path = f"{store_dir}/features"
         if S.table_exists(spark, path):
-            f = spark.read.parquet(path)
+            f = S.read_stored(spark, path)
             if not f.isEmpty():
                 return f
         path = f"{store_dir}/feature_store"
         if S.table_exists(spark, path) and S.table_exists(spark, f"{store_dir}/warehouse/products"):
-            fs = spark.read.parquet(path).where(F.col("scrape_date") == F.lit(as_of).cast("date"))
+            fs = S.read_stored(spark, path).where(F.col("scrape_date") == F.lit(as_of).cast("date"))
             prods = spark.read.parquet(f"{store_dir}/warehouse/products").select("fragrance_id", "brand_id")
             brands = spark.read.parquet(f"{store_dir}/warehouse/brands").select("brand_id", "category")
             joined = fs.join(prods, "fragrance_id").join(brands, "brand_id")
@@ -189,7 +199,7 @@ def build_report_data(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
         rows = FE.brand_origins(rows, read_table(spark, data_dir, "origin_lists"))
     rows = rows.checkpoint(eager=True)
     facts_path = f"{base}/warehouse/price_facts"
-    price_facts = spark.read.parquet(facts_path) if S.table_exists(spark, facts_path) else H.price_facts(spark, data_dir)
+    price_facts = S.read_stored(spark, facts_path) if S.table_exists(spark, facts_path) else H.price_facts(spark, data_dir)
     jobs = {
         "price_history": lambda: A.price_history(price_facts, as_of, 30),
         "market_gaps": lambda: A.market_gaps(rows),
@@ -265,7 +275,8 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, st
         return _rows(spark, out, "output")
 
     origin = read_table(spark, base, "origin_lists")
-    features, model = FE.engineer(merged, origin, as_of)
+    # The model records which columns to prune; the stored table keeps them for the report.
+    features, model = FE.engineer(merged, origin, as_of, prune=False)
     features = S.replace_table(spark, f"{base}/features", features, ["scrape_date"])
     if model is not None:
         model.save(spark, f"{base}/feature_model")

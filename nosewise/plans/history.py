@@ -17,7 +17,8 @@ from nosewise.operators import features as FE
 from nosewise.operators import joins as J
 from nosewise.operators import warehouse as W
 from nosewise.session import new_run_dir
-from nosewise.sources.tables import read_table
+from nosewise.sources.stores import table_exists
+from nosewise.sources.tables import read_table, table_path
 
 # The last day of the scrape span; the default reporting date.
 DEFAULT_AS_OF = "2026-04-26"
@@ -36,7 +37,9 @@ def clean_offer_snapshots(spark: SparkSession, data_dir: str, keep_fetched_at: b
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean offers left-joined with clean profiles on exact name, brand and date."""
+    """Clean offers left-joined with clean profiles on exact name, brand and date; without an offer table, the profiles."""
+    if not table_exists(spark, table_path(data_dir, "raw_offers")):
+        return J.merge_offers_profiles(None, clean_profile_snapshots(spark, data_dir))
     return J.merge_offers_profiles(clean_offer_snapshots(spark, data_dir), clean_profile_snapshots(spark, data_dir))
 
 
@@ -110,7 +113,7 @@ def low_variance_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = merge_snapshots(spark, data_dir).checkpoint(eager=True)
+    m = merge_snapshots(spark, data_dir).select(*KEY_COLUMNS, *FE.SCALED).checkpoint(eager=True)
     stats = FE.scale_stats(m).first().asDict()
     model = {c: {"min": stats[f"{c}__min"], "max": stats[f"{c}__max"], "mean": stats[f"{c}__mean"]}
              for c in FE.SCALED if stats[f"{c}__min"] is not None}
@@ -125,8 +128,7 @@ def minmax_scaled_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merged row: scaled rating over scaled unit price."""
     s = _scaled_rows(spark, data_dir)
-    sp = F.col("price_per_ml_scaled")
-    return s.select(*KEY_COLUMNS, F.when(sp > 0, F.col("rating_scaled") / (sp + F.lit(1e-6))).alias("value_score"))
+    return s.select(*KEY_COLUMNS, FE.value_score().alias("value_score"))
 
 
 def correlated_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

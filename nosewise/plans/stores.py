@@ -7,10 +7,13 @@ given they start a fresh one under the session's shared folder (spark.checkpoint
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
+from nosewise.plans import history as H
 from nosewise.plans import pages as P
 from nosewise.session import new_run_dir
 from nosewise.sources import catalog as CAT
@@ -18,6 +21,8 @@ from nosewise.sources import fx as FX
 from nosewise.sources import stores as S
 from nosewise.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 OFFER_KEY = ["scrape_date", "country", "name", "brand"]
 PROFILE_KEY = ["scrape_date", "name", "brand"]
 OFFER_PARTITIONS = ["scrape_date", "country"]
@@ -32,7 +37,7 @@ def ensure_store(spark: SparkSession, data_dir: str, path: str, table: str, part
     """The store at `path`, first loaded from the data folder's table when absent."""
     if not S.table_exists(spark, path):
         S.write_table(read_table(spark, data_dir, table), path, partition_by)
-    return spark.read.parquet(path)
+    return S.read_stored(spark, path)
 
 
 # ------------------------------------------------------------------ catalog and rates
@@ -111,6 +116,60 @@ def extract_offer_snapshots(spark: SparkSession, data_dir: str, date: str | None
     return rows
 
 
+# ------------------------------------------------------------------ derived tables
+
+def _without_empty(spark: SparkSession, data_dir: str, raw: str, name: str, clean: DataFrame, store_dir: str | None) -> DataFrame:
+    """Write clean rows by date and, beside them, how many empty rows were dropped."""
+    path = _store(spark, store_dir, name)
+    out = S.replace_table(spark, path, clean, ["scrape_date"])
+    dropped = read_table(spark, data_dir, raw).count() - out.count()
+    log.info("%s: %d empty rows dropped", name, dropped)
+    S.write_table(spark.createDataFrame([(name, dropped)], "source string, dropped_rows long"), f"{path}_dropped")
+    return out
+
+
+def store_clean_profiles(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Clean profile rows written by date; rows with neither rating nor votes are dropped and counted."""
+    return _without_empty(spark, data_dir, "raw_profiles", "profiles", H.clean_profile_snapshots(spark, data_dir), store_dir)
+
+
+def store_clean_offers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Clean offer rows written by date; rows with neither price nor stars are dropped and counted."""
+    return _without_empty(spark, data_dir, "raw_offers", "offers", H.clean_offer_snapshots(spark, data_dir), store_dir)
+
+
+def store_merged(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Offers merged with profiles, written by date."""
+    return S.replace_table(spark, _store(spark, store_dir, "merged"), H.merge_snapshots(spark, data_dir), ["scrape_date"])
+
+
+def store_brands(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The brand table, upserted by brand name."""
+    return S.upsert_rows(spark, _store(spark, store_dir, "brands"), H.brand_dimension(spark, data_dir), ["brand_name"])
+
+
+def store_products(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The product table, upserted by name and brand."""
+    return S.upsert_rows(spark, _store(spark, store_dir, "products"), H.product_dimension(spark, data_dir), ["name", "brand"])
+
+
+def store_profile_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Profile facts, upserted by product and date."""
+    return S.upsert_rows(spark, _store(spark, store_dir, "profile_facts"), H.profile_facts(spark, data_dir),
+                         ["name", "brand", "scrape_date"], ["scrape_date"])
+
+
+def store_price_facts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Price facts, upserted by product, date and market."""
+    return S.upsert_rows(spark, _store(spark, store_dir, "price_facts"), H.price_facts(spark, data_dir),
+                         ["name", "brand", "scrape_date", "country"], ["scrape_date"])
+
+
+def store_quality_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The snapshot quality report, written as a table."""
+    return S.replace_table(spark, _store(spark, store_dir, "quality_report"), snapshot_quality_report(spark, data_dir))
+
+
 # ------------------------------------------------------------------ quality
 
 def _utc_date(ts: str) -> F.Column:

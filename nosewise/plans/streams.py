@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nosewise.operators.analytics import pick_per_key
 from nosewise.operators.clean import OFFER_COLUMNS, PROFILE_COLUMNS
 from nosewise.operators.extract import RAW_PROFILE_OUTPUT
 from nosewise.session import new_run_dir
+from nosewise.sources.stores import read_stored
 from nosewise.sources.tables import read_table, table_path
 from nosewise.streaming import ingest as I
 
@@ -22,7 +24,7 @@ def streaming_offer_ingest(spark: SparkSession, data_dir: str, work_dir: str | N
     w = _work(spark, work_dir, "offer-stream")
     I.offer_ingest(spark, table_path(data_dir, "raw_offers"), read_table(spark, data_dir, "fx_rates"),
                    f"{w}/offers", f"{w}/checkpoint", max_files)
-    return spark.read.parquet(f"{w}/offers").select(*OFFER_COLUMNS, "fetched_at")
+    return read_stored(spark, f"{w}/offers").select(*OFFER_COLUMNS, "fetched_at")
 
 
 def streaming_profile_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -30,7 +32,7 @@ def streaming_profile_upsert(spark: SparkSession, data_dir: str, work_dir: str |
     """Raw profiles streamed, cleaned and merged by key; the final profile table."""
     w = _work(spark, work_dir, "profile-stream")
     I.profile_upsert(spark, table_path(data_dir, "raw_profiles"), f"{w}/profiles", f"{w}/checkpoint", max_files)
-    return spark.read.parquet(f"{w}/profiles").select(*PROFILE_COLUMNS, "fetched_at")
+    return read_stored(spark, f"{w}/profiles").select(*PROFILE_COLUMNS, "fetched_at")
 
 
 def streaming_price_history(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -39,7 +41,7 @@ def streaming_price_history(spark: SparkSession, data_dir: str, work_dir: str |
     w = _work(spark, work_dir, "price-history-stream")
     I.offer_ingest(spark, table_path(data_dir, "raw_offers"), read_table(spark, data_dir, "fx_rates"),
                    f"{w}/offers", f"{w}/checkpoint", max_files, history_table=f"{w}/history")
-    return spark.read.parquet(f"{w}/history").select("scrape_date", "country", "n_keys", "n_priced", "mean_ppm")
+    return read_stored(spark, f"{w}/history").select("scrape_date", "country", "n_keys", "n_priced", "mean_ppm")
 
 
 def streaming_page_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -48,4 +50,4 @@ def streaming_page_extract(spark: SparkSession, data_dir: str, work_dir: str | N
     w = _work(spark, work_dir, "page-stream")
     I.page_extract(spark, table_path(data_dir, "product_pages"), read_table(spark, data_dir, "perfume_catalog"),
                    f"{w}/rows", f"{w}/checkpoint", max_files)
-    return spark.read.parquet(f"{w}/rows").select(*RAW_PROFILE_OUTPUT)
+    return pick_per_key(read_stored(spark, f"{w}/rows"), ["page_id"], ["batch_id"]).select(*RAW_PROFILE_OUTPUT)

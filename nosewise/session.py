@@ -61,7 +61,7 @@ def ship_package(spark: SparkSession) -> None:
                         full = os.path.join(d, f)
                         zf.write(full, os.path.relpath(full, os.path.dirname(root)))
         target = f"{new_run_dir(spark, 'pyfiles')}/nosewise.zip"
-        _write_bytes(spark, target, buf.getvalue())
+        write_bytes(spark, target, buf.getvalue())
         spark.sparkContext.addPyFile(target)
     except (RuntimeError, OSError):
         # Without a shared folder the workers must already have the package installed.
@@ -69,7 +69,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Write a small file to any Hadoop-supported path (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -5,16 +5,25 @@ partition columns), removes stored rows whose key is in the batch, adds every ba
 row, cuts the lineage with a reliable checkpoint, and overwrites just those
 partitions (dynamic partition overwrite). Rows of other partitions are never read
 or rewritten. Safe for one writer per table at a time.
+
+A table's schema is kept beside it (`<table>.schema`), since files of one table may
+differ in their columns: files without a column read it as NULL.
 """
 
 from __future__ import annotations
 
+import json
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nosewise.session import write_bytes
+
+log = logging.getLogger(__name__)
+
 
 def _local(path: str) -> str | None:
     if path.startswith("file:"):
@@ -27,7 +36,7 @@ def _local(path: str) -> str | None:
 def table_exists(spark: SparkSession, path: str) -> bool:
     local = _local(path)
     if local is not None:
-        return os.path.isdir(local) and len(os.listdir(local)) > 0
+        return os.path.isfile(local) or os.path.isdir(local) and len(os.listdir(local)) > 0
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,10 +57,15 @@ def _rebalanced(df: DataFrame, partition_by: list | None) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list | None = None, mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, partition_by: list | None = None, mode: str = "overwrite",
+                touched_only: bool = False) -> None:
+    """Write rows and the table's schema; with `touched_only`, partitions without new rows stay as they are."""
+    write_bytes(df.sparkSession, f"{path}.schema", df.schema.json().encode())
     w = _rebalanced(df, partition_by).write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
+    if touched_only:
+        w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
 
@@ -66,7 +80,15 @@ def append_rows(spark: SparkSession, path: str, batch: DataFrame, partition_by:
 
 
 def read_schema(spark: SparkSession, path: str) -> StructType:
-    return spark.read.parquet(path).schema
+    """The schema kept beside the table, else the columns of all its files."""
+    if table_exists(spark, f"{path}.schema"):
+        return StructType.fromJson(json.loads(spark.read.text(f"{path}.schema", wholetext=True).first()[0]))
+    return spark.read.option("mergeSchema", True).parquet(path).schema
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table with all its columns, also when it holds no rows yet."""
+    return read_store(spark, path, read_schema(spark, path))
 
 
 def _widen(stored: StructType, new: StructType) -> StructType:
@@ -93,7 +115,7 @@ def _align(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, partition_by: list,
+def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, partition_by: list | None = None,
                 null_safe: bool = True) -> DataFrame:
     """Replace stored rows whose key is in the batch, keep the rest, add every batch row.
 
@@ -105,23 +127,15 @@ def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, pa
         write_table(batch, path, partition_by)
         return read_store(spark, path, batch.schema)
     schema = _widen(read_schema(spark, path), batch.schema)
-    # Columns the table did not have yet are new at the end; stored data reads them as NULL.
     stored = read_store(spark, path, schema)
     batch = _align(batch, schema)
-    touched = batch.select(*partition_by).distinct()
-    in_touched = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
+    if partition_by:
+        touched = batch.select(*partition_by).distinct()
+        stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
     bkeys = batch.select(*keys).distinct()
     cond = [stored[c].eqNullSafe(bkeys[c]) for c in keys] if null_safe else [stored[c] == bkeys[c] for c in keys]
-    kept = in_touched.join(bkeys, cond, "left_anti")
-    merged = kept.unionByName(batch).checkpoint(eager=True)
-    if set(schema.fieldNames()) != set(read_schema(spark, path).fieldNames()):
-        # The table widens: rewrite it whole with the new columns, other partitions unchanged.
-        others = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_anti")
-        full = others.unionByName(merged).checkpoint(eager=True)
-        write_table(full, path, partition_by)
-    else:
-        _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*partition_by).parquet(path)
+    merged = stored.join(bkeys, cond, "left_anti").unionByName(batch).checkpoint(eager=True)
+    write_table(merged, path, partition_by, touched_only=bool(partition_by))
     return read_store(spark, path, schema)
 
 
@@ -155,24 +169,7 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list, o
         touched = batch.select(*partition_by).distinct()
         stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
     merged = pick_per_key(stored.unionByName(batch), keys, order, latest).select(*schema.fieldNames()).checkpoint(eager=True)
-    if partition_by:
-        _rebalanced(merged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(*partition_by).parquet(path)
-    else:
-        write_table(merged, path)
-    return read_store(spark, path, schema)
-
-
-def insert_new(spark: SparkSession, path: str, batch: DataFrame, keys: list) -> DataFrame:
-    """Add batch rows whose key is not stored yet; stored rows never change."""
-    if not table_exists(spark, path):
-        write_table(batch, path)
-        return read_store(spark, path, batch.schema)
-    schema = read_schema(spark, path)
-    stored = read_store(spark, path, schema)
-    new = _align(batch, schema).join(stored.select(*keys), keys, "left_anti")
-    merged = stored.unionByName(new).checkpoint(eager=True)
-    write_table(merged, path)
+    write_table(merged, path, partition_by, touched_only=bool(partition_by))
     return read_store(spark, path, schema)
 
 
@@ -198,6 +195,7 @@ def write_tables(spark: SparkSession, tables: dict, out_dir: str, fmt: str = "pa
                 w.format(fmt).save(path)
                 n = spark.read.format(fmt).load(path).count()
         except Exception:
+            log.exception("table %s is skipped", name)
             continue
         if n > 0:
             written.append((name, n))

@@ -93,14 +93,14 @@ def page_extract(spark: SparkSession, source: str, catalog: DataFrame, table: st
                  max_files: int | None = None) -> None:
     """Extract raw profile rows from arriving stored pages; each page yields at most one row.
 
-    Rows are merged into `table` keyed by page_id, so a page seen again after a
-    restart replaces its own row instead of adding one.
+    Each micro-batch writes a partition of its own, named by its number, and leaves the others
+    alone. A batch replayed after a failure replaces its partition.
     """
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = X.profile_rows(batch, catalog).withColumn("_v", F.lit(1))
-        S.merge_by_key(spark, table, rows, ["page_id"], ["_v"], None)
+        rows = X.profile_rows(batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        S.write_table(rows, table, ["batch_id"], touched_only=True)
 
     _run(stream, handle, checkpoint)

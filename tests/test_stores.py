@@ -48,3 +48,32 @@ def test_merge_by_key_is_order_independent(spark):
     r1 = _sorted(spark.read.parquet(p1).select("scrape_date", "name", "v"))
     r2 = _sorted(spark.read.parquet(p2).select("scrape_date", "name", "v"))
     assert r1 == r2 == [(dt.date(2026, 1, 1), "x", 2), (dt.date(2026, 1, 2), "y", 3)]
+
+
+def test_merge_keeps_columns_that_a_batch_lacks(spark):
+    path, key = _path(spark), ["scrape_date", "name"]
+    day = dt.date(2026, 1, 1)
+    S.merge_by_key(spark, path, spark.createDataFrame([(day, "x", 7, 1)], "scrape_date date, name string, extra int, v int"),
+                   key, ["v"], ["scrape_date"])
+    for name in ("y", "z"):
+        batch = spark.createDataFrame([(day, name, 1)], "scrape_date date, name string, v int")
+        S.merge_by_key(spark, path, batch, key, ["v"], ["scrape_date"])
+    assert _sorted(S.read_stored(spark, path).where("extra is not null").select("name", "extra")) == [("x", 7)]
+    assert S.read_stored(spark, path).count() == 3
+
+
+def test_an_empty_first_batch_leaves_a_usable_table(spark):
+    path = _path(spark)
+    rows = spark.createDataFrame([(dt.date(2026, 1, 1), "x", 1)], "scrape_date date, name string, v int")
+    for batch in (rows.limit(0), rows):
+        out = S.merge_by_key(spark, path, batch, ["name"], ["v"], ["scrape_date"])
+    assert _sorted(out) == [(dt.date(2026, 1, 1), "x", 1)]
+
+
+def test_a_new_column_rewrites_only_touched_partitions(spark):
+    path = _path(spark)
+    S.write_table(spark.createDataFrame([("1", "a"), ("2", "b")], "part string, name string"), path, ["part"])
+    before = spark.read.parquet(f"{path}/part=1").inputFiles()
+    out = S.upsert_rows(spark, path, spark.createDataFrame([("2", "c", 5)], "part string, name string, extra int"), ["name"], ["part"])
+    assert spark.read.parquet(f"{path}/part=1").inputFiles() == before
+    assert set(map(tuple, out.select("part", "name", "extra").collect())) == {("1", "a", None), ("2", "b", None), ("2", "c", 5)}

@@ -5,6 +5,7 @@ import uuid
 
 from nosewise.operators import analytics as A
 from nosewise.operators import clean as C
+from nosewise.plans import streams
 from nosewise.streaming import ingest as I
 
 RAW = ("scrape_date string, country string, currency string, name string, brand string, category string, "
@@ -65,3 +66,11 @@ def test_offer_stream_matches_batch_and_restarts(spark):
     # Running again with nothing new changes nothing.
     I.offer_ingest(spark, src, fx, f"{base}/offers", f"{base}/ckpt", max_files=1)
     assert _rows(spark.read.parquet(f"{base}/offers").select(*expected.columns)) == _rows(expected)
+
+
+def test_pages_are_extracted_once_across_restarts(spark, data_root):
+    data, work = f"{data_root}/sf0.001", f"{spark.sparkContext.getCheckpointDir()}/pages-{uuid.uuid4().hex}"
+    once = streams.streaming_page_extract(spark, data, work).collect()
+    again = streams.streaming_page_extract(spark, data, work).collect()
+    assert once and len({r.page_id for r in once}) == len(once)
+    assert sorted(once, key=lambda r: r.page_id) == sorted(again, key=lambda r: r.page_id)
