@@ -1,6 +1,6 @@
 """The daily job and its parts that write: warehouse loads, feature store, analyses, report data.
 
-Every write is keyed (upsert, keyed merge, insert-new) or a whole replacement of a
+Every write is keyed (upsert, keyed merge) or a whole replacement of a
 derived table, so a rerun — after a failure at any step — converges to the same
 stores as one uninterrupted run. Stores live in one folder (`store_dir`), by default
 a fresh folder under the session's shared folder (spark.checkpoint.dir).
