@@ -6,14 +6,17 @@
 2. Texts that share such a run form a tile, ordered by size; only neighbours in size can match.
 3. Hashed bitmaps bound each pair's overlap from above by counting bits. The pairs left are
    decided by intersecting the whole sorted sets.
-4. A first round compares each text with its nearest neighbours in a tile, which ties most
-   copies together. The second one compares all pairs that still lie in different groups.
-   So no link between groups is lost, and a large group of copies never gives all its pairs.
+4. A first round compares each text with a few neighbours in each tile. The order by size is
+   blurred differently in each tile, so texts that share several tiles meet new neighbours in
+   each, and most copies end up in one group. The second round compares the texts outside a
+   tile's largest group with all texts of other groups there. So no link between groups is
+   lost, and a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -52,10 +55,11 @@ def _digest(own: np.ndarray) -> bytes:
 def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     common = np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
     for batch in batches:
-        n, digests, bitmaps, firsts = [], [], [], []
+        n, spare, digests, bitmaps, firsts = [], [], [], [], []
         for own in rolling.shingle_sets(*rolling.text_bytes(batch.column(1)), size):
             n.append(len(own))
             if not len(own):
+                spare.append(0)
                 digests.append(None)
                 bitmaps.append(None)
                 firsts.append(None)
@@ -63,13 +67,15 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
             digests.append(_digest(own))
             bits = np.zeros(BITMAP_BITS, bool)
             bits[(own >> np.uint64(20)).astype(np.int64) % BITMAP_BITS] = True
+            spare.append(len(own) - np.count_nonzero(bits))
             bitmaps.append(np.packbits(bits).view(np.int64))
             first = len(own) + percent * len(own) // -100 + 1
             order = common[(own >> np.uint64(64 - COUNT_SLOTS_LOG)).astype(np.int64)] | (own >> np.uint64(20))
             firsts.append(own[np.argpartition(order, first - 1)[:first]].view(np.int64))
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(bitmaps, pa.list_(pa.int64())),
-            pa.array(firsts, pa.list_(pa.int64()))], ["id", "n", "digest", "bitmap", "firsts"])
+            batch.column(0), pa.array(n, pa.int64()), pa.array(spare, pa.int64()), pa.array(digests, pa.binary()),
+            pa.array(bitmaps, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
+            ["id", "n", "spare", "digest", "bitmap", "firsts"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,16 +98,20 @@ def _may_match(n: np.ndarray, m: np.ndarray, overlap: np.ndarray, percent: int)
     return 100 * overlap >= percent * (n + m - overlap)
 
 
+def _near_in_size(n: Column, m: Column, percent: int) -> Column:
+    """Of two sets that match, the smaller one has at least `percent` of the larger one's size."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
 def _room(percent: int) -> Column:
-    """Do the bitmaps of a pair (columns n, bitmap and n_, bitmap_) leave room for enough overlap?
+    """Do the bitmaps of a pair (columns n, spare, bitmap and n_, spare_, bitmap_) leave room for enough overlap?
 
-    A bit that only one set has stands for at least one run that the other lacks.
+    Two sets share at most one run for each bit that both have, and the runs that either set
+    has beyond its number of bits (`spare`). The smaller of these bounds holds. The sum is kept
+    short, as Java leaves very long methods uncompiled.
     """
-    def lacking(x: str, y: str) -> Column:
-        return sum((F.bit_count(F.col(x)[i].bitwiseAND(F.bitwise_not(F.col(y)[i]))) for i in range(BITMAP_BITS // 64)), F.lit(0))
-
-    most = F.least(F.col("n") - lacking("bitmap", "bitmap_"), F.col("n_") - lacking("bitmap_", "bitmap"))
-    return most * 100 >= (F.col("n") + F.col("n_") - most) * percent
+    both = sum((F.bit_count(F.get("bitmap", F.lit(i)).bitwiseAND(F.get("bitmap_", F.lit(i)))) for i in range(BITMAP_BITS // 64)), F.lit(0))
+    return (both + F.least("spare", "spare_")) * (100 + percent) >= (F.col("n") + F.col("n_")) * percent
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -144,10 +154,10 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts = summed(texts.select(text_col), partial(_counted, size=size))
     shared = spark.sparkContext.broadcast(counts)  # of fixed size
     row = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(
-        "n long, digest binary, bitmap array<long>, firsts array<long>")])
+        "n long, spare long, digest binary, bitmap array<long>, firsts array<long>")])
     rows = stored(texts.mapInArrow(lambda b: _profiled(b, size, percent, shared.value), row), "profiles")
     sets = stored(rows.where("n > 0").groupBy("digest").agg(
-        F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "bitmap", "firsts")))
+        F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "spare", "bitmap", "firsts")))
         .withColumn("node", F.monotonically_increasing_id()), "sets", made)
 
     dealt = sets.select(F.explode("firsts").alias("key"), "node", "n") \
@@ -169,28 +179,30 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             left = left.join(whole.select(F.col("digest").alias(f"digest_{side}"), F.col("runs").alias(f"runs_{side}")), f"digest_{side}")
         return left.select("a", "b", "runs_a", "runs_b").mapInArrow(partial(_intersected, percent=percent), "a long, b long")
 
-    order = Window.partitionBy("key").orderBy("n", "node")
+    blurred = F.log("n") + F.pmod(F.xxhash64("key", "node"), F.lit(1000)) * (math.log(100 / percent) / 2000)
+    order = Window.partitionBy("key").orderBy(blurred, "node")
     ahead = F.array(*[F.lead(F.struct("node", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    # Of two sets that match, the smaller one has at least `percent` of the larger one's size.
     ahead = tiles.select("node", "n", ahead.alias("ahead")).select("node", "n", F.explode("ahead").alias("after")) \
-        .where(F.col("after.n") * percent <= F.col("n") * 100) \
+        .where(_near_in_size(F.col("n"), F.col("after.n"), percent)) \
         .select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
-    marks = sets.select("node", "n", "bitmap")
+    marks = sets.select("node", "n", "spare", "bitmap")
     first = ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
-        marks.select(F.col("node").alias("b"), F.col("n").alias("n_"), F.col("bitmap").alias("bitmap_")), "b") \
+        marks.select(F.col("node").alias("b"), *(F.col(c).alias(f"{c}_") for c in ("n", "spare", "bitmap"))), "b") \
         .where(_room(percent)).select("a", "b")
     links = stored(linked(first), "links", made)
     groups = stored(components(links, made), "groups", made)
 
     placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")) \
-        .where((F.col("low") != F.col("high")) & (F.col("size") > NEIGHBOURS + 1)).select("key")
-    placed = stored(placed.join(mixed, "key").join(sets.select("node", "bitmap"), "node"), "mixed", made)
-    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "component", "bitmap")))
-    across = placed.join(other, "key").where(
-        (F.col("node") < F.col("node_")) & (F.col("component") != F.col("component_"))
-        & (F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent) & _room(percent))
-    rest = across.select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct().join(ahead, ["a", "b"], "left_anti")
+    main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
+        .where((F.col("groups") > 1) & (F.col("size") > NEIGHBOURS + 1)).select("key", "main")
+    placed = stored(placed.join(main, "key").join(sets.select("node", "spare", "bitmap"), "node"), "mixed", made)
+    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
+    across = placed.where("component <> main").join(other, "key").where(
+        (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
+        & _near_in_size(F.col("n"), F.col("n_"), percent) & _room(percent))
+    rest = across.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct() \
+        .join(ahead, ["a", "b"], "left_anti")
     groups = components(links.unionByName(linked(rest)), made)
 
     named = sets.select("digest", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
