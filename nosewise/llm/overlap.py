@@ -7,8 +7,8 @@
 3. Hashed bitmaps bound each pair's overlap from above by counting bits. The pairs left are
    decided by intersecting the whole sorted sets.
 4. A first round compares each text with a few neighbours in each tile. The order by size is
-   blurred differently in each tile, so texts that share several tiles meet new neighbours in
-   each, and most copies end up in one group. The second round compares the texts outside a
+   blurred in several ways, so texts that share many tiles meet different neighbours there, and
+   most copies end up in one group. The second round compares the texts outside a
    tile's largest group with all texts of other groups there. So no link between groups is
    lost, and a large group of copies never gives all its pairs.
 """
@@ -35,7 +35,9 @@ COUNT_SLOTS_LOG = 20
 BITMAP_BITS = 1024
 SUSPECT_SLOTS_LOG = 23
 #: With how many following texts of a tile each one is compared in the first round.
-NEIGHBOURS = 4
+NEIGHBOURS = 1
+#: In how many orders the texts of tiles stand, so that texts that share all tiles meet few others in all.
+ORDERS = 4
 
 
 def _counted(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
@@ -179,7 +181,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             left = left.join(whole.select(F.col("digest").alias(f"digest_{side}"), F.col("runs").alias(f"runs_{side}")), f"digest_{side}")
         return left.select("a", "b", "runs_a", "runs_b").mapInArrow(partial(_intersected, percent=percent), "a long, b long")
 
-    blurred = F.log("n") + F.pmod(F.xxhash64("key", "node"), F.lit(1000)) * (math.log(100 / percent) / 2000)
+    blurred = F.log("n") + F.pmod(F.xxhash64(F.pmod("key", F.lit(ORDERS)), "node"), F.lit(1000)) * (math.log(100 / percent) / 2000)
     order = Window.partitionBy("key").orderBy(blurred, "node")
     ahead = F.array(*[F.lead(F.struct("node", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
     ahead = tiles.select("node", "n", ahead.alias("ahead")).select("node", "n", F.explode("ahead").alias("after")) \
