@@ -176,7 +176,8 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         slot = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - SUSPECT_SLOTS_LOG)
         suspects = spark.sparkContext.broadcast(marked_slots(needed.select(slot.alias("slot")), 1 << SUSPECT_SLOTS_LOG))
         whole = texts.select(text_col).mapInArrow(lambda b: _whole_sets(b, size, suspects.value), "digest binary, runs binary")
-        whole = stored(whole.join(needed.distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("runs").alias("runs")), "runs", made)
+        # Not stored: both joins below read the same shuffled sets, which are the bulk of the data.
+        whole = whole.join(needed.distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("runs").alias("runs"))
         for side in "ab":
             left = left.join(whole.select(F.col("digest").alias(f"digest_{side}"), F.col("runs").alias(f"runs_{side}")), f"digest_{side}")
         return left.select("a", "b", "runs_a", "runs_b").mapInArrow(partial(_intersected, percent=percent), "a long, b long")
