@@ -121,17 +121,21 @@ def merge_offers_profiles(offers: DataFrame | None, profiles: DataFrame) -> Data
     )
 
 
-def market_pairs(rows: DataFrame, usa: str = "USA", uae: str = "UAE", extra: list | None = None) -> DataFrame:
+def market_pairs(rows: DataFrame, usa: str = "USA", uae: str = "UAE", extra: list | None = None,
+                 pick: str = "earliest") -> DataFrame:
     """Each product's first priced USA row and first priced UAE row, side by side.
 
-    'First' is the earliest scrape_date, ties to the smaller price. One grouped
-    aggregation with conditional min_by: partial aggregation runs before the
-    shuffle, so a brand or product with many rows costs one small state per task.
-    `extra` columns are carried from the USA row.
+    'First' is the earliest scrape_date, or the last one with pick='latest'; ties go to
+    the smaller price. One grouped aggregation with conditional min_by: partial aggregation
+    runs before the shuffle, so a brand or product with many rows costs one small state per
+    task. `extra` columns are carried from the USA row.
     """
+    if pick not in ("earliest", "latest"):
+        raise ValueError(f"pick is 'earliest' or 'latest', not {pick!r}")
     extra = extra or []
     priced = rows.where(F.col("price_eur").isNotNull())
-    order = F.struct(F.col("scrape_date"), F.col("price_eur"))
+    day = F.col("scrape_date") if pick == "earliest" else -F.unix_date("scrape_date")
+    order = F.struct(day.alias("day"), F.col("price_eur"))
     usa_row = F.struct(F.col("price_eur").alias("p"), *[F.col(c) for c in extra])
     aggs = [
         F.min_by(F.when(F.col("country") == usa, usa_row), F.when(F.col("country") == usa, order)).alias("u"),

@@ -164,12 +164,16 @@ def rejected_listings(cards: DataFrame, bundle_lines: list | None = None) -> Dat
     return cards.select("page_id", "position", rejection_reason(normalized_card_text(), bundle_lines).alias("reason"))
 
 
-def scored_cards(cards: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every titled card with its score against the product its page searched for."""
+def scored_cards(cards: DataFrame, catalog: DataFrame, normalize_brand: bool = False) -> DataFrame:
+    """Every titled card with its score against the product its page searched for.
+
+    Brands are only lower-cased, so one with '&' or an accent is never found in the card's
+    normalised text; `normalize_brand` normalises brands as well.
+    """
     c = page_products(cards.where(F.col("title").isNotNull()), catalog)
     n = normalized_card_text()
-    c = c.select("*", n.alias("_n"), card_size_columns().alias("_sizes"),
-                 F.lower(F.col("brand")).alias("_b"),
+    brand = F.trim(T.normalize_listing_text(F.col("brand"))) if normalize_brand else F.lower(F.col("brand"))
+    c = c.select("*", n.alias("_n"), card_size_columns().alias("_sizes"), brand.alias("_b"),
                  T.normalize_listing_text(F.col("name")).alias("_full"))
     words = F.array_distinct(F.split(F.trim(T.normalize_listing_text(F.col("title"))), r"\s+"))
     tokens = F.coalesce(F.col("name_tokens"), F.array().cast("array<string>"))

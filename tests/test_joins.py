@@ -51,6 +51,8 @@ def test_market_pairs_pick_earliest_then_cheapest(spark):
     ], "scrape_date date, country string, name string, brand string, price_eur double")
     got = J.market_pairs(rows).collect()
     assert [(r.name, r.price_eur_usa, r.price_eur_uae) for r in got] == [("A", 125.0, 90.0)]
+    latest = J.market_pairs(rows, pick="latest").collect()
+    assert [(r.name, r.price_eur_usa, r.price_eur_uae) for r in latest] == [("A", 120.0, 90.0)]
 
 
 def test_arbitrage_golden_row(spark):

@@ -28,6 +28,13 @@ def test_scores(spark):
     assert got == [20, 8, 1, -999]
 
 
+def test_brands_with_signs_are_found_when_normalised(spark):
+    title = "Dolce & Gabbana Light Blue"
+    cards = spark.createDataFrame([(1, 0, dt.date(2026, 4, 22), "USA", "Light Blue", "Dolce & Gabbana", "u", title, title, [])], CARDS)
+    assert M.scored_cards(cards, _catalog(spark)).first().score == -999
+    assert M.scored_cards(cards, _catalog(spark), normalize_brand=True).first().score == 9
+
+
 def test_best_match_needs_score_two_and_breaks_ties_by_size(spark):
     titles = ["Creed Aventus 50 ml", "Creed Aventus 3.4 fl oz", "Creed Aventus 100 ml"]
     best = M.best_matches(M.scored_cards(_cards(spark, titles), _catalog(spark))).collect()
