@@ -28,10 +28,14 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose sets of five-word runs overlap by 80 percent, the one with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Of rows that share this id one stays; rows without an id only stay where no other row of the group has one.
     """
-    groups = overlap_groups(docs, size=5, percent=80)
-    return without(docs, groups.where("doc_id <> component_id").select("doc_id"), "doc_id")
+    rows = numbered(docs, "row number")
+    # Ids may repeat or be null, so rows are told apart by their number and only ordered by id.
+    place = F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", "row number")
+    groups = overlap_groups(rows.select(place.alias("place"), "text"), "place", size=5, percent=80)
+    dropped = groups.where("place <> component_id").select("place.row number")
+    return without(rows, dropped, "row number").drop("row number")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,14 @@ def test_stages_keep_one_of_each_and_all_columns(spark):
     third = {x.doc_id: x for x in without_repeats(spark, second, "").collect()}
     assert passage not in third[200].text and third[200].text.startswith("é one") and third[200].n_chars == len(third[200].text)
     assert 210 not in third and third[7].text == texts[7] and set(third) == set(kept) - {101, 210}
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    r = random.Random(10)
+    words = ["".join(r.choices("abcdefghij", k=r.randint(3, 8))) for _ in range(2000)]  # invented words
+    a, b, c, d, clean = (" ".join(r.choices(words, k=80)) for _ in range(5))
+    rows = [(1, a), (2, a + " end"), (2, clean), (3, b), (3, b + " end"), (None, c), (None, c + " end"), (None, d), (9, d + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(x.doc_id, x.text) for x in one_of_each_group(spark, docs, "").collect()]
+    assert len(kept) == 5 and {(1, a), (2, clean), (9, d + " end")} < set(kept)
+    assert sum(i == 3 for i, _ in kept) == 1 and sum(i is None and t.startswith(c) for i, t in kept) == 1
