@@ -64,15 +64,19 @@ def drop_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document's text is, as the labels mark it.
 
-    Learns from at most TOXIC_EXAMPLES confirmed texts and OTHER_EXAMPLES others, which count
-    as unlabelled; both are the first ones in the order of a hash of their id.
+    Learns from at most TOXIC_EXAMPLES confirmed texts and, as unlabelled ones, OTHER_EXAMPLES of
+    all documents, whatever their label; both are the first ones in the order of a hash of their id.
+    How many texts are toxic is counted over all labels. Held-out documents take no part.
     """
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").where(~_held_out("doc_id") & F.col("toxic").isNotNull())
+    share = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
     order = F.xxhash64("doc_id")
-    chosen = labels.where("toxic = 1").orderBy(order).limit(TOXIC_EXAMPLES).unionByName(
-        labels.where("toxic = 0").orderBy(order).limit(OTHER_EXAMPLES)).select("doc_id", "toxic")
-    weights = fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    confirmed = labels.where("toxic = 1").orderBy(order).limit(TOXIC_EXAMPLES)
+    unlabelled = docs.where(~_held_out("doc_id") & F.col("doc_id").isNotNull()).orderBy(order).limit(OTHER_EXAMPLES)
+    chosen = confirmed.select("doc_id", F.lit(1).alias("toxic")).unionByName(
+        unlabelled.select("doc_id", F.lit(0).alias("toxic"))).distinct()
+    weights = fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), prior=share or 0.0)
     return score_toxicity(docs, weights).select(
         "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
