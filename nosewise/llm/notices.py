@@ -52,35 +52,53 @@ def _phrase_words(phrases: tuple[str, ...]) -> list[np.ndarray]:
     return out
 
 
+def _spaced(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with one space for each run of bytes between words, and where each byte left stood before."""
+    apart = APART[x]
+    again = np.r_[False, apart[1:] & apart[:-1]][:len(x)]
+    again[at[:-1][at[:-1] < len(x)]] = False  # a run ends with its text
+    left = np.flatnonzero(~again)
+    return _PLAIN[x[left]], left
+
+
 @lru_cache
-def _seeds(notices: tuple[str, ...]) -> list[tuple[int, int, bytes, int, regex.Pattern]]:
-    """(notice, errors allowed, piece, where it stands in the notice, pattern of the whole notice)."""
+def _seeds(notices: tuple[str, ...]) -> list[tuple[int, int, bytes, int, int, regex.Pattern]]:
+    """(notice, errors allowed, piece, where it stands in the notice, the notice's length, its pattern)."""
     out = []
     for i, text in enumerate(notices):
-        t = text.encode()
+        t = _spaced(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))[0].tobytes()
         k = len(t) // ERROR_EVERY
         pattern = regex.compile(rb"(?b)(?:" + regex.escape(t) + b"){e<=%d}" % k)
         cuts = [len(t) * j // (k + 1) for j in range(k + 2)]
-        out += [(i, k, t[b:e], b, pattern) for b, e in zip(cuts, cuts[1:])]
+        out += [(i, k, t[b:e], b, len(t), pattern) for b, e in zip(cuts, cuts[1:])]
     return out
 
 
-def _fuzzy(plain: bytes, at: np.ndarray, notices: tuple[str, ...]) -> list[tuple[int, int, int, int, int]]:
-    """(text, notice, begin, end, errors) of each notice in a block, begin and end within the text."""
-    found = {}
-    for i, k, piece, offset, pattern in _seeds(notices):
-        size, p = len(notices[i].encode()), plain.find(piece)
-        while p >= 0:
-            t = int(np.searchsorted(at, p, "right")) - 1
-            b, e = max(int(at[t]), p - offset - k), min(int(at[t + 1]), p - offset + size + k)
-            m = pattern.search(plain, b, e)
-            if m:
-                own = (sum(m.fuzzy_counts), m.start() - int(at[t]), m.end() - int(at[t]))
-                near = (t, i, (own[1] + k) // (size // 2))  # pieces of one notice find it several times
-                near = next((key for key in ((t, i, near[2] + d) for d in (0, -1, 1)) if key in found), near)
-                found[near] = min(own, found.get(near, own))
-            p = plain.find(piece, p + 1)
-    return sorted((t, i, b, e, errors) for (t, i, _), (errors, b, e) in found.items())
+def _fuzzy(x: np.ndarray, at: np.ndarray, notices: tuple[str, ...]) -> list[tuple[int, int, int, int, int]]:
+    """(text, notice, begin, end, errors) of each notice in a block, begin and end within the text.
+
+    Texts are searched with one space for each run of bytes between words, so that wrapped lines
+    cost no errors, and also as they are, where the three bytes of " & " come closer to " and ".
+    """
+    found = set()
+    for y, left in (_spaced(x, at), (_PLAIN[x], np.arange(len(x)))):
+        plain, starts = y.tobytes(), np.searchsorted(left, at)
+        for i, k, piece, offset, size, pattern in _seeds(notices):
+            p = plain.find(piece)
+            while p >= 0:
+                t = int(np.searchsorted(starts, p, "right")) - 1
+                m = pattern.search(plain, max(int(starts[t]), p - offset - k), min(int(starts[t + 1]), p - offset + size + k))
+                if m:
+                    begin, end = int(left[m.start()] - at[t]), int(left[m.end() - 1] + 1 - at[t])
+                    found.add((t, i, begin, end, sum(m.fuzzy_counts)))
+                p = plain.find(piece, p + 1)
+    best = []
+    for own in sorted(found):  # of overlapping finds of one notice, the one with the fewest errors
+        if not best or own[:2] != best[-1][:2] or own[2] >= best[-1][3]:
+            best.append(own)
+        elif own[4] < best[-1][4]:
+            best[-1] = own
+    return best
 
 
 def _searched(batches: Iterator[pa.RecordBatch], phrases: tuple, notices: tuple) -> Iterator[pa.RecordBatch]:
@@ -98,7 +116,7 @@ def _searched(batches: Iterator[pa.RecordBatch], phrases: tuple, notices: tuple)
                     t = int(np.searchsorted(before, w, "right")) - 1
                     if w + len(own) <= before[t + 1] and (words[w:w + len(own)] == own).all():
                         places[first + t].append({"phrase": text, "word": int(w - before[t])})
-            for t, i, b, e, errors in _fuzzy(_PLAIN.take(x).tobytes(), at, notices):
+            for t, i, b, e, errors in _fuzzy(x, at, notices):
                 spans[first + t].append({"notice": notices[i], "begin": b, "end": e, "errors": errors})
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(np.concatenate([np.zeros(0, np.int64), *n_words])),
@@ -111,7 +129,8 @@ def licence_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Words are runs of digits, a-z and characters beyond ASCII. Returns one row for each input row:
     the id column, n_words, places (phrase and number of its first word, from 0) and spans (notice,
-    begin and end in bytes, errors). Null and empty texts have no words, places or spans.
+    begin and end in bytes, errors; line breaks, indentation and comment marks between words
+    count as one space). Null and empty texts have no words, places or spans.
     """
     with_package(docs.sparkSession)
     row = StructType([StructField(id_col, docs.schema[id_col].dataType), *StructType.fromDDL(

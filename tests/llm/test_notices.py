@@ -27,3 +27,12 @@ def test_notices_with_errors_have_spans(spark):
     assert [n for n, _, _ in got[2]] == ["under the mit license"]
     assert got[3] == []
     assert [e for _, _, e in got[4]] == [0, 1]
+
+
+def test_notices_wrapped_in_comments_have_spans(spark):
+    texts = ["/* é Mozilla Public\n *  License, v2 */", "# Creative\n#     Commons\n#     Attribution", "-- mozilla public", " -- license"]
+    got = {r.doc_id: [(s.notice, texts[r.doc_id].encode()[s.begin:s.end].decode(), s.errors) for s in r.spans] for r in licence_notices(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()}
+    assert got[0] == [("mozilla public license", "Mozilla Public\n *  License", 0)]
+    assert got[1] == [("creative commons attribution", "Creative\n#     Commons\n#     Attribution", 0)]
+    assert got[2] == got[3] == []
