@@ -20,9 +20,10 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are equal but for the case of A-Z, the one with the largest id."""
+    """Of documents that are equal but for the case of A-Z, the one with the largest id; null ids come last."""
     rows = numbered(docs, "row number")
-    return without(rows, exact_copies(rows, "row number").where("not kept").select("row number"), "row number").drop("row number")
+    copies = exact_copies(rows.select(F.struct("doc_id", "row number").alias("place"), "text"), "place")
+    return without(rows, copies.where("not kept").select("place.row number"), "row number").drop("row number")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,3 +31,10 @@ def test_near_copies_are_dropped_by_row(spark):
     kept = [(x.doc_id, x.text) for x in one_of_each_group(spark, docs, "").collect()]
     assert len(kept) == 5 and {(1, a), (2, clean), (9, d + " end")} < set(kept)
     assert sum(i == 3 for i, _ in kept) == 1 and sum(i is None and t.startswith(c) for i, t in kept) == 1
+
+
+def test_the_copy_with_the_largest_id_stays_in_any_row_order(spark):
+    rows = [(7, "Same text"), (3, "same text"), (None, "SAME text"), (2, "other"), (2, "Other")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [(x.doc_id, x.text) for x in one_of_each_text(spark, docs, "").collect()]
+    assert len(kept) == 2 and (7, "Same text") in kept and {i for i, _ in kept} == {7, 2}
