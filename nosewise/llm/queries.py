@@ -15,7 +15,9 @@ from nosewise.llm.packing import pack
 from nosewise.llm.pieces import encode
 from nosewise.llm.quality import fit_quality, measured, score_quality
 from nosewise.llm.repeats import repeated_passages
+from nosewise.llm.resampling import resample
 from nosewise.llm.tables import stored
+from nosewise.llm.token_counts import count_tokens
 from nosewise.llm.toxicity import fit_toxicity, score_toxicity
 from nosewise.llm.vectors import similar_vectors
 
@@ -133,3 +135,15 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode(_table(spark, data_dir, "documents"), model).select(
         "doc_id", "chunk", "first_token", "n_tokens", F.crc32("ids").alias("ids_crc32"), "restored")
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that their words are spread as in the benchmark's texts."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=5)
+
+
+def measure_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether they exceed a context of 2048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = count_tokens(_table(spark, data_dir, "documents"), tokenizer)
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
