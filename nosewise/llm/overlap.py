@@ -1,16 +1,16 @@
 """Texts whose sets of word runs overlap almost wholly (Jaccard similarity), and their groups.
 
-1. Word runs are counted over the corpus in a table of fixed size, to order each set from
-   rare to common. Two sets that are similar enough share a run among the first few of
-   that order, so common passages bring few texts together.
-2. Texts that share such a run form a tile, ordered by size; only neighbours in size can match.
+1. Each set is ordered by hash, but runs that are common in the corpus come last. Two sets that are
+   similar enough share a run among the first few of that order, so common passages bring few texts
+   together. Only runs with low hashes can be among the first, so only those are counted.
+2. Texts that share such a run form a tile, in bands of size; only near bands can match.
 3. Hashed bitmaps bound each pair's overlap from above by counting bits. The pairs left are
    decided by intersecting the whole sorted sets.
-4. A first round compares each text with a few neighbours in each tile. The order by size is
-   blurred in several ways, so texts that share many tiles meet different neighbours there, and
-   most copies end up in one group. The second round compares the texts outside a
-   tile's largest group with all texts of other groups there. So no link between groups is
-   lost, and a large group of copies never gives all its pairs.
+4. Each text is first compared with one neighbour from all its tiles, which joins most copies to their
+   group. Then come the other neighbours, where they belong to other groups. The order by size is blurred in
+   several ways, so texts that share many tiles meet different neighbours there. At last the texts outside
+   a tile's largest group are compared with all texts of other groups there. So no link between
+   groups is lost, and a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
 from nosewise.llm.components import components
-from nosewise.llm.sums import summed
 from nosewise.llm.tables import discard, marked_slots, stored, tasks, with_package
 
-COUNT_SLOTS_LOG = 20
+#: Runs in so many texts or more are common; each step makes them come later in a set's order.
+COMMON = 8, 64, 512, 4096
+COMMON_SLOTS_LOG = 24
 BITMAP_BITS = 1024
 SUSPECT_SLOTS_LOG = 23
 #: With how many following texts of a tile each one is compared in the first round.
@@ -40,22 +41,31 @@ NEIGHBOURS = 1
 ORDERS = 4
 
 
-def _counted(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
-    counts = np.zeros(1 << COUNT_SLOTS_LOG, np.float32)
+def _low_runs(batches: Iterator[pa.RecordBatch], size: int, below: np.uint64) -> Iterator[pa.RecordBatch]:
+    """The runs of each text whose hash is low enough to be among the first of a set."""
     for b in batches:
         sets = rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size)
-        if sets:
-            slots = (np.concatenate(sets) >> np.uint64(64 - COUNT_SLOTS_LOG)).astype(np.int64)
-            counts += np.bincount(slots, minlength=len(counts)).astype(np.float32)
-    return counts
+        low = [own[:np.searchsorted(own, below)] for own in sets]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *low]).view(np.int64))], ["run"])
+
+
+def _commonness(texts: DataFrame, size: int, percent: int) -> np.ndarray:
+    """How common the runs of each slot are, in the steps of COMMON; a table of fixed size."""
+    below = np.uint64(min(1.0, 0.015 * (100 - percent)) * (2**64 - 2**12))
+    runs = texts.mapInArrow(partial(_low_runs, size=size, below=below), "run long")
+    made: list[str] = []
+    slot = F.shiftrightunsigned("run", 16).bitwiseAND(F.lit((1 << COMMON_SLOTS_LOG) - 1))
+    found = stored(runs.groupBy("run").count().where(F.col("count") >= COMMON[0]).select(slot.alias("slot"), "count"), "common", made)
+    steps = sum(marked_slots(found.where(F.col("count") >= n), 1 << COMMON_SLOTS_LOG).astype(np.uint8) for n in COMMON)
+    discard(texts.sparkSession, made)
+    return steps
 
 
 def _digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own, digest_size=16).digest()
 
 
-def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    common = np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(44)
+def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n, spare, digests, bitmaps, firsts = [], [], [], [], []
         for own in rolling.shingle_sets(*rolling.text_bytes(batch.column(1)), size):
@@ -72,7 +82,8 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts
             spare.append(len(own) - np.count_nonzero(bits))
             bitmaps.append(np.packbits(bits).view(np.int64))
             first = len(own) + percent * len(own) // -100 + 1
-            order = common[(own >> np.uint64(64 - COUNT_SLOTS_LOG)).astype(np.int64)] | (own >> np.uint64(20))
+            step = common[(own >> np.uint64(16)).astype(np.int64) & ((1 << COMMON_SLOTS_LOG) - 1)]
+            order = step.astype(np.uint64) << np.uint64(60) | own >> np.uint64(4)
             firsts.append(own[np.argpartition(order, first - 1)[:first]].view(np.int64))
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(n, pa.int64()), pa.array(spare, pa.int64()), pa.array(digests, pa.binary()),
@@ -153,8 +164,7 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = with_package(docs.sparkSession)
     texts, made = docs.select(F.col(id_col), F.col(text_col)), []
-    counts = summed(texts.select(text_col), partial(_counted, size=size))
-    shared = spark.sparkContext.broadcast(counts)  # of fixed size
+    shared = spark.sparkContext.broadcast(_commonness(texts.select(text_col), size, percent))  # of fixed size
     row = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(
         "n long, spare long, digest binary, bitmap array<long>, firsts array<long>")])
     rows = stored(texts.mapInArrow(lambda b: _profiled(b, size, percent, shared.value), row), "profiles")
@@ -189,19 +199,28 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(_near_in_size(F.col("n"), F.col("after.n"), percent)) \
         .select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
     marks = sets.select("node", "n", "spare", "bitmap")
-    first = ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
-        marks.select(F.col("node").alias("b"), *(F.col(c).alias(f"{c}_") for c in ("n", "spare", "bitmap"))), "b") \
-        .where(_room(percent)).select("a", "b")
+    ahead = stored(ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
+        marks.select(F.col("node").alias("b"), *(F.col(c).alias(f"{c}_") for c in ("n", "spare", "bitmap"))), "b")
+        .where(_room(percent)).select("a", "b"), "ahead", made)
+    first = ahead.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(linked(first), "links", made)
     groups = stored(components(links, made), "groups", made)
+    rest = ahead.join(first, ["a", "b"], "left_anti")
+    for side in "ab":
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+    rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    links = stored(links.unionByName(linked(rest)), "links", made)
+    groups = stored(components(links, made), "groups", made)
 
     placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
     main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
         F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
         .where((F.col("groups") > 1) & (F.col("size") > NEIGHBOURS + 1)).select("key", "main")
-    placed = stored(placed.join(main, "key").join(sets.select("node", "spare", "bitmap"), "node"), "mixed", made)
-    other = placed.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
-    across = placed.where("component <> main").join(other, "key").where(
+    band = F.floor(F.log("n") / max(1.000001 * math.log(100 / percent), 1e-3))
+    placed = stored(placed.join(main, "key").join(sets.select("node", "spare", "bitmap"), "node").withColumn("band", band), "mixed", made)
+    other = placed.select("key", "band", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
+    bands = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    across = placed.where("component <> main").select(*(c for c in placed.columns if c != "band"), bands).join(other, ["key", "band"]).where(
         (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
         & _near_in_size(F.col("n"), F.col("n_"), percent) & _room(percent))
     rest = across.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct() \
