@@ -89,7 +89,11 @@ def page_languages(pages: DataFrame, model: np.ndarray, languages: list[str], id
 
     A page's own text doesn't count in its host's shares. Missing text, markup or addresses are
     no evidence; with none at all the corpus' commonest language wins, and ties go to the first language.
+    Without languages to choose from all of these are null. Repeated rows each count as a page.
     """
+    if not languages:
+        unknown = [F.lit(None).cast(t).alias(c) for c, t in (("lang", "string"), ("confidence", "double"), ("text_lang", "string"), ("declared", "string"), ("host", "string"))]
+        return pages.select(id_col, *unknown)
     with_package(pages.sparkSession)
     row = StructType([StructField("id", pages.schema[id_col].dataType), *StructType.fromDDL(
         "text array<double>, declared string, host string, suffix string")])

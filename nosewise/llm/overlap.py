@@ -9,8 +9,9 @@
 4. Each text is first compared with one neighbour from all its tiles, which joins most copies to their
    group. Then come the other neighbours, where they belong to other groups. The order by size is blurred in
    several ways, so texts that share many tiles meet different neighbours there. At last the texts outside
-   a tile's largest group are compared with all texts of other groups there. So no link between
-   groups is lost, and a large group of copies never gives all its pairs.
+   a tile's largest group are compared with texts of other groups there: first with the likeliest of each
+   group, then, if they still stand apart, with all. So no link between groups is lost, and a large group
+   of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -116,15 +117,18 @@ def _near_in_size(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
 
+def _shared_bits() -> Column:
+    """How many bits the bitmaps of a pair share. The sum is kept short, as Java leaves very long methods uncompiled."""
+    return sum((F.bit_count(F.get("bitmap", F.lit(i)).bitwiseAND(F.get("bitmap_", F.lit(i)))) for i in range(BITMAP_BITS // 64)), F.lit(0))
+
+
 def _room(percent: int) -> Column:
     """Do the bitmaps of a pair (columns n, spare, bitmap and n_, spare_, bitmap_) leave room for enough overlap?
 
     Two sets share at most one run for each bit that both have, and the runs that either set
-    has beyond its number of bits (`spare`). The smaller of these bounds holds. The sum is kept
-    short, as Java leaves very long methods uncompiled.
+    has beyond its number of bits (`spare`). The smaller of these bounds holds.
     """
-    both = sum((F.bit_count(F.get("bitmap", F.lit(i)).bitwiseAND(F.get("bitmap_", F.lit(i)))) for i in range(BITMAP_BITS // 64)), F.lit(0))
-    return (both + F.least("spare", "spare_")) * (100 + percent) >= (F.col("n") + F.col("n_")) * percent
+    return (_shared_bits() + F.least("spare", "spare_")) * (100 + percent) >= (F.col("n") + F.col("n_")) * percent
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -212,19 +216,28 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = stored(links.unionByName(linked(rest)), "links", made)
     groups = stored(components(links, made), "groups", made)
 
-    placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
-        .where((F.col("groups") > 1) & (F.col("size") > NEIGHBOURS + 1)).select("key", "main")
     band = F.floor(F.log("n") / max(1.000001 * math.log(100 / percent), 1e-3))
-    placed = stored(placed.join(main, "key").join(sets.select("node", "spare", "bitmap"), "node").withColumn("band", band), "mixed", made)
-    other = placed.select("key", "band", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
     bands = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
-    across = placed.where("component <> main").select(*(c for c in placed.columns if c != "band"), bands).join(other, ["key", "band"]).where(
-        (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
-        & _near_in_size(F.col("n"), F.col("n_"), percent) & _room(percent))
-    rest = across.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct() \
-        .join(ahead, ["a", "b"], "left_anti")
+
+    def across(groups: DataFrame) -> DataFrame:
+        """Texts outside their tile's largest group, each with all texts of other groups there that it may match."""
+        placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+        main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
+            F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
+            .where((F.col("groups") > 1) & (F.col("size") > NEIGHBOURS + 1)).select("key", "main")
+        placed = stored(placed.join(main, "key").join(marks.drop("n"), "node").withColumn("band", band), "mixed", made)
+        other = placed.select("key", "band", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
+        return placed.where("component <> main").select(*(c for c in placed.columns if c != "band"), bands).join(other, ["key", "band"]).where(
+            (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
+            & _near_in_size(F.col("n"), F.col("n_"), percent) & _room(percent))
+
+    ends = F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")
+    # A text joins a large group by one link, so its likeliest partner there comes first and the others only if that fails.
+    best = across(groups).groupBy("node", "component_").agg(F.max_by("node_", F.struct(_shared_bits(), "node_")).alias("node_"))
+    best = stored(best.select(*ends).distinct().join(ahead, ["a", "b"], "left_anti"), "best", made)
+    links = stored(links.unionByName(linked(best)), "links", made)
+    groups = stored(components(links, made), "groups", made)
+    rest = across(groups).select(*ends).distinct().join(ahead.unionByName(best), ["a", "b"], "left_anti")
     groups = components(links.unionByName(linked(rest)), made)
 
     named = sets.select("digest", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -280,3 +280,26 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row = StructType([StructField(id_col, kind), *StructType.fromDDL(
         "n_bytes long, kept_text binary, removed array<struct<begin:long,end:long>>")])
     return answered.mapInArrow(partial(_results, length=length, ways=ways), row)
+
+
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for kept, removed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            cuts, gone = [0], 0
+            for span in removed:
+                cuts.append(span["begin"] - gone)
+                gone += span["end"] - span["begin"]
+            # Each stretch is whole UTF-8 but for a character that a cut parts at either end.
+            texts.append("".join(kept[b:e].decode(errors="ignore") for b, e in zip(cuts, [*cuts[1:], len(kept)])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array([bool(r) for r in batch.column(2).to_pylist()])],
+                                         ["id", "text", "cut"])
+
+
+def kept_characters(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """What repeated_passages() leaves of each text, as characters: columns id, text and cut (was anything removed?).
+
+    A character that the edge of a removed passage parts goes as a whole.
+    """
+    row = StructType([StructField("id", found.schema[id_col].dataType), *StructType.fromDDL("text string, cut boolean")])
+    return found.select(id_col, "kept_text", "removed").mapInArrow(_characters, row)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +36,25 @@ def discard(spark: SparkSession, made: list[str]) -> None:
     made.clear()
 
 
-def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
-    """The table stored with a unique number for each row, whatever ids repeat or are null."""
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, or a longer one if the table has such a column; letter case doesn't count."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """The table with a column that tells its rows apart, whatever ids repeat or are null.
+
+    A table read straight from Parquet files needs no copy: a row's file and its place there are fixed.
+    Any other table is stored with numbers, since it could come out in another order when read again.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.withColumn(name, place)
+    except AnalysisException:  # it isn't read straight from files
+        return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def tasks(spark: SparkSession) -> int:
@@ -75,12 +92,14 @@ def without(docs: DataFrame, dropped: DataFrame, key: str, slots: int = 1 << 23)
     with_package(docs.sparkSession)
     slot = F.pmod(F.xxhash64(key), F.lit(slots))
     marked = docs.sparkSession.sparkContext.broadcast(marked_slots(dropped.select(slot.alias("slot")), slots))
+    names = docs.columns
 
     def picked(open_: bool) -> DataFrame:
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = marked.value[batch.column(batch.num_columns - 1).to_numpy()] == open_
-                yield batch.select(list(range(batch.num_columns - 1))).filter(pa.array(keep))
-        return docs.select("*", slot.alias("slot of the key")).mapInArrow(pick, docs.schema)
+                yield pa.RecordBatch.from_arrays(batch.columns[:-1], names).filter(pa.array(keep))
+        # Numbers for names, as names with dots can't be handed to mapInArrow.
+        return docs.select("*", slot.alias("slot")).toDF(*map(str, range(len(names) + 1))).mapInArrow(pick, docs.schema)
 
-    return picked(False).unionByName(picked(True).join(dropped.select(key).distinct(), key, "left_anti").select(docs.columns))
+    return picked(False).unionByName(picked(True).join(dropped.select(key).distinct(), key, "left_anti").select(*(F.col(f"`{c}`") for c in names)))

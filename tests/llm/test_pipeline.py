@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import one_of_each_group, one_of_each_text, without_repeats
+from corpus_pipeline import one_of_each_group, one_of_each_text, packed, without_repeats
 
 
 def test_stages_keep_one_of_each_and_all_columns(spark):
@@ -38,3 +38,26 @@ def test_the_copy_with_the_largest_id_stays_in_any_row_order(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     kept = [(x.doc_id, x.text) for x in one_of_each_text(spark, docs, "").collect()]
     assert len(kept) == 2 and (7, "Same text") in kept and {i for i, _ in kept} == {7, 2}
+
+
+def test_helper_columns_never_clash_and_genuine_signs_stay(spark, tmp_path):
+    r = random.Random(11)
+    words = ["".join(r.choices("abcdefghijé", k=r.randint(3, 8))) for _ in range(900)]  # invented words
+    passage, ends = "é" * 120, ["".join(r.choices(words, k=30)) for _ in range(4)]
+    rows = [(1, f"\ufffd {ends[0]} ü{passage}à {ends[1]} \ufffd"), (2, f"{ends[2]} ñ{passage}ç {ends[3]}"), (2, "Other"), (None, None)]
+    names = ["number", "Number_", "row", "id", "cut", "was cut", "slot", "removed", "a.b"]
+    docs = spark.createDataFrame([(*x, *range(len(names))) for x in rows], ["doc_id", "text", *names])
+    docs.write.parquet(f"{tmp_path}/docs")
+    for docs in (docs, spark.read.parquet(f"{tmp_path}/docs")):
+        for stage in (one_of_each_text, one_of_each_group, without_repeats):
+            docs = stage(spark, docs, "")
+            assert docs.columns == ["doc_id", "text", *names]
+        left = {x.text: x for x in docs.collect()}
+        assert len(left) == 4 and all(x["a.b"] == 8 and x["number"] == 0 for x in left.values())
+        # The first byte of à and ç repeats with the passage, so these characters go with it.
+        assert f"\ufffd {ends[0]} ü {ends[1]} \ufffd" in left and f"{ends[2]} ñ {ends[3]}" in left
+
+
+def test_packed_pieces_hold_their_ids(spark):
+    rows = packed(spark, spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string"), "").collect()
+    assert all(len(x.ids) == 4 * x.length and x.ids[-4:] == bytes(4) for x in rows) and len(rows) == 2
