@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
+from nosewise.operators import joins as J
 from nosewise.plans import history as H
 from nosewise.plans import pages as P
 from nosewise.session import new_run_dir
@@ -64,6 +65,36 @@ def refresh_fx_cache(spark: SparkSession, data_dir: str, store_dir: str | None =
     return FX.history_rows(updated)
 
 
+def restate_eur_prices(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Refresh the rate cache from stored feeds and restate the EUR prices of the clean offers it changes.
+
+    Rates are compared by scrape date first, and only dates whose rates changed are read and rewritten. Returns the old and new
+    values of each changed row; a second run finds none. The cache is saved last, so a run that stops before is just repeated.
+    """
+    store_dir = store_dir or new_run_dir(spark, "stores")
+    offers_path, cache_path = f"{store_dir}/offers", f"{store_dir}/fx_cache"
+    if not S.table_exists(spark, offers_path):
+        store_clean_offers(spark, data_dir, store_dir)
+    offers = S.read_stored(spark, offers_path)
+    old = ensure_store(spark, data_dir, cache_path, "fx_rates", [])
+    new = FX.upsert_rate_days(old, FX.derive_rates(read_table(spark, data_dir, "fx_feeds"))).checkpoint(eager=True)
+
+    dates = offers.select("scrape_date").distinct().checkpoint(eager=True)
+    before, after = (J.as_of_rates(dates, rates).select("scrape_date", F.array_sort(F.map_entries("rates")).alias("rates")) for rates in (old, new))
+    changed = before.exceptAll(after).select("scrape_date")
+    rows = J.attach_fx(S.touched_partitions(offers, changed, ["scrape_date"]), new)
+    rows = rows.withColumn("new_price_eur", J.convert_to_eur(F.col("price"), F.col("currency"), F.col("_rates")))
+    rows = rows.withColumn("new_price_per_ml", T.unit_price("new_price_eur", "bottle_size_ml")).drop("_rates").checkpoint(eager=True)
+    values = {"price_eur": "new_price_eur", "price_per_ml": "new_price_per_ml"}
+    restated = rows.select(*(F.col(values.get(c, c)).alias(c) for c in offers.columns))
+    if not rows.isEmpty():
+        S.write_table(restated, offers_path, ["scrape_date"], touched_only=True)
+    S.replace_table(spark, cache_path, new)
+    return rows.where(~F.col("price_eur").eqNullSafe(F.col("new_price_eur"))).select(
+        "scrape_date", "country", "name", "brand", "currency", "price", F.col("price_eur").alias("old_price_eur"), "new_price_eur",
+        F.col("price_per_ml").alias("old_price_per_ml"), "new_price_per_ml")
+
+
 # ------------------------------------------------------------------ raw snapshot stores
 
 def append_offer_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

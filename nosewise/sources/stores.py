@@ -1,7 +1,7 @@
 """Stored tables on plain Parquet: append, keyed upsert with partition rewrite, table writes.
 
-An upsert reads only the partitions its batch touches (partition pruning on the
-partition columns), removes stored rows whose key is in the batch, adds every batch
+An upsert reads only the partitions its batch touches (their values are a literal
+filter on the partition columns), removes stored rows whose key is in the batch, adds every batch
 row, cuts the lineage with a reliable checkpoint, and overwrites just those
 partitions (dynamic partition overwrite). Rows of other partitions are never read
 or rewritten. Safe for one writer per table at a time.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,24 @@ def _align(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def touched_partitions(stored: DataFrame, batch: DataFrame, partition_by: list) -> DataFrame:
+    """The stored rows of partitions that the batch has rows in.
+
+    The batch's partition values come to the driver (a store has few partitions, such as days and markets), since only
+    a filter by literals keeps the scan from listing and reading the others.
+    """
+    first, *rest = partition_by
+    days: dict[tuple, list] = {}
+    for r in batch.select(*partition_by).distinct().collect():
+        days.setdefault(tuple(r)[1:], []).append(r[0])
+    wanted = F.lit(False)
+    for values, own in days.items():
+        known = F.col(first).isin([v for v in own if v is not None])
+        one = known | F.col(first).isNull() if None in own else known
+        wanted = wanted | reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(rest, values)], one)
+    return stored.where(wanted)
+
+
 def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, partition_by: list | None = None,
                 null_safe: bool = True) -> DataFrame:
     """Replace stored rows whose key is in the batch, keep the rest, add every batch row.
@@ -130,8 +149,7 @@ def upsert_rows(spark: SparkSession, path: str, batch: DataFrame, keys: list, pa
     stored = read_store(spark, path, schema)
     batch = _align(batch, schema)
     if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
+        stored = touched_partitions(stored, batch, partition_by)
     bkeys = batch.select(*keys).distinct()
     cond = [stored[c].eqNullSafe(bkeys[c]) for c in keys] if null_safe else [stored[c] == bkeys[c] for c in keys]
     merged = stored.join(bkeys, cond, "left_anti").unionByName(batch).checkpoint(eager=True)
@@ -166,8 +184,7 @@ def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, keys: list, o
     stored = read_store(spark, path, schema)
     batch = _align(batch, schema)
     if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        stored = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in partition_by], "left_semi")
+        stored = touched_partitions(stored, batch, partition_by)
     merged = pick_per_key(stored.unionByName(batch), keys, order, latest).select(*schema.fieldNames()).checkpoint(eager=True)
     write_table(merged, path, partition_by, touched_only=bool(partition_by))
     return read_store(spark, path, schema)

@@ -77,3 +77,18 @@ def test_a_new_column_rewrites_only_touched_partitions(spark):
     out = S.upsert_rows(spark, path, spark.createDataFrame([("2", "c", 5)], "part string, name string, extra int"), ["name"], ["part"])
     assert spark.read.parquet(f"{path}/part=1").inputFiles() == before
     assert set(map(tuple, out.select("part", "name", "extra").collect())) == {("1", "a", None), ("2", "b", None), ("2", "c", 5)}
+
+
+def test_only_touched_partitions_are_read(spark):
+    path, parts = _path(spark), ["day", "country"]
+    rows = [(dt.date(2026, 1, d), c, f"{c}{d}") for d in (1, 2, 3) for c in ("USA", "UAE", None)] + [(None, "USA", "x")]
+    stored = spark.createDataFrame(rows, "day date, country string, name string")
+    S.write_table(stored, path, parts)
+    batch = stored.where("name in ('USA2', 'x') or (country is null and day > '2026-01-02')")
+    touched = S.touched_partitions(S.read_stored(spark, path), batch, parts)
+    assert _sorted(touched.select("name")) == [("None3",), ("USA2",), ("x",)]
+    scan = next(line for line in touched._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    filters = scan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert "day" in filters and "USA" in filters
+    S.upsert_rows(spark, path, batch, ["name"], parts)
+    assert S.read_stored(spark, path).count() == len(rows)
