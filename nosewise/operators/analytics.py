@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from nosewise.functions import text as T
 from nosewise.operators import features as FE
 from nosewise.operators import joins
+from nosewise.operators.catalog_links import folded
 
 ORIGINS = ["arabic", "designer", "niche"]
 DEC = "decimal(30,10)"
@@ -416,3 +417,45 @@ def approx_quantiles(df: DataFrame, groups: list, value: str, probs: dict, accur
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), q.alias("_q")
     )
     return g.select(*groups, "n", "mean", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# ------------------------------------------------------------------ listings and prices by day
+
+def stockout_spells(raw_offers: DataFrame) -> DataFrame:
+    """Each listing's runs of successive days out of stock, and the day stock came back.
+
+    A day's state is that of its latest fetch; if such rows disagree, the listing is in stock. Windows hold one row
+    for each listing and day, bounded by the calendar.
+    """
+    days = raw_offers.select("country", folded("name").alias("name"), folded("brand").alias("brand"),
+                             F.col("scrape_date").try_cast("date").alias("day"), "fetched_at", (F.col("availability") == "in_stock").alias("there"))
+    days = days.where(F.col("day").isNotNull()).groupBy("country", "name", "brand", "day").agg(F.max(F.struct("fetched_at", "there"))["there"].alias("there"))
+    listing = ["country", "name", "brand"]
+    order = Window.partitionBy(*listing).orderBy("day")
+    begins = ~F.col("there") & F.coalesce(F.lag("there").over(order), F.lit(True))
+    back = F.when(F.lead("there").over(order), F.lead("day").over(order))
+    days = days.select("*", F.sum(begins.cast("int")).over(order).alias("spell"), back.alias("back"))
+    return days.where(~F.col("there")).groupBy(*listing, "spell").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.count(F.lit(1)).alias("n_days"), F.max("back").alias("back_date")).drop("spell")
+
+
+def current_market_gaps(merged: DataFrame) -> DataFrame:
+    """Each product's gap between its latest EUR price in the USA and in the UAE, with both dates."""
+    order = F.struct(F.col("scrape_date").isNull(), -F.unix_date("scrape_date"), F.col("price_eur"))
+    row = F.struct("price_eur", "scrape_date")
+    latest = merged.where(F.col("price_eur").isNotNull()).groupBy("name", "brand").agg(
+        *(F.min_by(F.when(F.col("country") == c, row), F.when(F.col("country") == c, order)).alias(c) for c in ("USA", "UAE")))
+    usa, uae = F.col("USA.price_eur"), F.col("UAE.price_eur")
+    low = F.least(usa, uae)
+    gap = F.when(low != 0, T.round_half_even(F.abs(usa - uae) / low * 100, 1))
+    return latest.where("USA is not null and UAE is not null").select(
+        "name", "brand", usa.alias("price_eur_usa"), F.col("USA.scrape_date").alias("date_usa"), uae.alias("price_eur_uae"),
+        F.col("UAE.scrape_date").alias("date_uae"), gap.alias("gap_pct"), F.when(usa < uae, "USA").otherwise("UAE").alias("cheaper_in"))
+
+
+def price_spread_by_brand(facts: DataFrame) -> DataFrame:
+    """Per brand and day, the cheapest and dearest unit price over all products and markets."""
+    price = F.col("price_per_ml")
+    return facts.where(price.isNotNull()).groupBy("brand", "scrape_date").agg(
+        F.count(price).alias("n_prices"), F.min(price).alias("min_price_per_ml"), F.max(price).alias("max_price_per_ml"),
+        T.round_half_even(F.max(price) - F.min(price), 4).alias("spread"))

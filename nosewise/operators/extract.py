@@ -271,14 +271,17 @@ def _clean_price_text(c: F.Column) -> F.Column:
     return T.strip(F.replace(F.replace(c, F.lit(" "), F.lit(" ")), F.lit("Â"), F.lit("")))
 
 
-def card_prices(cards: DataFrame) -> DataFrame:
+def displayed_price() -> tuple:
     """price_text: the first candidate that is wholly a price; price_raw: symbol joined to the number."""
     cleaned = F.transform(F.col("price_candidates"), _clean_price_text)
     price_text = F.get(F.filter(cleaned, lambda x: x.rlike(PRICE_TEXT)), 0)
     sym = F.regexp_extract(price_text, r"(AED|\$) ?([0-9][0-9,.]*)", 1)
     num = F.regexp_extract(price_text, r"(AED|\$) ?([0-9][0-9,.]*)", 2)
-    price_raw = F.when(sym != "", F.concat(sym, num)).otherwise(price_text)
-    return cards.select("page_id", "position", price_text.alias("price_text"), price_raw.alias("price_raw"))
+    return price_text.alias("price_text"), F.when(sym != "", F.concat(sym, num)).otherwise(price_text).alias("price_raw")
+
+
+def card_prices(cards: DataFrame) -> DataFrame:
+    return cards.select("page_id", "position", *displayed_price())
 
 
 def card_prices_text_order(cards: DataFrame) -> DataFrame:

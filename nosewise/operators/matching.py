@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
-from nosewise.operators.extract import card_prices, first_catalog_entries
+from nosewise.operators.extract import displayed_price, first_catalog_entries
 
 # Marketplaces searched, with their search URL prefix.
 MARKETS = {"USA": "https://shop-us.example/s?k=", "UAE": "https://shop-ae.example/s?k="}
@@ -68,6 +68,23 @@ def search_keys(catalog: DataFrame, markets: dict | None = None) -> DataFrame:
     return out.select("entry_no", "country", "query", F.concat(F.col("_p"), F.replace(F.col("query"), F.lit(" "), F.lit("+"))).alias("url"))
 
 
+#: How the USA market writes bottle sizes, by millilitres.
+OUNCES = {30: "1 oz", 50: "1.7 oz", 60: "2 oz", 100: "3.4 oz", 125: "4.2 oz", 150: "5 oz", 200: "6.7 oz"}
+
+
+def ounce_search_keys(catalog: DataFrame) -> DataFrame:
+    """Search queries whose USA form states the bottle size in ounces; other sizes stay as they are."""
+    query = T.strip(F.coalesce(F.col("search_query"), F.concat_ws(" ", F.col("brand"), F.col("name"))))
+    ml = F.regexp_extract(query, r"(?i)([0-9]+)\s*ml", 1)
+    usa = query
+    for size, text in OUNCES.items():
+        usa = F.when(ml == str(size), F.regexp_replace(query, rf"(?i)(?<![0-9]){size}\s*ml", text)).otherwise(usa)
+    rows = catalog.select("entry_no", F.explode(F.array(*(
+        F.struct(F.lit(market).alias("country"), (usa if market == "USA" else query).alias("query"), F.lit(url).alias("url"))
+        for market, url in MARKETS.items()))).alias("key"))
+    return rows.select("entry_no", "key.country", "key.query", F.concat("key.url", F.replace("key.query", F.lit(" "), F.lit("+"))).alias("url"))
+
+
 def match_keys(catalog: DataFrame) -> DataFrame:
     """Name tokens, target size, allowed sizes and variant code per catalog entry."""
     name = F.regexp_replace(F.lower(F.col("name")), "['’]", "")
@@ -164,6 +181,10 @@ def rejected_listings(cards: DataFrame, bundle_lines: list | None = None) -> Dat
     return cards.select("page_id", "position", rejection_reason(normalized_card_text(), bundle_lines).alias("reason"))
 
 
+def one_spaced(c: F.Column) -> F.Column:
+    return F.trim(F.regexp_replace(c, r"\s+", " "))
+
+
 def scored_cards(cards: DataFrame, catalog: DataFrame, normalize_brand: bool = False) -> DataFrame:
     """Every titled card with its score against the product its page searched for.
 
@@ -172,8 +193,12 @@ def scored_cards(cards: DataFrame, catalog: DataFrame, normalize_brand: bool = F
     """
     c = page_products(cards.where(F.col("title").isNotNull()), catalog)
     n = normalized_card_text()
-    brand = F.trim(T.normalize_listing_text(F.col("brand"))) if normalize_brand else F.lower(F.col("brand"))
-    c = c.select("*", n.alias("_n"), card_size_columns().alias("_sizes"), brand.alias("_b"),
+    brand = F.lower(F.col("brand"))
+    named = F.contains(n, brand)
+    if normalize_brand:
+        words = one_spaced(T.normalize_listing_text(F.col("brand")))
+        named = (words != "") & F.contains(one_spaced(n), words)
+    c = c.select("*", n.alias("_n"), card_size_columns().alias("_sizes"), brand.alias("_b"), named.alias("_named"),
                  T.normalize_listing_text(F.col("name")).alias("_full"))
     words = F.array_distinct(F.split(F.trim(T.normalize_listing_text(F.col("title"))), r"\s+"))
     tokens = F.coalesce(F.col("name_tokens"), F.array().cast("array<string>"))
@@ -182,7 +207,7 @@ def scored_cards(cards: DataFrame, catalog: DataFrame, normalize_brand: bool = F
     reason = rejection_reason(F.col("_n"))
     reject = (
         reason.isin("blacklist", "bundle")
-        | ~F.contains(F.col("_n"), F.col("_b"))
+        | ~F.col("_named")
         | F.col("_n").rlike(r"\b(sample|vial|mini|decant)\b")
         | ((n_tok > 0) & (overlap / n_tok < 0.45))
     )
@@ -207,27 +232,36 @@ def candidate_scores(cards: DataFrame, catalog: DataFrame) -> DataFrame:
     return scored_cards(cards, catalog).select("page_id", "position", "score")
 
 
-def best_matches(scored: DataFrame, min_score: int = 2) -> DataFrame:
-    """Per page: highest score, then nearest stated size (when the product has a size), then position.
+def _best_first() -> F.Column:
+    """Orders a page's cards: highest score, then nearest stated size (when the product has a size), then position."""
+    inf = F.lit(float("inf"))
+    dist = F.when(F.col("target_ml").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_distance"), inf))
+    return F.struct((-F.col("score")).alias("s"), dist.alias("d"), F.col("position").alias("p"))
+
+
+def best_matches(scored: DataFrame, min_score: int = 2, keep: tuple = ()) -> DataFrame:
+    """The best card of each page, with the columns `keep` of that card.
 
     A grouped min_by over at most 60 cards per page; the score floor applies after.
     """
-    inf = F.lit(float("inf"))
-    dist = F.when(F.col("target_ml").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_distance"), inf))
-    order = F.struct((-F.col("score")).alias("s"), dist.alias("d"), F.col("position").alias("p"))
-    g = scored.groupBy("page_id").agg(F.min_by(F.struct("position", "score"), order).alias("b"))
-    return g.select("page_id", F.col("b.position").alias("position"), F.col("b.score").alias("score")).where(
-        F.col("score") >= min_score
-    )
+    g = scored.groupBy("page_id").agg(F.min_by(F.struct("position", "score", *keep), _best_first()).alias("b"))
+    return g.select("page_id", "b.*").where(F.col("score") >= min_score)
+
+
+def normalized_brand_matches(cards: DataFrame, catalog: DataFrame, min_score: int = 2) -> DataFrame:
+    """The best card of each page with brands normalised like the card text, and whether only that made it match."""
+    scored = scored_cards(cards, catalog, normalize_brand=True)
+    # A brand that is found as written is found normalised too, so both ways give such a card the same score.
+    plain = F.when(F.contains(F.col("_n"), F.col("_b")), F.col("score"))
+    g = scored.groupBy("page_id").agg(F.min_by(F.struct("position", "score"), _best_first()).alias("b"), F.max(plain).alias("plain"))
+    return g.select("page_id", "b.position", "b.score", (F.coalesce("plain", F.lit(-999)) < min_score).alias("newly_matched")).where(
+        F.col("score") >= min_score)
 
 
 def offer_rows(cards: DataFrame, catalog: DataFrame, min_score: int = 2) -> DataFrame:
     """One raw offer row per search page that has a best match, read from that card."""
-    scored = scored_cards(cards, catalog)
-    best = best_matches(scored, min_score).select(F.col("page_id").alias("_bp"), F.col("position").alias("_bpos"))
-    chosen = scored.join(best, (F.col("page_id") == F.col("_bp")) & (F.col("position") == F.col("_bpos")))
-    prices = card_prices(chosen).select(F.col("page_id").alias("_pp"), "price_raw")
-    chosen = chosen.join(prices, F.col("page_id") == F.col("_pp"))
+    kept = ("scrape_date", "country", "name", "brand", "url", "catalog_category", "catalog_size", "title_raw", "stars", "reviews", "price_candidates")
+    chosen = best_matches(scored_cards(cards, catalog), min_score, kept).withColumn("price_raw", displayed_price()[1])
     size_from_title = F.regexp_extract(F.col("title_raw"), r"(?i)([0-9]+(?:\.[0-9]+)?\s*(?:ml|fl\s*oz|oz))", 1)
     size_raw = F.when(F.coalesce(F.col("catalog_size"), F.lit("")) != "", F.col("catalog_size")).otherwise(
         F.nullif(size_from_title, F.lit(""))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
 from nosewise.operators import analytics as A
+from nosewise.operators import catalog_links as L
 from nosewise.operators import clean as C
 from nosewise.operators import features as FE
 from nosewise.operators import joins as J
+from nosewise.operators import lookalikes as K
 from nosewise.operators import warehouse as W
 from nosewise.session import new_run_dir
 from nosewise.sources.stores import table_exists
@@ -312,3 +314,50 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     j = offers.join(profiles, "scrape_date", "full")
     return j.select("scrape_date", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                      for c in ["offer_products", "offer_listings", "profile_products"]])
+
+
+# ------------------------------------------------------------------ links, accounts, stock and alternatives
+
+def resolve_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product spelling in the snapshots with the catalog entry it means."""
+    spellings = [read_table(spark, data_dir, table).groupBy(F.lit(source).alias("source"), "name", "brand").agg(F.count(F.lit(1)).alias("n_rows"))
+                 for source, table in (("profiles", "raw_profiles"), ("offers", "raw_offers"))]
+    return L.linked_spellings(spellings[0].unionByName(spellings[1]), read_table(spark, data_dir, "perfume_catalog"))
+
+
+def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every snapshot row: dropped as empty, unresolved, superseded or kept, by stage."""
+    profiles = C.typed_profiles(read_table(spark, data_dir, "raw_profiles"))
+    offers = C.typed_offers(read_table(spark, data_dir, "raw_offers"), read_table(spark, data_dir, "fx_rates"))
+    rated = F.col("rating").isNotNull() | F.col("votes").isNotNull()
+    priced = F.col("price").isNotNull() | F.col("stars").isNotNull()
+    products = product_dimension(spark, data_dir)
+    return L.cleaning_account("clean_profiles", profiles, rated) \
+        .unionByName(L.cleaning_account("clean_offers", offers, priced)) \
+        .unionByName(L.fact_account("profile_facts", profiles.where(rated), products, ["name", "brand", "scrape_date"])) \
+        .unionByName(L.fact_account("price_facts", offers.where(priced), products, ["name", "brand", "scrape_date", "country"]))
+
+
+def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's out-of-stock spells per market."""
+    return A.stockout_spells(read_table(spark, data_dir, "raw_offers"))
+
+
+def current_market_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's gap between its latest prices in both markets."""
+    return A.current_market_gaps(merge_snapshots(spark, data_dir))
+
+
+def price_spread_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand and day, the spread of EUR unit prices."""
+    return A.price_spread_by_brand(price_facts(spark, data_dir))
+
+
+def cheaper_lookalikes(spark: SparkSession, data_dir: str, min_similarity: float = 0.3) -> DataFrame:
+    """For each perfume the ones with similar notes that cost less per ml."""
+    tiers = ["top_notes", "middle_notes", "base_notes"]
+    latest = profile_facts(spark, data_dir).groupBy("name", "brand").agg(F.max_by(F.struct(*tiers), F.col("scrape_date")).alias("own"))
+    prices = price_facts(spark, data_dir).where("price_per_ml is not null").groupBy("name", "brand").agg(
+        (F.sum(F.col("price_per_ml").cast(A.DEC)).cast("double") / F.count("price_per_ml")).alias("price_per_ml"))
+    products = latest.select("name", "brand", K.notes([f"own.{t}" for t in tiers]).alias("notes")).join(prices, ["name", "brand"])
+    return K.cheaper_lookalikes(products.checkpoint(eager=True), min_similarity)

@@ -114,3 +114,13 @@ def rule_based_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_snapshot_rows(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Raw offer rows read from the best-matching card of each search page."""
     return M.offer_rows(_cards(spark, data_dir, date), read_table(spark, data_dir, "perfume_catalog"))
+
+
+def ounce_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search queries that state bottle sizes in ounces for the USA market."""
+    return M.ounce_search_keys(read_table(spark, data_dir, "perfume_catalog"))
+
+
+def normalized_brand_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best card of each search page when brands are normalised like the card text."""
+    return M.normalized_brand_matches(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))

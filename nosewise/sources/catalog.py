@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nosewise.operators.numbering import numbered_in_order
+
 
 def catalog_products(catalog: DataFrame, limit: int | None = None) -> DataFrame:
     """Catalog entries with their 1-based list position, optionally only the first `limit`.
 
-    With a limit the first entries are taken by a top-k on entry_no (no full sort);
-    without one, positions come from a rank over entry_no. The catalog is a curated
-    product list, so ranking it is a small, bounded window.
+    With a limit the first entries are taken by a top-k on entry_no (no full sort).
     """
-    base = catalog
     if limit:
-        base = catalog.orderBy("entry_no").limit(int(limit))
-    pos = F.row_number().over(Window.orderBy("entry_no")).cast("bigint")
-    cols = [c for c in catalog.columns if c != "entry_no"]
-    return base.select("entry_no", pos.alias("position"), *cols)
+        catalog = catalog.orderBy("entry_no").limit(int(limit))
+    rest = [c for c in catalog.columns if c != "entry_no"]
+    return numbered_in_order(catalog, [F.col("entry_no")], "position", first=1).select("entry_no", "position", *rest)

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from nosewise.functions import text as T
 from nosewise.operators import matching as M
+from nosewise.plans import pages
 
 CATALOG = ("entry_no long, name string, brand string, category string, profile_url string, search_query string, "
            "bottle_ml double, size_ml double, size string, size_alternatives array<double>, size_strict boolean")
@@ -91,3 +95,24 @@ def test_rule_matches_prefers_strict_then_loose(spark):
     ]
     got = {r.page_id: (r.position, r.rule) for r in M.rule_matches(spark.createDataFrame(rows, CARDS), cat).collect()}
     assert got == {1: (1, "strong"), 2: (0, "fallback")}
+
+
+def test_offers_parse_each_page_once(spark, sf001):
+    rows = pages.offer_snapshot_rows(spark, sf001)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
+    best = {r.page_id: r for r in pages.best_card_matches(spark, sf001).collect()}
+    prices = {(r.page_id, r.position): r.price_raw for r in pages.card_prices(spark, sf001).collect()}
+    got = {r.page_id: r for r in rows.collect()}
+    assert got.keys() == best.keys() and all(r.price_raw == prices[i, best[i].position] for i, r in got.items())
+
+
+def test_normalized_brands_only_add_matches(spark, sf001):
+    plain = {r.page_id: (r.position, r.score) for r in pages.best_card_matches(spark, sf001).collect()}
+    rows = pages.normalized_brand_matches(spark, sf001).collect()
+    assert {r.page_id for r in rows if not r.newly_matched} == plain.keys() and any(r.newly_matched for r in rows)
+
+
+def test_brands_with_signs_and_accents(spark):
+    one = spark.createDataFrame([("Ash & Élan", "ASH &  ÉLAN Oud 100 ml"), ("&", "any card"), ("O’Hara", "OHARA no 1")], "brand string, card string")
+    words = [M.one_spaced(T.normalize_listing_text(c)) for c in ("brand", "card")]
+    assert [r[0] for r in one.select((words[0] != "") & F.contains(words[1], words[0])).collect()] == [True, False, True]
