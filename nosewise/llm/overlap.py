@@ -29,7 +29,7 @@ from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
 from nosewise.llm.components import components
-from nosewise.llm.tables import discard, marked_slots, stored, tasks, with_package
+from nosewise.llm.tables import Marks, discard, marked_slots, stored, tasks, with_package
 
 #: Runs in so many texts or more are common; each step makes them come later in a set's order.
 COMMON = 8, 64, 512, 4096
@@ -131,7 +131,7 @@ def _room(percent: int) -> Column:
     return (_shared_bits() + F.least("spare", "spare_")) * (100 + percent) >= (F.col("n") + F.col("n_")) * percent
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: Marks) -> Iterator[pa.RecordBatch]:
     """Sets of the texts that some pair needs, each once for each task."""
     seen: set[bytes] = set()
     for batch in batches:
@@ -167,11 +167,12 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     has none and is linked with nothing. Repeated rows are linked; null ids are never the smallest.
     """
     spark = with_package(docs.sparkSession)
-    texts, made = docs.select(F.col(id_col), F.col(text_col)), []
+    texts, made, sent = docs.select(F.col(id_col), F.col(text_col)), [], []
     shared = spark.sparkContext.broadcast(_commonness(texts.select(text_col), size, percent))  # of fixed size
     row = StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(
         "n long, spare long, digest binary, bitmap array<long>, firsts array<long>")])
     rows = stored(texts.mapInArrow(lambda b: _profiled(b, size, percent, shared.value), row), "profiles")
+    shared.destroy()
     sets = stored(rows.where("n > 0").groupBy("digest").agg(
         F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "spare", "bitmap", "firsts")))
         .withColumn("node", F.monotonically_increasing_id()), "sets", made)
@@ -188,7 +189,8 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         left = stored(pairs, "pairs", made)
         needed = left.select(F.explode(F.array("digest_a", "digest_b")).alias("digest"))
         slot = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - SUSPECT_SLOTS_LOG)
-        suspects = spark.sparkContext.broadcast(marked_slots(needed.select(slot.alias("slot")), 1 << SUSPECT_SLOTS_LOG))
+        suspects = spark.sparkContext.broadcast(Marks(marked_slots(needed.select(slot.alias("slot")), 1 << SUSPECT_SLOTS_LOG)))
+        sent.append(suspects)
         whole = texts.select(text_col).mapInArrow(lambda b: _whole_sets(b, size, suspects.value), "digest binary, runs binary")
         # Not stored: both joins below read the same shuffled sets, which are the bulk of the data.
         whole = whole.join(needed.distinct(), "digest", "left_semi").groupBy("digest").agg(F.first("runs").alias("runs"))
@@ -244,6 +246,8 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = stored(named.join(smallest, "component").select("digest", "component_id"), "named")
     discard(spark, made)
+    for marks_ in sent:
+        marks_.destroy()
     found = rows.where("n > 0").join(named, "digest").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
     return found.unionByName(rows.where("n = 0").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("id").alias("component_id")))

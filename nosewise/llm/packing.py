@@ -16,12 +16,13 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -141,17 +142,19 @@ def best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(moves, np.int64).reshape(-1, 4)
 
 
-def _placed(batches: Iterator[pa.RecordBatch], moves: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _placing(moves: np.ndarray) -> Callable[[Column, Column], Column]:
+    """Tells the sequence and the offset of each piece from its length and its rank among pieces of that length."""
     order = np.lexsort((moves[:, 1], moves[:, 0]))
     length, first, sequence, offset = moves[order].T
     key = (length << 44) + first
-    for batch in batches:
-        n, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(n: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        n, rank = n.to_numpy(), rank.to_numpy()
         at = np.searchsorted(key, (n << 44) + rank, "right") - 1
-        keep = [c for c in batch.schema.names if c != "rank"]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in keep), pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])],
-            [*keep, "sequence_id", "offset"])
+        return pd.DataFrame({"sequence_id": sequence[at] + rank - first[at], "offset": offset[at]})
+
+    return place
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 2048,
@@ -172,8 +175,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     counts = {r["length"]: r["n"] for r in held.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = held.select("task", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    ranked = pieces.join(offsets, ["task", "length"]).select(
-        F.col("id").alias(id_col), "piece", "start", "length", "crc32", *(["ids"] if with_ids else []),
-        (F.col("rank") + F.col("before")).alias("rank"))
-    out = StructType([f for f in ranked.schema if f.name != "rank"]).add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(partial(_placed, moves=best_fit(counts, capacity)), out)
+    place = _placing(best_fit(counts, capacity))("length", F.col("rank") + F.col("before"))  # ids stay out of Python here
+    return pieces.join(offsets, ["task", "length"]).select(
+        F.col("id").alias(id_col), "piece", "start", "length", "crc32", *(["ids"] if with_ids else []), place.alias(f"{id_col}_place")) \
+        .select("*", f"`{id_col}_place`.*").drop(f"{id_col}_place")

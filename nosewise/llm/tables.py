@@ -83,6 +83,16 @@ def marked_slots(slots: DataFrame, n: int) -> np.ndarray:
     return marked
 
 
+class Marks:
+    """Marked slots at a bit each, to be sent to all tasks; marks[slots] tells which of them are marked."""
+
+    def __init__(self, marked: np.ndarray) -> None:
+        self.bits = np.packbits(marked, bitorder="little")
+
+    def __getitem__(self, slot: np.ndarray | int) -> np.ndarray:
+        return (self.bits[slot >> 3] >> (slot & 7)).astype(np.uint8) & 1 == 1
+
+
 def without(docs: DataFrame, dropped: DataFrame, key: str, slots: int = 1 << 23) -> DataFrame:
     """The rows whose key isn't in `dropped`; null keys stay.
 
@@ -91,7 +101,7 @@ def without(docs: DataFrame, dropped: DataFrame, key: str, slots: int = 1 << 23)
     """
     with_package(docs.sparkSession)
     slot = F.pmod(F.xxhash64(key), F.lit(slots))
-    marked = docs.sparkSession.sparkContext.broadcast(marked_slots(dropped.select(slot.alias("slot")), slots))
+    marked = docs.sparkSession.sparkContext.broadcast(Marks(marked_slots(dropped.select(slot.alias("slot")), slots)))
     names = docs.columns
 
     def picked(open_: bool) -> DataFrame:
