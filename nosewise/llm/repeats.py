@@ -257,7 +257,22 @@ def _results(batches: Iterator[pa.RecordBatch], length: int, ways: int) -> Itera
                 ["id", "n_bytes", "kept_text", "removed"])
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200) -> DataFrame:
+def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for kept, removed in zip(batch.column("kept_text").to_pylist(), batch.column("removed").to_pylist()):
+            cuts, gone = [0], 0
+            for span in removed:
+                cuts.append(span["begin"] - gone)
+                gone += span["end"] - span["begin"]
+            # Each stretch is whole UTF-8 but for a character that a cut parts at either end.
+            texts.append("".join(kept[b:e].decode(errors="ignore") for b, e in zip(cuts, [*cuts[1:], len(kept)])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array([bool(r) for r in batch.column("removed").to_pylist()], pa.bool_())],
+                                         ["id", "text", "cut"])
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
+                      as_text: bool = False) -> DataFrame:
     """Find every byte under a stretch of `length` bytes that also starts anywhere else in the corpus.
 
     Texts are taken as UTF-8 bytes; a stretch never crosses two texts, may overlap its copy,
@@ -266,6 +281,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     each maximal run, in bytes). A null text is empty; texts shorter than `length` keep all
     bytes. Ids may repeat or be null: each row is judged on its own, and whole repeated rows
     are copies of each other. One text is handled in one task.
+
+    With `as_text` the other columns are text (what remains, as characters; one that the edge of a
+    removed passage parts goes as a whole) and cut (was anything removed?).
     """
     spark = with_package(docs.sparkSession)
     kind, ways = docs.schema[id_col].dataType, tasks(spark)
@@ -279,27 +297,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     answered = answered.join(_answers(sent, "suffixes"), "part", "left")
     row = StructType([StructField(id_col, kind), *StructType.fromDDL(
         "n_bytes long, kept_text binary, removed array<struct<begin:long,end:long>>")])
-    return answered.mapInArrow(partial(_results, length=length, ways=ways), row)
-
-
-def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for kept, removed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            cuts, gone = [0], 0
-            for span in removed:
-                cuts.append(span["begin"] - gone)
-                gone += span["end"] - span["begin"]
-            # Each stretch is whole UTF-8 but for a character that a cut parts at either end.
-            texts.append("".join(kept[b:e].decode(errors="ignore") for b, e in zip(cuts, [*cuts[1:], len(kept)])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array([bool(r) for r in batch.column(2).to_pylist()])],
-                                         ["id", "text", "cut"])
-
-
-def kept_characters(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """What repeated_passages() leaves of each text, as characters: columns id, text and cut (was anything removed?).
-
-    A character that the edge of a removed passage parts goes as a whole.
-    """
-    row = StructType([StructField("id", found.schema[id_col].dataType), *StructType.fromDDL("text string, cut boolean")])
-    return found.select(id_col, "kept_text", "removed").mapInArrow(_characters, row)
+    results = partial(_results, length=length, ways=ways)
+    if as_text:  # in the same Python worker, whose memory then serves both steps
+        row = StructType([row[id_col], *StructType.fromDDL("text string, cut boolean")])
+        return answered.mapInArrow(lambda batches: _characters(results(batches)), row)
+    return answered.mapInArrow(results, row)
