@@ -10,7 +10,7 @@ from nosewise.llm.overlap import overlap_groups
 from nosewise.llm.packing import pack
 from nosewise.llm.quality import fit_quality, keep_good, measured
 from nosewise.llm.queries import quality_examples, tokenizer_file
-from nosewise.llm.repeats import kept_characters, repeated_passages
+from nosewise.llm.repeats import repeated_passages
 from nosewise.llm.tables import free_name, numbered, stored, without
 
 
@@ -44,9 +44,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents less passages of 200 bytes or more that occur elsewhere; those with nothing left go."""
     rest = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), "text")
-    found = kept_characters(repeated_passages(rest, "row", length=200), "row").where("not cut or trim(text) <> ''")
+    found = repeated_passages(rest, "row", length=200, as_text=True).where("not cut or trim(text) <> ''")
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return found.select(*(new[c].alias(c) if c in new else F.col(f"id.`{c}`") for c in docs.columns))
+    return found.select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
