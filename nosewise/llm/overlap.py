@@ -46,17 +46,32 @@ def _low_runs(batches: Iterator[pa.RecordBatch], size: int, below: np.uint64) ->
     """The runs of each text whose hash is low enough to be among the first of a set."""
     for b in batches:
         sets = rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size)
-        low = [own[:np.searchsorted(own, below)] for own in sets]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *low]).view(np.int64))], ["run"])
+        low = np.concatenate([np.zeros(0, np.uint64), *(own[:np.searchsorted(own, below)] for own in sets)])
+        runs, n = np.unique(low, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of runs that were dealt to one task, and keep the common ones."""
+    rows = [np.stack([c.to_numpy() for c in b.columns]) for b in batches if b.num_rows]
+    if rows:
+        run, n = np.concatenate(rows, axis=1)
+        order = np.argsort(run)
+        run, n = run[order], n[order]
+        first = np.flatnonzero(np.r_[True, run[1:] != run[:-1]])
+        total = np.add.reduceat(n, first)
+        keep = total >= least
+        yield pa.RecordBatch.from_arrays([pa.array(run[first][keep]), pa.array(total[keep])], ["run", "count"])
 
 
 def _commonness(texts: DataFrame, size: int, percent: int) -> np.ndarray:
     """How common the runs of each slot are, in the steps of COMMON; a table of fixed size."""
     below = np.uint64(min(1.0, 0.015 * (100 - percent)) * (2**64 - 2**12))
-    runs = texts.mapInArrow(partial(_low_runs, size=size, below=below), "run long")
+    runs = texts.mapInArrow(partial(_low_runs, size=size, below=below), "run long, n long")
+    counts = runs.repartition(tasks(texts.sparkSession), "run").mapInArrow(partial(_common_runs, least=COMMON[0]), "run long, count long")
     made: list[str] = []
     slot = F.shiftrightunsigned("run", 16).bitwiseAND(F.lit((1 << COMMON_SLOTS_LOG) - 1))
-    found = stored(runs.groupBy("run").count().where(F.col("count") >= COMMON[0]).select(slot.alias("slot"), "count"), "common", made)
+    found = stored(counts.select(slot.alias("slot"), "count"), "common", made)
     steps = sum(marked_slots(found.where(F.col("count") >= n), 1 << COMMON_SLOTS_LOG).astype(np.uint8) for n in COMMON)
     discard(texts.sparkSession, made)
     return steps
