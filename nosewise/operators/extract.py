@@ -112,9 +112,10 @@ def _tier(i: int) -> F.Column:
 
 
 def _from_description(word: str) -> F.Column:
-    m = F.regexp_extract(F.col("description"), rf"(?i)\b{word}\s+notes?\s+(?:are|is)\s+([^;.\n]*)", 1)
-    ok = F.regexp_like(F.col("description"), F.lit(rf"(?i)\b{word}\s+notes?\s+(?:are|is)\s+"))
-    return F.when(ok, F.replace(T.strip(m), F.lit(" and "), F.lit(", ")))
+    """The notes that a sentence names for a tier; text that just breaks off isn't such a sentence."""
+    sentence = rf"(?i)\b{word}\s+notes?\s+(?:are|is)\s+([^;.\n]*)[;.\n]"
+    notes = F.regexp_extract(F.col("description"), sentence, 1)
+    return F.when(F.regexp_like(F.col("description"), F.lit(sentence)), F.replace(T.strip(notes), F.lit(" and "), F.lit(", ")))
 
 
 @per_context

@@ -8,8 +8,6 @@ a fresh folder under the session's shared folder (spark.checkpoint.dir).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,6 +168,11 @@ def run_analyses(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return out.select(F.regexp_replace("analysis", "^analysis_", "").alias("analysis"), "rows")
 
 
+#: What report datasets read but the feature store doesn't keep. Datasets that rest on these come out empty.
+NOT_IN_STORE = {"country": "string", "price_eur": "double", "price_per_ml": "double", "rating": "double", "votes": "bigint",
+                "fragrance_family": "string"}
+
+
 def report_features(spark: SparkSession, data_dir: str, as_of: str, store_dir: str | None) -> DataFrame:
     """Features for the report: the stored feature table, else the feature store rows of the
     date joined to products and brands, else recomputed from the merged rows."""
@@ -185,6 +188,7 @@ def report_features(spark: SparkSession, data_dir: str, as_of: str, store_dir: s
             prods = spark.read.parquet(f"{store_dir}/warehouse/products").select("fragrance_id", "brand_id")
             brands = spark.read.parquet(f"{store_dir}/warehouse/brands").select("brand_id", "category")
             joined = fs.join(prods, "fragrance_id").join(brands, "brand_id")
+            joined = joined.select("*", *(F.lit(None).cast(t).alias(c) for c, t in NOT_IN_STORE.items() if c not in joined.columns))
             if not joined.isEmpty():
                 return joined
     return H.featured_rows(spark, data_dir, as_of)
@@ -215,9 +219,6 @@ def build_report_data(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
 # ------------------------------------------------------------------ the daily job
 
-STEPS = ["raw_stores", "fx_cache", "clean", "merged", "features", "warehouse", "analyses", "report"]
-
-
 def _prepare_stores(spark: SparkSession, data_dir: str, base: str) -> None:
     """Raw stores and reference tables the day reads, created from the data folder when absent."""
     ST.ensure_store(spark, data_dir, table_path(base, "raw_profiles"), "raw_profiles", ST.PROFILE_PARTITIONS)
@@ -227,18 +228,8 @@ def _prepare_stores(spark: SparkSession, data_dir: str, base: str) -> None:
         ST.ensure_store(spark, data_dir, table_path(base, t), t, [])
 
 
-def daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store_dir: str | None = None,
-              stop_after: str | None = None) -> DataFrame:
-    """The whole day: extract stored pages into the raw stores, refresh rates, clean, merge,
-    engineer features, load the warehouse and feature store, write analyses and report data.
-
-    Returns one row per output written with its row count. Reruns (also after a stop
-    at any step, see `stop_after`) give the same stores and rows.
-    """
-    base = _dir(spark, store_dir)
-    _prepare_stores(spark, data_dir, base)
-    out = []
-
+def _extract_pages(spark: SparkSession, data_dir: str, base: str, as_of: str) -> tuple[list, bool]:
+    """Extract the day's stored pages into the raw stores; also tells whether any profile was found."""
     prof_rows = P.profile_snapshot_rows(spark, data_dir, as_of).checkpoint(eager=True)
     S.upsert_rows(spark, table_path(base, "raw_profiles"),
                   prof_rows.drop("page_id").withColumn("fetched_at", ST._extraction_time()), ST.PROFILE_KEY,
@@ -248,65 +239,112 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, st
         S.upsert_rows(spark, table_path(base, "raw_offers"),
                       offer_rows.drop("page_id").withColumn("fetched_at", ST._extraction_time()), ST.OFFER_KEY,
                       ST.OFFER_PARTITIONS)
-    out += [("raw_profiles", read_table(spark, base, "raw_profiles").count()),
-            ("raw_offers", read_table(spark, base, "raw_offers").count())]
-    if prof_rows.isEmpty() or stop_after == "raw_stores":
-        return _rows(spark, out, "output")
+    return [(t, read_table(spark, base, t).count()) for t in ("raw_profiles", "raw_offers")], not prof_rows.isEmpty()
+
 
-    cache = spark.read.parquet(table_path(base, "fx_rates"))
+def _refresh_rates(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    path = table_path(base, "fx_rates")
     derived = FX.derive_rates(read_table(spark, data_dir, "fx_feeds"))
-    cache = S.replace_table(spark, table_path(base, "fx_rates"), FX.upsert_rate_days(cache, derived), reads_itself=True)
-    out.append(("fx_cache", FX.history_rows(cache).count()))
-    if stop_after == "fx_cache":
-        return _rows(spark, out, "output")
-
-    profiles = C.clean_profiles(read_table(spark, base, "raw_profiles"), keep_fetched_at=True)
-    offers = C.clean_offers(read_table(spark, base, "raw_offers"), cache, keep_fetched_at=True)
-    profiles = S.replace_table(spark, f"{base}/profiles", profiles, ["scrape_date"])
-    offers = S.replace_table(spark, f"{base}/offers", offers, ["scrape_date"])
-    out += [("profiles", profiles.count()), ("offers", offers.count())]
-    if stop_after == "clean":
-        return _rows(spark, out, "output")
-
-    merged = J.merge_offers_profiles(offers.drop("fetched_at"), profiles.drop("fetched_at"))
-    merged = S.replace_table(spark, f"{base}/merged", merged, ["scrape_date"])
-    out.append(("merged", merged.count()))
-    if stop_after == "merged":
-        return _rows(spark, out, "output")
-
-    origin = read_table(spark, base, "origin_lists")
+    cache = S.replace_table(spark, path, FX.upsert_rate_days(spark.read.parquet(path), derived), reads_itself=True)
+    return [("fx_cache", FX.history_rows(cache).count())]
+
+
+def _clean_snapshots(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    rates = spark.read.parquet(table_path(base, "fx_rates"))
+    cleaned = {"profiles": C.clean_profiles(read_table(spark, base, "raw_profiles"), keep_fetched_at=True),
+               "offers": C.clean_offers(read_table(spark, base, "raw_offers"), rates, keep_fetched_at=True)}
+    return [(name, S.replace_table(spark, f"{base}/{name}", rows, ["scrape_date"]).count()) for name, rows in cleaned.items()]
+
+
+def _merge_snapshots(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    offers, profiles = (S.read_stored(spark, f"{base}/{name}").drop("fetched_at") for name in ("offers", "profiles"))
+    merged = S.replace_table(spark, f"{base}/merged", J.merge_offers_profiles(offers, profiles), ["scrape_date"])
+    return [("merged", merged.count())]
+
+
+def _engineer_features(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
     # The model records which columns to prune; the stored table keeps them for the report.
-    features, model = FE.engineer(merged, origin, as_of, prune=False)
+    features, model = FE.engineer(S.read_stored(spark, f"{base}/merged"), read_table(spark, base, "origin_lists"), as_of, prune=False)
     features = S.replace_table(spark, f"{base}/features", features, ["scrape_date"])
     if model is not None:
         model.save(spark, f"{base}/feature_model")
-    out.append(("features", features.count()))
-    if stop_after == "features":
-        return _rows(spark, out, "output")
+    return [("features", features.count())]
 
+
+def _load_stores(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    profiles, offers, features = (S.read_stored(spark, f"{base}/{name}") for name in ("profiles", "offers", "features"))
     tables = load_warehouse_tables(spark, f"{base}/warehouse", profiles, offers)
-    out += [(name, df.count()) for name, df in tables.items()]
-    fs_rows = feature_store_rows(features, tables["products"], as_of)
-    S.merge_by_key(spark, f"{base}/feature_store", fs_rows, STORE_KEY, ["_market_order"], ["scrape_date"])
-    if stop_after == "warehouse":
-        return _rows(spark, out, "output")
+    S.merge_by_key(spark, f"{base}/feature_store", feature_store_rows(features, tables["products"], as_of), STORE_KEY,
+                   ["_market_order"], ["scrape_date"])
+    return [(name, df.count()) for name, df in tables.items()]
 
-    rows = FE.add_row_features(merged, origin, as_of).checkpoint(eager=True)
-    jobs = {f"analysis_{k}": v for k, v in analyses_from(rows).items()}
-    out += [tuple(r) for r in _write_named(spark, base, jobs, "output").collect()]
-    if stop_after == "analyses":
-        return _rows(spark, out, "output")
 
-    out += [tuple(r) for r in build_report_data(spark, base, as_of, base).collect()]
-    return _rows(spark, out, "output")
+def _analyse(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    merged = S.read_stored(spark, f"{base}/merged")
+    rows = FE.add_row_features(merged, read_table(spark, base, "origin_lists"), as_of).checkpoint(eager=True)
+    return S.write_tables(spark, {f"analysis_{name}": job for name, job in analyses_from(rows).items()}, base)
+
+
+def _report(spark: SparkSession, data_dir: str, base: str, as_of: str) -> list:
+    return [tuple(r) for r in build_report_data(spark, base, as_of, base).collect()]
+
+
+#: The steps after the pages are extracted; each reads what the ones before it stored.
+STEPS = {"fx_cache": _refresh_rates, "clean": _clean_snapshots, "merged": _merge_snapshots, "features": _engineer_features,
+         "warehouse": _load_stores, "analyses": _analyse, "report": _report}
+FINISHED_SCHEMA = "run_date string, step string, outputs array<struct<output: string, rows: bigint>>"
+
+
+def finished_steps(spark: SparkSession, store_dir: str, as_of: str) -> dict:
+    """The steps that the date's last run completed, each with the outputs it wrote and their row counts."""
+    path = f"{store_dir}/finished_steps"
+    if not S.table_exists(spark, path):
+        return {}
+    rows = S.read_stored(spark, path).where((F.col("run_date") == as_of) & F.col("step").isNotNull()).collect()
+    return {r["step"]: [tuple(o) for o in r["outputs"]] for r in rows}
+
+
+def _record(spark: SparkSession, base: str, as_of: str, finished: dict) -> None:
+    """Replace what is recorded of the date; other dates' records stay. A run that has just begun has one row without a step."""
+    rows = [(as_of, step, outputs) for step, outputs in finished.items()] or [(as_of, None, None)]
+    S.write_table(spark.createDataFrame(rows, FINISHED_SCHEMA), f"{base}/finished_steps", ["run_date"], touched_only=True)
+
+
+def _complete_day(spark: SparkSession, data_dir: str, as_of: str, base: str, finished: dict, stop_after: str | None) -> DataFrame:
+    """Do the steps that aren't finished, in order, recording each; one row per output of the day."""
+    if not finished:
+        _prepare_stores(spark, data_dir, base)
+        _record(spark, base, as_of, finished)
+        outputs, found = _extract_pages(spark, data_dir, base, as_of)
+        finished = {"raw_stores": outputs} | ({} if found else {step: [] for step in STEPS})
+        _record(spark, base, as_of, finished)
+    for step, job in STEPS.items():
+        if stop_after in finished:
+            break
+        if step not in finished:
+            finished[step] = job(spark, data_dir, base, as_of)
+            _record(spark, base, as_of, finished)
+    order = ["raw_stores", *STEPS]
+    return _rows(spark, [o for step in order for o in finished.get(step, [])], "output")
+
+
+def daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, store_dir: str | None = None,
+              stop_after: str | None = None) -> DataFrame:
+    """The whole day: extract stored pages into the raw stores, refresh rates, clean, merge,
+    engineer features, load the warehouse and feature store, write analyses and report data.
+
+    Returns one row per output written with its row count. A day without profile pages ends after the
+    raw stores. Reruns (also after a stop at any step, see `stop_after`) give the same stores and rows.
+    """
+    return _complete_day(spark, data_dir, as_of, _dir(spark, store_dir), {}, stop_after)
 
 
 def resume_daily_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                      store_dir: str | None = None) -> DataFrame:
-    """Complete a daily run that stopped partway: every step is keyed or a whole replacement,
-    so running the day again over the same stores converges to one uninterrupted run."""
-    return daily_run(spark, data_dir, as_of, store_dir)
-
+    """Complete a daily run that stopped partway: finished steps are skipped, the interrupted one is done anew.
 
-def years_since(as_of: str) -> int:
-    return dt.date.fromisoformat(as_of).year
+    Every step is keyed or a whole replacement, so a step that was cut off halfway leaves nothing
+    behind that its repetition doesn't put right. Returns the same rows as one uninterrupted run.
+    """
+    base = _dir(spark, store_dir)
+    return _complete_day(spark, data_dir, as_of, base, finished_steps(spark, base, as_of), None)

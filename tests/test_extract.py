@@ -40,6 +40,7 @@ def test_profile_round_trip(spark):
                          votes=[("love", "1.2k"), ("like", "40"), ("ok", "3"), ("dislike", "2"), ("hate", "1"), ("love", "7")],
                          wear=[("winter", "5"), ("spring", "6"), ("summer", "7"), ("fall", "8"), ("day", "9"), ("night", "10")])),
         (2, profile_page("A fragrance for men. Top notes are lemon and mint; middle notes are rose. Base notes is oak.")),
+        (3, profile_page("Top notes are fig; base notes are musk and")),
     ]
     df = spark.createDataFrame(pages, "page_id long, html string")
     parts = X.page_parts(df)
@@ -53,6 +54,7 @@ def test_profile_round_trip(spark):
     assert votes[1].votes_love == 7 and votes[1].votes_like == 40 and votes[1].wear_night == 10
     assert (b.year_raw, b.fragrance_family, b.gender_raw) == (None, None, "male")
     assert (b.top_notes_raw, b.middle_notes_raw, b.base_notes_raw) == ("lemon, mint", "rose", "oak")
+    assert (rows[3].top_notes_raw, rows[3].middle_notes_raw, rows[3].base_notes_raw) == ("fig", None, None)
     assert b.main_accords_raw is None and b.perfumers is None and votes[2].votes_love is None
 
 

@@ -37,3 +37,31 @@ def test_stored_tables_hold_the_rows_of_their_jobs(spark, data_root):
         assert stored.exceptAll(rows).count() == rows.exceptAll(stored).count() == 0
     dropped = spark.read.parquet(f"{base}/offers_dropped").first().dropped_rows
     assert dropped == read_table(spark, data, "raw_offers").count() - history.clean_offer_snapshots(spark, data).count()
+
+
+def test_a_resumed_day_skips_finished_steps(spark, data_root, monkeypatch):
+    data = f"{data_root}/sf0.001"
+    base = f"{spark.sparkContext.getCheckpointDir()}/day-{uuid.uuid4().hex}"
+    before = {r.output: r.rows for r in daily.daily_run(spark, data, store_dir=base, stop_after="merged").collect()}
+    assert list(before) == ["raw_profiles", "raw_offers", "fx_cache", "profiles", "offers", "merged"]
+
+    def again(*args):
+        raise AssertionError("a finished step was repeated")
+
+    monkeypatch.setattr(daily, "_extract_pages", again)
+    for step in ("fx_cache", "clean", "merged"):
+        monkeypatch.setitem(daily.STEPS, step, again)
+    after = {r.output: r.rows for r in daily.resume_daily_run(spark, data, store_dir=base).collect()}
+    assert before.items() < after.items() and after["features"] == after["merged"]
+    for step in ("features", "warehouse", "analyses", "report"):
+        monkeypatch.setitem(daily.STEPS, step, again)
+    assert {r.output: r.rows for r in daily.resume_daily_run(spark, data, store_dir=base).collect()} == after
+
+
+def test_report_from_the_feature_store(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    base = f"{spark.sparkContext.getCheckpointDir()}/report-{uuid.uuid4().hex}"
+    daily.load_warehouse(spark, data, base)
+    daily.load_feature_store(spark, data, "2026-04-25", base)
+    made = {r.dataset for r in daily.build_report_data(spark, data, "2026-04-25", base).collect()}
+    assert made == {"price_history", "sentiment_mix", "headline_counts"}
