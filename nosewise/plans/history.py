@@ -17,6 +17,8 @@ from nosewise.operators import clean as C
 from nosewise.operators import features as FE
 from nosewise.operators import joins as J
 from nosewise.operators import lookalikes as K
+from nosewise.operators import note_pairs as N
+from nosewise.operators import pricing as PR
 from nosewise.operators import warehouse as W
 from nosewise.session import new_run_dir
 from nosewise.sources.stores import table_exists
@@ -361,3 +363,37 @@ def cheaper_lookalikes(spark: SparkSession, data_dir: str, min_similarity: float
         (F.sum(F.col("price_per_ml").cast(A.DEC)).cast("double") / F.count("price_per_ml")).alias("price_per_ml"))
     products = latest.select("name", "brand", K.notes([f"own.{t}" for t in tiers]).alias("notes")).join(prices, ["name", "brand"])
     return K.cheaper_lookalikes(products.checkpoint(eager=True), min_similarity)
+
+
+# ------------------------------------------------------------------ price moves, forecasts and fair prices
+
+def brand_price_moves(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Which brands raise, lower or hold their prices in each market."""
+    return PR.brand_price_moves(price_facts(spark, data_dir), as_of, days)
+
+
+def arabic_brands_near_designer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arabic brands ranked by how near they price to designer brands, within each family."""
+    rows = FE.brand_origins(merge_snapshots(spark, data_dir), read_table(spark, data_dir, "origin_lists"))
+    return PR.arabic_brands_near_designer(rows)
+
+
+def forecast_prices(spark: SparkSession, data_dir: str, first_day: str = "2026-04-19") -> DataFrame:
+    """Each listing's expected price on the seven days from `first_day`."""
+    return PR.forecast_prices(price_facts(spark, data_dir).checkpoint(eager=True), first_day)
+
+
+def fair_unit_prices(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Which listings cost more or less per ml than such perfumes usually do; the fitted weights are saved."""
+    merged = FE.brand_origins(merge_snapshots(spark, data_dir), read_table(spark, data_dir, "origin_lists"))
+    rows = PR.unit_price_rows(merged).checkpoint(eager=True)
+    model = PR.fit_unit_prices(rows)
+    if model is None:
+        return rows.select(*PR.LISTING, "price_per_ml", F.lit(0.0).alias("fair_price_per_ml"), F.lit(0.0).alias("premium_pct"))
+    model.write().overwrite().save(f"{model_dir or new_run_dir(spark, 'unit-prices')}/unit_price_model")
+    return PR.fair_unit_prices(rows, model)
+
+
+def loved_note_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which two notes go together, and how perfumes with both are rated and loved."""
+    return N.loved_note_pairs(N.latest_profiles(profile_facts(spark, data_dir)).checkpoint(eager=True))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
 from nosewise.operators import joins as J
+from nosewise.operators import pricing as PR
 from nosewise.plans import history as H
 from nosewise.plans import pages as P
 from nosewise.session import new_run_dir
@@ -259,3 +260,12 @@ def _profile_checks() -> list:
 
 def _offer_checks() -> list:
     return [T.parse_price("price_raw").alias("price"), T.parse_stars("stars_raw").alias("stars")]
+
+
+def quarantine_odd_prices(spark: SparkSession, data_dir: str, factor: float = 3.0, store_dir: str | None = None) -> DataFrame:
+    """Set aside offers whose unit price is far from their product's median; the others are written as plausible offers."""
+    offers = PR.with_median_price(H.clean_offer_snapshots(spark, data_dir)).checkpoint(eager=True)
+    odd = PR.is_odd_price(factor)
+    S.replace_table(spark, _store(spark, store_dir, "offers_plausible"), offers.where(~odd).drop("median_price_per_ml"), ["scrape_date"])
+    out = S.replace_table(spark, _store(spark, store_dir, "offers_quarantined"), offers.where(odd), ["scrape_date"])
+    return out.select("scrape_date", "country", "name", "brand", "price_eur", "bottle_size_ml", "price_per_ml", "median_price_per_ml", "listing_url")
