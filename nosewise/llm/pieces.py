@@ -91,3 +91,25 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
     row = StructType([StructField(id_col, docs.schema[id_col].dataType), *StructType.fromDDL(
         "chunk int, first_token long, n_tokens long, ids binary, restored boolean")])
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(partial(_encoded, model=model), row)
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
+    known = words(model)
+    for batch in batches:
+        texts = [known.decode(ids.as_py() or b"") for ids in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["id", "chunk", "part"])
+
+
+def decode(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
+    """Whole texts from the rows that `encode` gave for them, in any order: the id column and text.
+
+    Chunks are decoded wherever their rows lie; only their characters meet, joined by the spaces that parted them.
+    Texts without tokens (null or empty before) come back empty, and without rows there are no texts. A ▁ in the
+    original comes back as a space, since the model takes the two for the same. Rows repeated in full count once.
+    Different texts need different ids: number them first where ids repeat.
+    """
+    with_package(encoded.sparkSession)
+    row = StructType([StructField(id_col, encoded.schema[id_col].dataType), *StructType.fromDDL("chunk int, part string")])
+    parts = encoded.select(F.col(id_col), "chunk", "ids").mapInArrow(partial(_decoded, model=model), row)
+    in_order = F.array_sort(F.collect_set(F.struct("chunk", "part")))
+    return parts.groupBy(id_col).agg(F.array_join(F.transform(in_order, lambda p: p["part"]), " ").alias("text"))

@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import numpy as np
 from hypothesis import given, settings
@@ -27,3 +28,15 @@ def test_chunks_of_giant_texts(spark, monkeypatch):
         assert np.frombuffer(b"".join(r.ids for r in own), "<u2").tolist() == pieces.words(PATH).model.encode(t or "")
         assert all(r.restored for r in own) and [r.first_token for r in own] == np.cumsum([0, *(r.n_tokens for r in own)]).tolist()[:-1]
     assert sum(r.doc_id == 2 for r in rows) > 2
+
+
+def test_stored_ids_turn_back_into_whole_texts(spark):
+    texts = [None, "", " ", "word " * 30_000, "one two", "one two", "日本 é🙂\n\tx  y " * 9000, "no-space" * 20_000]
+    docs = spark.createDataFrame([(i, t, -1) for i, t in enumerate(texts)], "key long, text string, chunk int")
+    path = f"{spark.sparkContext.getCheckpointDir()}/ids-{uuid.uuid4().hex}"
+    pieces.encode(docs, PATH, "key").orderBy("n_tokens").write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert {r.key: r.text for r in pieces.decode(stored, PATH, "key").collect()} == {i: t or "" for i, t in enumerate(texts)}
+    repeated = pieces.decode(stored.union(stored), PATH, "key")
+    assert {r.key: r.text for r in repeated.collect()} == {i: t or "" for i, t in enumerate(texts)}
+    assert pieces.decode(stored.limit(0), PATH, "key").isEmpty()
