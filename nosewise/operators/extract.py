@@ -302,3 +302,11 @@ def card_prices_text_order(cards: DataFrame) -> DataFrame:
     p4 = found(rf"(AED[  ]?{amount})")
     p5 = found(rf"(\$[  ]?{amount})")
     return cards.select("page_id", "position", F.coalesce(p1, p2, p3, p4, p5).alias("price_raw"))
+
+
+def extraction_time() -> F.Column:
+    """Fetch time recorded for rows extracted from stored pages: the start of their scrape day.
+
+    Deterministic, so re-running an extraction stores identical rows.
+    """
+    return F.to_timestamp(F.col("scrape_date"), "yyyy-MM-dd").cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nosewise.operators import analytics as A
 from nosewise.operators import clean as C
+from nosewise.operators import extract as X
 from nosewise.operators import features as FE
 from nosewise.operators import joins as J
 from nosewise.operators import warehouse as W
@@ -232,12 +233,12 @@ def _extract_pages(spark: SparkSession, data_dir: str, base: str, as_of: str) ->
     """Extract the day's stored pages into the raw stores; also tells whether any profile was found."""
     prof_rows = P.profile_snapshot_rows(spark, data_dir, as_of).checkpoint(eager=True)
     S.upsert_rows(spark, table_path(base, "raw_profiles"),
-                  prof_rows.drop("page_id").withColumn("fetched_at", ST._extraction_time()), ST.PROFILE_KEY,
+                  prof_rows.drop("page_id").withColumn("fetched_at", X.extraction_time()), ST.PROFILE_KEY,
                   ST.PROFILE_PARTITIONS)
     offer_rows = P.offer_snapshot_rows(spark, data_dir, as_of).checkpoint(eager=True)
     if not offer_rows.isEmpty():
         S.upsert_rows(spark, table_path(base, "raw_offers"),
-                      offer_rows.drop("page_id").withColumn("fetched_at", ST._extraction_time()), ST.OFFER_KEY,
+                      offer_rows.drop("page_id").withColumn("fetched_at", X.extraction_time()), ST.OFFER_KEY,
                       ST.OFFER_PARTITIONS)
     return [(t, read_table(spark, base, t).count()) for t in ("raw_profiles", "raw_offers")], not prof_rows.isEmpty()
 

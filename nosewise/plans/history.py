@@ -135,9 +135,15 @@ def scaled_value_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*KEY_COLUMNS, FE.value_score().alias("value_score"))
 
 
+def _fitted_columns(rows: DataFrame) -> DataFrame:
+    """Only what the feature model is fitted on, so that no texts are stored with it."""
+    wanted = ["scrape_date", "gender", "brand_origin", "fragrance_family", *FE.SCALED, *FE.PRUNE_CANDIDATES]
+    return rows.select(*(c for c in wanted if c in rows.columns)).checkpoint(eager=True)
+
+
 def correlated_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Which numeric feature columns are dropped for near-duplicate information."""
-    rows = featured_rows(spark, data_dir, as_of).checkpoint(eager=True)
+    rows = _fitted_columns(featured_rows(spark, data_dir, as_of))
     stats = FE.scale_stats(rows).first().asDict()
     model = {c: {"min": stats[f"{c}__min"], "max": stats[f"{c}__max"], "mean": stats[f"{c}__mean"]}
              for c in FE.SCALED if stats[f"{c}__min"] is not None}
@@ -152,7 +158,7 @@ def fit_feature_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
 
     The state is written to `save_to`, by default a fresh folder under the shared folder.
     """
-    rows = featured_rows(spark, data_dir, as_of).checkpoint(eager=True)
+    rows = _fitted_columns(featured_rows(spark, data_dir, as_of))
     if before is not None:
         rows = rows.where(F.col("scrape_date") < F.lit(before).cast("date"))
     model = FE.fit(rows)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nosewise.functions import text as T
+from nosewise.operators import extract as X
 from nosewise.operators import joins as J
 from nosewise.operators import pricing as PR
 from nosewise.plans import history as H
@@ -114,14 +115,6 @@ def upsert_offer_snapshots(spark: SparkSession, data_dir: str, store_dir: str |
     return out.select(*RAW_OFFER_ORDER)
 
 
-def _extraction_time() -> F.Column:
-    """Fetch time recorded for rows extracted from stored pages: the start of their scrape day.
-
-    Deterministic, so re-running an extraction stores identical rows.
-    """
-    return F.to_timestamp(F.col("scrape_date"), "yyyy-MM-dd").cast("timestamp_ntz")
-
-
 RAW_OFFER_ORDER = ["scrape_date", "country", "currency", "name", "brand", "category", "price_raw", "bottle_size_raw",
                    "stars_raw", "reviews_raw", "title_raw", "listing_url", "availability", "fetched_at", "batch_id"]
 
@@ -132,7 +125,7 @@ def extract_profile_snapshots(spark: SparkSession, data_dir: str, date: str | No
     rows = P.profile_snapshot_rows(spark, data_dir, date).checkpoint(eager=True)
     path = _store(spark, store_dir, "raw_profiles")
     ensure_store(spark, data_dir, path, "raw_profiles", PROFILE_PARTITIONS)
-    batch = rows.drop("page_id").withColumn("fetched_at", _extraction_time())
+    batch = rows.drop("page_id").withColumn("fetched_at", X.extraction_time())
     S.upsert_rows(spark, path, batch, PROFILE_KEY, PROFILE_PARTITIONS)
     return rows
 
@@ -143,7 +136,7 @@ def extract_offer_snapshots(spark: SparkSession, data_dir: str, date: str | None
     rows = P.offer_snapshot_rows(spark, data_dir, date).checkpoint(eager=True)
     path = _store(spark, store_dir, "raw_offers")
     ensure_store(spark, data_dir, path, "raw_offers", OFFER_PARTITIONS)
-    batch = rows.drop("page_id").withColumn("fetched_at", _extraction_time())
+    batch = rows.drop("page_id").withColumn("fetched_at", X.extraction_time())
     S.upsert_rows(spark, path, batch, OFFER_KEY, OFFER_PARTITIONS)
     return rows
 

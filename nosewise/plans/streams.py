@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nosewise.operators.analytics import pick_per_key
 from nosewise.operators.clean import OFFER_COLUMNS, PROFILE_COLUMNS
 from nosewise.operators.extract import RAW_PROFILE_OUTPUT
+from nosewise.plans.stores import PROFILE_PARTITIONS, ensure_store
 from nosewise.session import new_run_dir
 from nosewise.sources.stores import read_stored
 from nosewise.sources.tables import read_table, table_path
@@ -46,8 +47,10 @@ def streaming_price_history(spark: SparkSession, data_dir: str, work_dir: str |
 
 def streaming_page_extract(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                            max_files: int | None = None) -> DataFrame:
-    """Profile rows extracted from stored pages as they arrive, one per usable catalog page."""
+    """Profile rows extracted from stored pages as they arrive, one per usable catalog page, also kept in the raw profile store."""
     w = _work(spark, work_dir, "page-stream")
+    store = f"{w}/raw_profiles"
+    ensure_store(spark, data_dir, store, "raw_profiles", PROFILE_PARTITIONS)
     I.page_extract(spark, table_path(data_dir, "product_pages"), read_table(spark, data_dir, "perfume_catalog"),
-                   f"{w}/rows", f"{w}/checkpoint", max_files)
+                   f"{w}/rows", f"{w}/checkpoint", max_files, profile_store=store)
     return pick_per_key(read_stored(spark, f"{w}/rows"), ["page_id"], ["batch_id"]).select(*RAW_PROFILE_OUTPUT)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from nosewise.operators import clean as C
 from nosewise.operators import extract as X
+from nosewise.operators.analytics import pick_per_key
 from nosewise.sources import stores as S
 
 OFFER_KEY = ["scrape_date", "country", "name", "brand"]
@@ -90,11 +91,13 @@ def profile_upsert(spark: SparkSession, source: str, table: str, checkpoint: str
 
 
 def page_extract(spark: SparkSession, source: str, catalog: DataFrame, table: str, checkpoint: str,
-                 max_files: int | None = None) -> None:
+                 max_files: int | None = None, profile_store: str | None = None) -> None:
     """Extract raw profile rows from arriving stored pages; each page yields at most one row.
 
     Each micro-batch writes a partition of its own, named by its number, and leaves the others
-    alone. A batch replayed after a failure replaces its partition.
+    alone. A batch replayed after a failure replaces its partition. With `profile_store`, all rows
+    extracted so far for the batch's dates are then upserted into that raw profile store, so it
+    ends the same wherever one batch ends and the next begins.
     """
     schema = spark.read.parquet(source).schema
     stream = read_stream(spark, source, schema, max_files)
@@ -102,5 +105,10 @@ def page_extract(spark: SparkSession, source: str, catalog: DataFrame, table: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = X.profile_rows(batch, catalog).withColumn("batch_id", F.lit(batch_id).cast("long"))
         S.write_table(rows, table, ["batch_id"], touched_only=True)
+        if profile_store:
+            extracted = S.read_stored(spark, table)
+            of_days = S.touched_partitions(extracted, extracted.where(F.col("batch_id") == batch_id), ["scrape_date"])
+            snapshots = pick_per_key(of_days, ["page_id"], ["batch_id"]).drop("page_id", "batch_id")
+            S.upsert_rows(spark, profile_store, snapshots.withColumn("fetched_at", X.extraction_time()), PROFILE_KEY, ["scrape_date"])
 
     _run(stream, handle, checkpoint)

@@ -3,9 +3,8 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from nosewise.operators import analytics as A
+from nosewise.plans import history
 
 
 def test_quantiles_within_rank_tolerance(spark):
@@ -29,9 +28,15 @@ def test_quantiles_within_rank_tolerance(spark):
         assert got[g].q1 <= got[g].median <= got[g].q3 <= got[g].p90
 
 
-def test_distinct_counts_within_five_percent(spark):
-    rows = [(f"p{i % 3000}", f"b{i % 7}") for i in range(30000)]
-    df = spark.createDataFrame(rows, "name string, brand string")
-    exact = len(set(rows))
-    approx = df.agg(F.approx_count_distinct(F.struct("name", "brand"), 0.01)).first()[0]
-    assert abs(approx - exact) <= 0.05 * exact
+def test_distinct_counts_within_five_percent(spark, data_root):
+    data = f"{data_root}/sf0.01"
+    got = {str(r.scrape_date): r for r in history.approx_distinct_counts(spark, data).collect()}
+    exact = {}
+    for table, columns in (("raw_offers", ("name", "brand")), ("raw_offers", ("name", "brand", "country")), ("raw_profiles", ("name", "brand"))):
+        for r in spark.read.parquet(f"{data}/{table}.parquet").select("scrape_date", *columns).collect():
+            exact.setdefault(r.scrape_date, {}).setdefault((table, len(columns)), set()).add(tuple(r)[1:])
+    assert got.keys() == exact.keys()
+    for day, row in got.items():
+        for found, key in zip(tuple(row)[1:], (("raw_offers", 2), ("raw_offers", 3), ("raw_profiles", 2))):
+            n = len(exact[day].get(key, ()))
+            assert abs(found - n) <= 0.05 * n

@@ -5,7 +5,8 @@ import uuid
 
 from nosewise.operators import analytics as A
 from nosewise.operators import clean as C
-from nosewise.plans import streams
+from nosewise.plans import stores, streams
+from nosewise.sources.stores import read_stored
 from nosewise.streaming import ingest as I
 
 RAW = ("scrape_date string, country string, currency string, name string, brand string, category string, "
@@ -74,3 +75,7 @@ def test_pages_are_extracted_once_across_restarts(spark, data_root):
     again = streams.streaming_page_extract(spark, data, work).collect()
     assert once and len({r.page_id for r in once}) == len(once)
     assert sorted(once, key=lambda r: r.page_id) == sorted(again, key=lambda r: r.page_id)
+    stores.extract_profile_snapshots(spark, data, store_dir=f"{work}/at-once")
+    stored, expected = (read_stored(spark, f"{work}/{folder}raw_profiles") for folder in ("", "at-once/"))
+    expected = expected.select(*stored.columns)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
