@@ -224,40 +224,55 @@ def profile_rows(pages: DataFrame, catalog: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ search pages
 
-CARD_SCHEMA = (
-    "page_id bigint, position int, title string, card_text string, card_html string, "
-    "price_candidates array<string>, first_a_price string, size_badges array<string>, title_raw string, "
-    "stars array<string>, reviews array<string>"
-)
-CARD_FIELDS = ["position", "title", "card_text", "card_html", "price_candidates", "first_a_price",
-               "size_badges", "title_raw", "stars", "reviews"]
+#: Text pieces of a result card, and the columns of its page that go with them.
+CARD_PIECES = {
+    "title": "string", "card_text": "string", "card_html": "string", "price_candidates": "array<string>",
+    "first_a_price": "string", "size_badges": "array<string>", "title_raw": "string", "stars": "array<string>",
+    "reviews": "array<string>",
+}
+CARD_CARRY = ["page_id", "scrape_date", "country", "name", "brand", "url"]
+#: Cards leave a Python task in batches of about so many characters of page markup.
+BATCH_CHARS = 4_000_000
 
 
-CARD_CARRY = ["page_id", "scrape_date", "country", "name", "brand", "url"]
+def _card_batches(max_cards, pieces):
+    import pyarrow as pa
+
+    types = {"string": pa.string(), "array<string>": pa.list_(pa.string())}
 
+    def rows(batch, pages, cards):
+        carried = batch.select(CARD_CARRY).take(pa.array(pages, pa.int64()))
+        read = [pa.array([c[p] for c in cards], types[CARD_PIECES[p]]) for p in pieces]
+        position = pa.array([c["position"] for c in cards], pa.int32())
+        return pa.RecordBatch.from_arrays([*carried.columns, position, *read], names=[*CARD_CARRY, "position", *pieces])
 
-def _card_batches(max_cards):
     def run(batches):
-        for pdf in batches:
-            rows = []
-            for i, html in enumerate(pdf["html"]):
-                meta = {c: pdf[c].iat[i] for c in CARD_CARRY}
-                for c in H.search_page_cards(html, max_cards):
-                    c.update(meta)
-                    rows.append(c)
-            yield pd.DataFrame(rows, columns=[*CARD_CARRY, *CARD_FIELDS])
+        for batch in batches:
+            pages, cards, chars = [], [], 0
+            for i, html in enumerate(batch.column("html")):
+                html = html.as_py() or ""
+                found = H.search_page_cards(html, max_cards, pieces)
+                pages += [i] * len(found)
+                cards += found
+                chars += len(html)
+                if chars >= BATCH_CHARS:
+                    yield rows(batch, pages, cards)
+                    pages, cards, chars = [], [], 0
+            yield rows(batch, pages, cards)
     return run
 
 
-def card_pieces(search_pages: DataFrame, max_cards: int = 60) -> DataFrame:
-    """One row per result card (first `max_cards` per page) with its text pieces.
+def card_pieces(search_pages: DataFrame, max_cards: int = 60, pieces: list | None = None) -> DataFrame:
+    """One row per result card (first `max_cards` per page) with its text pieces: all, or those named.
 
-    The page's own columns travel through the Python pass, so pages are scanned once.
+    The page's own columns travel through the Python pass, so pages are scanned once. Spark can't see which pieces
+    are used later; naming them saves reading and moving the others.
     """
     ship_package(search_pages.sparkSession)
-    schema = ("page_id bigint, scrape_date date, country string, name string, brand string, url string, "
-              + CARD_SCHEMA.split(", ", 1)[1])
-    return spread(search_pages.select(*CARD_CARRY, "html")).mapInPandas(_card_batches(max_cards), schema)
+    pieces = list(pieces or CARD_PIECES)
+    schema = ("page_id bigint, scrape_date date, country string, name string, brand string, url string, position int, "
+              + ", ".join(f"{p} {CARD_PIECES[p]}" for p in pieces))
+    return spread(search_pages.select(*CARD_CARRY, "html")).mapInArrow(_card_batches(max_cards, pieces), schema)
 
 
 def search_result_cards(cards: DataFrame) -> DataFrame:

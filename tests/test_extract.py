@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from nosewise.functions import html as H
@@ -126,3 +127,27 @@ def test_absent_vote_labels_give_null(spark):
     widgets = spark.createDataFrame([((("rating", [(["love"], "968")])),)], "w struct<label:string,blocks:array<struct<labels:array<string>,count:string>>>")
     got = widgets.select(*(_vote_text(F.col("w"), x, ["love", "hate"]).alias(x) for x in ("love", "hate"))).first()
     assert tuple(got) == ("968", None)
+
+
+def _shape(node):
+    return node if isinstance(node, str) else (node.tag, node.attrs, node.start, node.end, [_shape(c) for c in node.children])
+
+
+def test_usual_markup_gives_the_tree_of_the_tolerant_parser():
+    page = ("<!DOCTYPE html><p class='a b'>Oud &amp; <br>x</p>\n<!-- c -->y<script>if (a<b) '</p>'</script>"
+            '<div data-x="<1>" hidden><i>z</div></b>&lt')
+    assert H._regular_tree(page) is not None
+    assert _shape(H.parse(page)) == _shape(H._tolerant_tree(page))
+    for odd in ("a < b<p>", "<p a='1'b=2>x", "<script>no end", "<p\u00a0q>x"):
+        assert H._regular_tree(odd) is None or _shape(H._regular_tree(odd)) == _shape(H._tolerant_tree(odd))
+
+
+def test_cards_leave_in_small_batches_with_the_named_pieces_only(monkeypatch):
+    monkeypatch.setattr(X, "BATCH_CHARS", 200)
+    html = '<div data-component-type="s-search-result"><h2>Oud</h2></div>' * 3
+    pages = pa.RecordBatch.from_pylist([
+        {"page_id": i, "scrape_date": None, "country": "USA", "name": "Oud", "brand": "B", "url": "u", "html": html} for i in range(9)])
+    batches = [b for b in X._card_batches(2, ["title"])([pages]) if b.num_rows]
+    assert max(b.num_rows for b in batches) <= 4 and sum(b.num_rows for b in batches) == 18
+    assert batches[0].schema.names == [*X.CARD_CARRY, "position", "title"]
+    assert [(r["page_id"], r["position"], r["title"]) for b in batches for r in b.to_pylist()][:3] == [(0, 0, "Oud"), (0, 1, "Oud"), (1, 0, "Oud")]
