@@ -48,26 +48,31 @@ def profile_snapshot_rows(spark: SparkSession, data_dir: str, date: str | None =
     return X.profile_rows(pages, read_table(spark, data_dir, "perfume_catalog"))
 
 
-def _cards(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+#: The pieces of a card that matching reads, and those that an offer row is read from.
+MATCHED = ["title", "card_text", "size_badges"]
+OFFERED = [*MATCHED, "price_candidates", "title_raw", "stars", "reviews"]
+
+
+def _cards(spark: SparkSession, data_dir: str, pieces: list | None = None, date: str | None = None) -> DataFrame:
     pages = read_table(spark, data_dir, "search_pages")
     if date:
         pages = pages.where(F.col("scrape_date") == F.lit(date).cast("date"))
-    return X.card_pieces(pages)
+    return X.card_pieces(pages, pieces=pieces)
 
 
 def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 60 result cards of every stored search page."""
-    return X.search_result_cards(_cards(spark, data_dir))
+    return X.search_result_cards(_cards(spark, data_dir, ["title", "card_text", "card_html"]))
 
 
 def card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The displayed price of each result card."""
-    return X.card_prices(_cards(spark, data_dir))
+    return X.card_prices(_cards(spark, data_dir, ["price_candidates"]))
 
 
 def card_prices_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older text-pattern price of each result card."""
-    return X.card_prices_text_order(_cards(spark, data_dir))
+    return X.card_prices_text_order(_cards(spark, data_dir, ["card_text", "first_a_price"]))
 
 
 def search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +102,7 @@ def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score of every titled card against its page's product."""
-    return M.candidate_scores(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))
+    return M.candidate_scores(_cards(spark, data_dir, MATCHED), read_table(spark, data_dir, "perfume_catalog"))
 
 
 def best_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def rule_based_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_snapshot_rows(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Raw offer rows read from the best-matching card of each search page."""
-    return M.offer_rows(_cards(spark, data_dir, date), read_table(spark, data_dir, "perfume_catalog"))
+    return M.offer_rows(_cards(spark, data_dir, OFFERED, date), read_table(spark, data_dir, "perfume_catalog"))
 
 
 def ounce_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
