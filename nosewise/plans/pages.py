@@ -87,12 +87,12 @@ def match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes stated by each result card."""
-    return M.card_sizes(_cards(spark, data_dir))
+    return M.card_sizes(_cards(spark, data_dir, ["title", "size_badges"]))
 
 
 def size_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size fit of each result card against the searched product."""
-    return M.size_verdicts(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))
+    return M.size_verdicts(_cards(spark, data_dir, ["title", "size_badges"]), read_table(spark, data_dir, "perfume_catalog"))
 
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
