@@ -113,7 +113,7 @@ def best_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older rule-based card pick per search page."""
-    return M.rule_matches(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))
+    return M.rule_matches(_cards(spark, data_dir, ["title", "card_text"]), read_table(spark, data_dir, "perfume_catalog"))
 
 
 def offer_snapshot_rows(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
