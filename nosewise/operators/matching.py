@@ -178,7 +178,8 @@ def rejection_reason(n: F.Column, bundle_lines: list | None = None) -> F.Column:
 
 
 def rejected_listings(cards: DataFrame, bundle_lines: list | None = None) -> DataFrame:
-    return cards.select("page_id", "position", rejection_reason(normalized_card_text(), bundle_lines).alias("reason"))
+    texts = cards.select("page_id", "position", normalized_card_text().alias("text"))  # a column, so that it's made once
+    return texts.select("page_id", "position", rejection_reason(F.col("text"), bundle_lines).alias("reason"))
 
 
 def one_spaced(c: F.Column) -> F.Column:

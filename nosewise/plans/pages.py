@@ -97,7 +97,7 @@ def size_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why a result card is not a single perfume bottle, if it is not."""
-    return M.rejected_listings(_cards(spark, data_dir))
+    return M.rejected_listings(_cards(spark, data_dir, ["title", "card_text"]))
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

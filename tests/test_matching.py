@@ -116,3 +116,8 @@ def test_brands_with_signs_and_accents(spark):
     one = spark.createDataFrame([("Ash & Élan", "ASH &  ÉLAN Oud 100 ml"), ("&", "any card"), ("O’Hara", "OHARA no 1")], "brand string, card string")
     words = [M.one_spaced(T.normalize_listing_text(c)) for c in ("brand", "card")]
     assert [r[0] for r in one.select((words[0] != "") & F.contains(words[1], words[0])).collect()] == [True, False, True]
+
+
+def test_a_rejected_card_has_its_text_normalised_once(spark):
+    plan = M.rejected_listings(_cards(spark, ["Creed Aventus vial"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("translate(") == 1
