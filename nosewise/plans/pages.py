@@ -107,7 +107,7 @@ def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_card_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best card of each search page scoring at least 2."""
-    scored = M.scored_cards(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))
+    scored = M.scored_cards(_cards(spark, data_dir, MATCHED), read_table(spark, data_dir, "perfume_catalog"))
     return M.best_matches(scored)
 
 
@@ -128,4 +128,4 @@ def ounce_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_brand_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best card of each search page when brands are normalised like the card text."""
-    return M.normalized_brand_matches(_cards(spark, data_dir), read_table(spark, data_dir, "perfume_catalog"))
+    return M.normalized_brand_matches(_cards(spark, data_dir, MATCHED), read_table(spark, data_dir, "perfume_catalog"))
