@@ -89,10 +89,10 @@ def test_round_half_even(spark):
 
 
 def test_listing_texts_keep_a_space_for_each_sign(spark):
-    # Made-up listings: signs that are translated, others that only the pattern knows, and both apostrophes.
+    # Made-up listings: ASCII and other signs, and both apostrophes.
     texts = ["L'Homme’s \"Oud\" (100\u00a0ml) – $5.00/Oz\t№5", "ÉLAN & Co_\\^`|~ 😀x", "", None]
     made = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     plain = lambda t: None if t is None else re.sub(r"[^a-z0-9\s]", " ", re.sub("['’]", "", t.lower()), flags=re.ASCII)
     assert [r.t for r in made.select("i", T.normalize_listing_text("t").alias("t")).orderBy("i").collect()] == [plain(t) for t in texts]
-    plan = made.select(T.normalize_listing_text("t"))._jdf.queryExecution().optimizedPlan().toString()
+    plan = made.select(T.normalize_listing_text("t").alias("t"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_replace") == 1
