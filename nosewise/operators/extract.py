@@ -236,29 +236,22 @@ BATCH_CHARS = 4_000_000
 
 
 def _card_batches(max_cards, pieces):
-    import pyarrow as pa
-
-    types = {"string": pa.string(), "array<string>": pa.list_(pa.string())}
-
-    def rows(batch, pages, cards):
-        carried = batch.select(CARD_CARRY).take(pa.array(pages, pa.int64()))
-        read = [pa.array([c[p] for c in cards], types[CARD_PIECES[p]]) for p in pieces]
-        position = pa.array([c["position"] for c in cards], pa.int32())
-        return pa.RecordBatch.from_arrays([*carried.columns, position, *read], names=[*CARD_CARRY, "position", *pieces])
+    def rows(pdf, pages, cards):
+        carried = pdf[CARD_CARRY].iloc[pages].reset_index(drop=True)
+        return pd.concat([carried, pd.DataFrame(cards, columns=["position", *pieces])], axis=1)
 
     def run(batches):
-        for batch in batches:
+        for pdf in batches:
             pages, cards, chars = [], [], 0
-            for i, html in enumerate(batch.column("html")):
-                html = html.as_py() or ""
+            for i, html in enumerate(pdf["html"]):
                 found = H.search_page_cards(html, max_cards, pieces)
                 pages += [i] * len(found)
                 cards += found
-                chars += len(html)
+                chars += len(html or "")
                 if chars >= BATCH_CHARS:
-                    yield rows(batch, pages, cards)
+                    yield rows(pdf, pages, cards)
                     pages, cards, chars = [], [], 0
-            yield rows(batch, pages, cards)
+            yield rows(pdf, pages, cards)
     return run
 
 
@@ -272,7 +265,7 @@ def card_pieces(search_pages: DataFrame, max_cards: int = 60, pieces: list | Non
     pieces = list(pieces or CARD_PIECES)
     schema = ("page_id bigint, scrape_date date, country string, name string, brand string, url string, position int, "
               + ", ".join(f"{p} {CARD_PIECES[p]}" for p in pieces))
-    return spread(search_pages.select(*CARD_CARRY, "html")).mapInArrow(_card_batches(max_cards, pieces), schema)
+    return spread(search_pages.select(*CARD_CARRY, "html")).mapInPandas(_card_batches(max_cards, pieces), schema)
 
 
 def search_result_cards(cards: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import functions as F
 
 from nosewise.functions import html as H
@@ -145,9 +145,9 @@ def test_usual_markup_gives_the_tree_of_the_tolerant_parser():
 def test_cards_leave_in_small_batches_with_the_named_pieces_only(monkeypatch):
     monkeypatch.setattr(X, "BATCH_CHARS", 200)
     html = '<div data-component-type="s-search-result"><h2>Oud</h2></div>' * 3
-    pages = pa.RecordBatch.from_pylist([
+    pages = pd.DataFrame([
         {"page_id": i, "scrape_date": None, "country": "USA", "name": "Oud", "brand": "B", "url": "u", "html": html} for i in range(9)])
-    batches = [b for b in X._card_batches(2, ["title"])([pages]) if b.num_rows]
-    assert max(b.num_rows for b in batches) <= 4 and sum(b.num_rows for b in batches) == 18
-    assert batches[0].schema.names == [*X.CARD_CARRY, "position", "title"]
-    assert [(r["page_id"], r["position"], r["title"]) for b in batches for r in b.to_pylist()][:3] == [(0, 0, "Oud"), (0, 1, "Oud"), (1, 0, "Oud")]
+    batches = [b for b in X._card_batches(2, ["title"])([pages]) if len(b)]
+    assert max(map(len, batches)) <= 4 and sum(map(len, batches)) == 18
+    assert [*batches[0]] == [*X.CARD_CARRY, "position", "title"]
+    assert [(r["page_id"], r["position"], r["title"]) for b in batches for r in b.to_dict("records")][:3] == [(0, 0, "Oud"), (0, 1, "Oud"), (1, 0, "Oud")]
