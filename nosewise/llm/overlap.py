@@ -2,16 +2,19 @@
 
 1. Each set is ordered by hash, but runs that are common in the corpus come last. Two sets that are
    similar enough share a run among the first few of that order, so common passages bring few texts
-   together. Only runs with low hashes can be among the first, so only those are counted.
+   together. Runs with low hashes are counted first. The others are counted only in texts that have
+   too few rare ones among those, as near copies do.
 2. Texts that share such a run form a tile, in bands of size; only near bands can match.
-3. Hashed bitmaps bound each pair's overlap from above by counting bits. The pairs left are
+3. At the first run that two sets share, all they have in common is still to come. So what is left of either
+   set from there on bounds their overlap. A near copy's own changes stand first in its set and lower that
+   bound, which keeps apart copies of one text that have changed too much.
+4. Hashed bitmaps bound each pair's overlap once more by counting bits. The pairs left are
    decided by intersecting the whole sorted sets.
-4. Each text is first compared with one neighbour from all its tiles, which joins most copies to their
-   group. Then come the other neighbours, where they belong to other groups. The order by size is blurred in
-   several ways, so texts that share many tiles meet different neighbours there. At last the texts outside
-   a tile's largest group are compared with texts of other groups there: first with the likeliest of each
-   group, then, if they still stand apart, with all. So no link between groups is lost, and a large group
-   of copies never gives all its pairs.
+5. Each text is first compared with one neighbour from each of its tiles, and with the text there that has the
+   fewest changes of its own: whatever is similar to any copy is most likely similar to that one. The order by
+   size is blurred in several ways, so texts that share many tiles meet different neighbours there. Then the
+   texts outside a tile's largest group are compared with all texts of other groups there. So no link between
+   groups is lost, and a large group of copies never gives all its pairs.
 """
 
 from __future__ import annotations
@@ -36,18 +39,31 @@ COMMON = 8, 64, 512, 4096
 COMMON_SLOTS_LOG = 24
 BITMAP_BITS = 1024
 SUSPECT_SLOTS_LOG = 23
-#: With how many following texts of a tile each one is compared in the first round.
-NEIGHBOURS = 1
 #: In how many orders the texts of tiles stand, so that texts that share all tiles meet few others in all.
 ORDERS = 4
 
 
-def _low_runs(batches: Iterator[pa.RecordBatch], size: int, below: np.uint64) -> Iterator[pa.RecordBatch]:
-    """The runs of each text whose hash is low enough to be among the first of a set."""
+def _first(n: int, percent: int) -> int:
+    """Among how many of a set's n runs, in the common order, one is shared with each set that is similar enough."""
+    return n + percent * n // -100 + 1
+
+
+def _slots(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(16)).astype(np.int64) & ((1 << COMMON_SLOTS_LOG) - 1)
+
+
+def _runs_to_count(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The runs of each text with low hashes; or, knowing which of those are common, the others where too few are rare."""
+    below = np.uint64(min(1.0, 0.015 * (100 - percent)) * (2**64 - 2**12))
     for b in batches:
-        sets = rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size)
-        low = np.concatenate([np.zeros(0, np.uint64), *(own[:np.searchsorted(own, below)] for own in sets)])
-        runs, n = np.unique(low, return_counts=True)
+        chosen = [np.zeros(0, np.uint64)]
+        for own in rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size):
+            low = np.searchsorted(own, below)
+            if common is None:
+                chosen.append(own[:low])
+            elif np.count_nonzero(common[_slots(own[:low])] == 0) < _first(len(own), percent):
+                chosen.append(own[low:])
+        runs, n = np.unique(np.concatenate(chosen), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
 
 
@@ -66,15 +82,22 @@ def _common_runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.R
 
 def _commonness(texts: DataFrame, size: int, percent: int) -> np.ndarray:
     """How common the runs of each slot are, in the steps of COMMON; a table of fixed size."""
-    below = np.uint64(min(1.0, 0.015 * (100 - percent)) * (2**64 - 2**12))
-    runs = texts.mapInArrow(partial(_low_runs, size=size, below=below), "run long, n long")
-    counts = runs.repartition(tasks(texts.sparkSession), "run").mapInArrow(partial(_common_runs, least=COMMON[0]), "run long, count long")
-    made: list[str] = []
+    spark = texts.sparkSession
     slot = F.shiftrightunsigned("run", 16).bitwiseAND(F.lit((1 << COMMON_SLOTS_LOG) - 1))
-    found = stored(counts.select(slot.alias("slot"), "count"), "common", made)
-    steps = sum(marked_slots(found.where(F.col("count") >= n), 1 << COMMON_SLOTS_LOG).astype(np.uint8) for n in COMMON)
-    discard(texts.sparkSession, made)
-    return steps
+
+    def counted(runs: DataFrame) -> np.ndarray:
+        made: list[str] = []
+        counts = runs.repartition(tasks(spark), "run").mapInArrow(partial(_common_runs, least=COMMON[0]), "run long, count long")
+        found = stored(counts.select(slot.alias("slot"), "count"), "common", made)
+        steps = sum(marked_slots(found.where(F.col("count") >= n), 1 << COMMON_SLOTS_LOG).astype(np.uint8) for n in COMMON)
+        discard(spark, made)
+        return steps
+
+    low = counted(texts.mapInArrow(partial(_runs_to_count, size=size, percent=percent, common=None), "run long, n long"))
+    known = spark.sparkContext.broadcast(low)
+    high = counted(texts.mapInArrow(lambda b: _runs_to_count(b, size, percent, known.value), "run long, n long"))
+    known.destroy()
+    return np.maximum(low, high)
 
 
 def _digest(own: np.ndarray) -> bytes:
@@ -97,10 +120,8 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
             bits[(own >> np.uint64(20)).astype(np.int64) % BITMAP_BITS] = True
             spare.append(len(own) - np.count_nonzero(bits))
             bitmaps.append(np.packbits(bits).view(np.int64))
-            first = len(own) + percent * len(own) // -100 + 1
-            step = common[(own >> np.uint64(16)).astype(np.int64) & ((1 << COMMON_SLOTS_LOG) - 1)]
-            order = step.astype(np.uint64) << np.uint64(60) | own >> np.uint64(4)
-            firsts.append(own[np.argpartition(order, first - 1)[:first]].view(np.int64))
+            order = np.argsort(common[_slots(own)], kind="stable")  # hashes ascend already
+            firsts.append(own[order[:_first(len(own), percent)]].view(np.int64))
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(n, pa.int64()), pa.array(spare, pa.int64()), pa.array(digests, pa.binary()),
             pa.array(bitmaps, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int64()))],
@@ -109,27 +130,32 @@ def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in the order of `key`, those whose key has another row."""
-    held, shown = np.zeros((3, 0), np.int64), False  # the last row so far, and whether it was given out
+    held, shown = None, False  # the last row so far, and whether it was given out
     for batch in batches:
-        rows = np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
         if not batch.num_rows:
             continue
+        rows = np.stack([c.to_numpy() for c in batch.columns])
+        if held is not None:
+            rows = np.concatenate([held, rows], axis=1)
         same = rows[0, 1:] == rows[0, :-1]
         keep = np.r_[False, same] | np.r_[same, False]
         last = bool(keep[-1])
         if shown:
             keep[0] = False
         held, shown = rows[:, -1:], last
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], ["key", "node", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], batch.schema.names)
 
 
 def _may_match(n: np.ndarray, m: np.ndarray, overlap: np.ndarray, percent: int) -> np.ndarray:
     return 100 * overlap >= percent * (n + m - overlap)
 
 
-def _near_in_size(n: Column, m: Column, percent: int) -> Column:
-    """Of two sets that match, the smaller one has at least `percent` of the larger one's size."""
-    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+def _enough_left(n: Column, left: Column, m: Column, left_m: Column, percent: int) -> Column:
+    """May two sets of n and m runs match if they share none before a run from which on `left` and `left_m` remain?
+
+    As no more than the smaller set can be left, this also keeps apart sets whose sizes differ too much.
+    """
+    return F.least(left, left_m) * (100 + percent) >= (n + m) * percent
 
 
 def _shared_bits() -> Column:
@@ -192,9 +218,10 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min("id").alias("least"), *(F.first(c).alias(c) for c in ("n", "spare", "bitmap", "firsts")))
         .withColumn("node", F.monotonically_increasing_id()), "sets", made)
 
-    dealt = sets.select(F.explode("firsts").alias("key"), "node", "n") \
+    dealt = sets.select(F.posexplode("firsts").alias("place", "key"), "node", "n") \
+        .select("key", "node", "n", (F.col("n") - F.col("place")).alias("left")) \
         .repartition(tasks(spark), "key").sortWithinPartitions("key")
-    tiles = stored(dealt.mapInArrow(_shared, "key long, node long, n long"), "tiles", made)
+    tiles = stored(dealt.mapInArrow(_shared, "key long, node long, n long, left long"), "tiles", made)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that are similar enough."""
@@ -213,49 +240,36 @@ def overlap_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             left = left.join(whole.select(F.col("digest").alias(f"digest_{side}"), F.col("runs").alias(f"runs_{side}")), f"digest_{side}")
         return left.select("a", "b", "runs_a", "runs_b").mapInArrow(partial(_intersected, percent=percent), "a long, b long")
 
+    band = F.floor(F.log("n") / max(1.000001 * math.log(100 / percent), 1e-3))
+    bands = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
+    marks = sets.select("node", "n", "spare", "bitmap")
+
     blurred = F.log("n") + F.pmod(F.xxhash64(F.pmod("key", F.lit(ORDERS)), "node"), F.lit(1000)) * (math.log(100 / percent) / 2000)
     order = Window.partitionBy("key").orderBy(blurred, "node")
-    ahead = F.array(*[F.lead(F.struct("node", "n"), i).over(order) for i in range(1, NEIGHBOURS + 1)])
-    ahead = tiles.select("node", "n", ahead.alias("ahead")).select("node", "n", F.explode("ahead").alias("after")) \
-        .where(_near_in_size(F.col("n"), F.col("after.n"), percent)) \
-        .select(F.least("node", "after.node").alias("a"), F.greatest("node", "after.node").alias("b")).distinct()
-    marks = sets.select("node", "n", "spare", "bitmap")
-    ahead = stored(ahead.join(marks.withColumnRenamed("node", "a"), "a").join(
+    near = tiles.withColumn("other", F.lead(F.struct("node", "n", "left")).over(order))
+    banded = tiles.withColumn("band", band)
+    plainest = banded.groupBy("key", "band").agg(F.max_by(F.struct("node", "n", "left"), F.struct(F.col("left") / F.col("n"), "node")).alias("other"))
+    near = near.unionByName(banded.join(plainest, ["key", "band"]).select(near.columns))
+    near = near.where((F.col("node") != F.col("other.node")) & _enough_left(*map(F.col, ("n", "left", "other.n", "other.left")), percent)) \
+        .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+    near = stored(near.join(marks.withColumnRenamed("node", "a"), "a").join(
         marks.select(F.col("node").alias("b"), *(F.col(c).alias(f"{c}_") for c in ("n", "spare", "bitmap"))), "b")
-        .where(_room(percent)).select("a", "b"), "ahead", made)
-    first = ahead.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(linked(first), "links", made)
-    groups = stored(components(links, made), "groups", made)
-    rest = ahead.join(first, ["a", "b"], "left_anti")
-    for side in "ab":
-        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
-    rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
-    links = stored(links.unionByName(linked(rest)), "links", made)
+        .where(_room(percent)).select("a", "b"), "near", made)
+    links = stored(linked(near), "links", made)
     groups = stored(components(links, made), "groups", made)
 
-    band = F.floor(F.log("n") / max(1.000001 * math.log(100 / percent), 1e-3))
-    bands = F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band")
-
-    def across(groups: DataFrame) -> DataFrame:
-        """Texts outside their tile's largest group, each with all texts of other groups there that it may match."""
-        placed = tiles.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-        main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
-            F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
-            .where((F.col("groups") > 1) & (F.col("size") > NEIGHBOURS + 1)).select("key", "main")
-        placed = stored(placed.join(main, "key").join(marks.drop("n"), "node").withColumn("band", band), "mixed", made)
-        other = placed.select("key", "band", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "spare", "component", "bitmap")))
-        return placed.where("component <> main").select(*(c for c in placed.columns if c != "band"), bands).join(other, ["key", "band"]).where(
-            (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
-            & _near_in_size(F.col("n"), F.col("n_"), percent) & _room(percent))
-
-    ends = F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")
-    # A text joins a large group by one link, so its likeliest partner there comes first and the others only if that fails.
-    best = across(groups).groupBy("node", "component_").agg(F.max_by("node_", F.struct(_shared_bits(), "node_")).alias("node_"))
-    best = stored(best.select(*ends).distinct().join(ahead, ["a", "b"], "left_anti"), "best", made)
-    links = stored(links.unionByName(linked(best)), "links", made)
-    groups = stored(components(links, made), "groups", made)
-    rest = across(groups).select(*ends).distinct().join(ahead.unionByName(best), ["a", "b"], "left_anti")
-    groups = components(links.unionByName(linked(rest)), made)
+    # Texts outside their tile's largest group, each with all texts of other groups there that it may match.
+    placed = tiles.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = placed.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"), F.sum("size").alias("size")) \
+        .where("groups > 1 and size > 2").select("key", "main")
+    placed = stored(placed.join(main, "key").join(marks.drop("n"), "node").withColumn("band", band), "mixed", made)
+    other = placed.select("key", "band", *(F.col(c).alias(f"{c}_") for c in ("node", "n", "left", "spare", "component", "bitmap")))
+    apart = placed.where("component <> main").select(*(c for c in placed.columns if c != "band"), bands).join(other, ["key", "band"]).where(
+        (F.col("component") != F.col("component_")) & ((F.col("component_") == F.col("main")) | (F.col("node") < F.col("node_")))
+        & _enough_left(*map(F.col, ("n", "left", "n_", "left_")), percent) & _room(percent))
+    apart = apart.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    groups = components(links.unionByName(linked(apart)), made)
 
     named = sets.select("digest", "node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))

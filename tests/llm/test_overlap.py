@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+from nosewise.llm import overlap
 from nosewise.llm.components import components
 from nosewise.llm.overlap import _shared, overlap_groups
 
@@ -70,3 +71,27 @@ def test_shared_keys_are_found_across_batches():
                                               ["key", "node", "n"]) for b, e in zip([0, *cuts], [*cuts, len(keys)])]
         got = [x for b in _shared(iter(batches)) for x in b.column("node").to_pylist()]
         assert got == [i for i, k in enumerate(keys) if Counter(keys)[k] > 1]
+
+
+def test_copies_that_changed_too_much_are_hardly_compared(spark, monkeypatch):
+    """Made-up copies of one long text, each with changes of its own; every tenth is changed so little that it is linked."""
+    r = random.Random(5)
+    texts = []
+    for i in range(120):
+        own = [f"word{j}" for j in range(1500)]
+        for j in r.sample(range(len(own)), 75 if i % 10 else 10):
+            own[j] = f"change{i}of{j}"
+        texts.append(" ".join(own))
+    compared, store = [], overlap.stored
+
+    def counted(df, name, made=None):
+        table = store(df, name, made)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(overlap, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in overlap_groups(docs, size=4, percent=85).collect()}
+    assert got == dict(enumerate(brute(texts, 4, 85)))
+    assert 0 < sum(compared) <= 2 * len(texts)
