@@ -31,19 +31,19 @@ def _shared_slots(slots: DataFrame, n: int) -> np.ndarray:
     return marked_slots(slots.groupBy("slot").count().where("count > 1"), n)
 
 
-def _prefix_slot(text: memoryview) -> int:
-    key = hashlib.blake2b(bytes(text[:PREFIX_BYTES]), digest_size=8, salt=str(len(text)).encode()[-16:])
-    return int.from_bytes(key.digest(), "little") % PREFIX_SLOTS
+def _normal(text: np.ndarray) -> bytes:
+    """One text with A-Z lower-cased. Texts are copied one by one, as a whole batch may be large."""
+    return text.tobytes().lower()
 
 
-def _normal(column: pa.Array) -> tuple[memoryview, np.ndarray]:
-    data, at = rolling.text_bytes(column)
-    return memoryview(rolling.LOWER.take(data)), at
+def _prefix_slot(text: np.ndarray) -> int:
+    key = hashlib.blake2b(_normal(text[:PREFIX_BYTES]), digest_size=8, salt=str(len(text)).encode()[-16:])
+    return int.from_bytes(key.digest(), "little") % PREFIX_SLOTS
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text, at = _normal(batch.column(0))
+        text, at = rolling.text_bytes(batch.column(0))
         rows = np.flatnonzero(lengths[np.diff(at) % LENGTH_SLOTS]).tolist()
         yield pa.RecordBatch.from_arrays(
             [pa.array([_prefix_slot(text[at[i]:at[i + 1]]) for i in rows], pa.int64())], ["slot"])
@@ -52,10 +52,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterato
 def _digests(batches: Iterator[pa.RecordBatch], lengths: np.ndarray, prefixes: np.ndarray,
              every: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        text, at = _normal(batch.column(1))
+        text, at = rolling.text_bytes(batch.column(1))
         open_ = lengths[np.diff(at) % LENGTH_SLOTS]
         open_[open_] = [prefixes[_prefix_slot(text[at[i]:at[i + 1]])] for i in np.flatnonzero(open_)]
-        digests = [hashlib.sha256(text[b:e]).hexdigest() if o or every else None
+        digests = [hashlib.sha256(_normal(text[b:e])).hexdigest() if o or every else None
                    for b, e, o in zip(at[:-1], at[1:], open_)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(open_), pa.array(digests, pa.string())], ["id", "open", "digest"])

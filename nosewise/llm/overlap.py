@@ -60,9 +60,9 @@ def _runs_to_count(batches: Iterator[pa.RecordBatch], size: int, percent: int, c
         for own in rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size):
             low = np.searchsorted(own, below)
             if common is None:
-                chosen.append(own[:low])
+                chosen.append(own[:low].copy())
             elif np.count_nonzero(common[_slots(own[:low])] == 0) < _first(len(own), percent):
-                chosen.append(own[low:])
+                chosen.append(own[low:].copy())
         runs, n = np.unique(np.concatenate(chosen), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["run", "n"])
 

@@ -7,8 +7,9 @@ then turned into probabilities by isotonic regression over a histogram of fixed
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ FEATURES = 256
 WIDTH = 4.0
 RIDGE = 1e-3
 BINS = 400
+#: Rows that are lifted to FEATURES columns at once, so that a task's memory doesn't grow with its rows.
+ROWS_AT_ONCE = 2048
 
 
 def statistics(column: pa.Array) -> np.ndarray:
@@ -100,7 +103,8 @@ class QualityModel:
         return np.c_[waves, np.ones(len(rows))]
 
     def bins(self, rows: np.ndarray) -> np.ndarray:
-        raw = self.lifted(rows) @ self.weights
+        parts = range(0, max(len(rows), 1), ROWS_AT_ONCE)
+        raw = np.concatenate([self.lifted(rows[i:i + ROWS_AT_ONCE]) @ self.weights for i in parts])
         return np.clip((raw + 0.5) / 2 * BINS, 0, BINS - 1).astype(np.int64)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -108,12 +112,15 @@ class QualityModel:
         return self.levels[self.bins(rows)]
 
 
-def _table(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    x, y = [np.zeros((0, STATISTICS))], [np.zeros(0)]
-    for b in batches:
-        x.append(b.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(-1, STATISTICS))
-        y.append(b.column("label").to_numpy(zero_copy_only=False).astype(float))
-    return np.concatenate(x), np.concatenate(y)
+def _added(batches: Iterator[pa.RecordBatch], part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of an array that `part` makes of the statistics and labels of ROWS_AT_ONCE rows."""
+    total = part(np.zeros((0, STATISTICS)), np.zeros(0))
+    for batch in batches:
+        x = batch.column("statistics").flatten().to_numpy(zero_copy_only=False).reshape(-1, STATISTICS)
+        y = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
+        for i in range(0, len(y), ROWS_AT_ONCE):
+            total = total + part(x[i:i + ROWS_AT_ONCE], y[i:i + ROWS_AT_ONCE])
+    return total
 
 
 def isotonic(positive: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -132,28 +139,25 @@ def fit_quality(examples: DataFrame) -> QualityModel:
 
     Without any example the model gives 0.5 for every text.
     """
-    def moments(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        x, _ = _table(rows)
+    def moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         return np.stack([x.sum(0), np.square(x).sum(0), np.full(STATISTICS, len(x))])
 
-    def equations(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        x, y = _table(rows)
+    def equations(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         z = model.lifted(x)
         return np.c_[z.T @ z, z.T @ (2 * y - 0.5)]  # labels at 1.5 and -0.5 keep raw scores inside the bins' range
 
-    def histogram(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        x, y = _table(rows)
+    def histogram(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         at = model.bins(x)
         return np.stack([np.bincount(at, y, BINS), np.bincount(at, minlength=BINS)])
 
-    total, squares, n = summed(examples, moments)
+    total, squares, n = summed(examples, partial(_added, part=moments))
     n = np.maximum(n, 1)
     mean = total / n
     model = QualityModel(mean, np.sqrt(np.maximum(squares / n - mean ** 2, 0)) + 1e-6,
                          np.zeros(FEATURES + 1), np.full(BINS, 0.5))
-    sums = summed(examples, equations)
+    sums = summed(examples, partial(_added, part=equations))
     model.weights = np.linalg.solve(sums[:, :-1] + RIDGE * n[0] / FEATURES * np.eye(FEATURES + 1) + 1e-9 * np.eye(FEATURES + 1), sums[:, -1])
-    positive, count = summed(examples, histogram)
+    positive, count = summed(examples, partial(_added, part=histogram))
     if count.sum():
         rate = positive.sum() / count.sum()  # a little of the mean rate steadies bins with few rows
         model.levels = isotonic(positive + 0.01 * rate, count + 0.01)

@@ -104,16 +104,15 @@ def word_hashes(x: np.ndarray, at: np.ndarray, apart: np.ndarray = WHITE) -> tup
     return mix((total[e] - total[s]) * down[s]), np.searchsorted(s, at)
 
 
-def shingle_sets(data: np.ndarray, at: np.ndarray, size: int) -> list[np.ndarray]:
+def shingle_sets(data: np.ndarray, at: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """For each text the ascending distinct hashes of its runs of `size` words.
 
     A text with fewer words has one run, all of it; a text without words has none.
     """
-    out: list[np.ndarray] = []
     odd = [np.uint64(pow(_BASE, 3 * i + 5, 2**64)) for i in range(size)]
     for _, x, at in blocks(data, at):
         if not len(x):
-            out += [np.zeros(0, np.uint64)] * (len(at) - 1)
+            yield from [np.zeros(0, np.uint64)] * (len(at) - 1)
             continue
         words, before = word_hashes(x, at)
         n = max(0, len(words) - size + 1)
@@ -124,10 +123,9 @@ def shingle_sets(data: np.ndarray, at: np.ndarray, size: int) -> list[np.ndarray
         for b, e in zip(before[:-1].tolist(), before[1:].tolist()):
             if e - b >= size:
                 r = np.sort(runs[b:e - size + 1])
-                out.append(r[np.r_[True, r[1:] != r[:-1]]] if len(r) > 1 else r)
+                yield r[np.r_[True, r[1:] != r[:-1]]] if len(r) > 1 else r
             elif e > b:
                 few = sum((words[b + i:b + i + 1] * odd[i] for i in range(e - b)), np.uint64(e - b))
-                out.append(mix(few))
+                yield mix(few)
             else:
-                out.append(np.zeros(0, np.uint64))
-    return out
+                yield np.zeros(0, np.uint64)

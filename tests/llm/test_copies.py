@@ -1,5 +1,10 @@
 import hashlib
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
+
+from nosewise.llm import copies
 from nosewise.llm.copies import exact_copies
 
 
@@ -29,3 +34,14 @@ def test_one_row_stays_when_ids_repeat_or_are_null(spark):
     kept = sorted((r.digest or "", r.doc_id is None) for r in exact_copies(docs).collect() if r.kept)
     assert len(kept) == 3
     assert exact_copies(docs.limit(0)).count() == 0
+
+
+def test_memory_of_large_batches_stays_near_their_size():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2000)), "text": [f"{i} " + "Some Text " * 500 for i in range(2000)]})
+    every = np.ones(copies.LENGTH_SLOTS, bool), np.ones(copies.PREFIX_SLOTS, bool)
+    tracemalloc.start()
+    found = [d for b in copies._digests(iter([batch]), *every, every=True) for d in b.column("digest").to_pylist()]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[7] == hashlib.sha256(("7 " + "some text " * 500).encode()).hexdigest()
+    assert peak < batch.nbytes
