@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
-from nosewise.llm.tables import marked_slots, stored, with_package
+from nosewise.llm.tables import marked_slots, small_batches, stored, with_package
 
 LENGTH_SLOTS = 1 << 16
 PREFIX_SLOTS = 1 << 20
@@ -42,7 +42,7 @@ def _prefix_slot(text: np.ndarray) -> int:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         text, at = rolling.text_bytes(batch.column(0))
         rows = np.flatnonzero(lengths[np.diff(at) % LENGTH_SLOTS]).tolist()
         yield pa.RecordBatch.from_arrays(
@@ -51,7 +51,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], lengths: np.ndarray) -> Iterato
 
 def _digests(batches: Iterator[pa.RecordBatch], lengths: np.ndarray, prefixes: np.ndarray,
              every: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         text, at = rolling.text_bytes(batch.column(1))
         open_ = lengths[np.diff(at) % LENGTH_SLOTS]
         open_[open_] = [prefixes[_prefix_slot(text[at[i]:at[i + 1]])] for i in np.flatnonzero(open_)]

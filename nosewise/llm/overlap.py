@@ -32,7 +32,7 @@ from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
 from nosewise.llm.components import components
-from nosewise.llm.tables import Marks, discard, marked_slots, stored, tasks, with_package
+from nosewise.llm.tables import Marks, discard, marked_slots, small_batches, stored, tasks, with_package
 
 #: Runs in so many texts or more are common; each step makes them come later in a set's order.
 COMMON = 8, 64, 512, 4096
@@ -55,7 +55,7 @@ def _slots(runs: np.ndarray) -> np.ndarray:
 def _runs_to_count(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The runs of each text with low hashes; or, knowing which of those are common, the others where too few are rare."""
     below = np.uint64(min(1.0, 0.015 * (100 - percent)) * (2**64 - 2**12))
-    for b in batches:
+    for b in small_batches(batches):
         chosen = [np.zeros(0, np.uint64)]
         for own in rolling.shingle_sets(*rolling.text_bytes(b.column(0)), size):
             low = np.searchsorted(own, below)
@@ -105,7 +105,7 @@ def _digest(own: np.ndarray) -> bytes:
 
 
 def _profiled(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         n, spare, digests, bitmaps, firsts = [], [], [], [], []
         for own in rolling.shingle_sets(*rolling.text_bytes(batch.column(1)), size):
             n.append(len(own))
@@ -175,7 +175,7 @@ def _room(percent: int) -> Column:
 def _whole_sets(batches: Iterator[pa.RecordBatch], size: int, suspects: Marks) -> Iterator[pa.RecordBatch]:
     """Sets of the texts that some pair needs, each once for each task."""
     seen: set[bytes] = set()
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = []
         for own in rolling.shingle_sets(*rolling.text_bytes(batch.column(0)), size):
             if len(own) and suspects[_slot(key := _digest(own))] and key not in seen:

@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from nosewise.llm.tables import stored, with_package
+from nosewise.llm.tables import small_batches, stored, with_package
 
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 #: Most words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class Words(dict):
@@ -88,7 +88,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, capa
 
     known, task, ranks = words(tokenizer), TaskContext.get().partitionId(), Counter()
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
+    for batch in small_batches(batches):
         rows: list[tuple] = []
         for i, text in enumerate(batch.column(1)):
             ids = known.ids(text.as_py() or "") + end

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from nosewise.llm import rolling
 from nosewise.llm.sums import summed
-from nosewise.llm.tables import stored, with_package
+from nosewise.llm.tables import small_batches, stored, with_package
 
 #: Kinds of bytes: lower case, upper case, digits, white space, line ends, beyond ASCII, sentence marks, other marks.
 _KIND = np.full(256, 7, np.uint8)
@@ -71,7 +71,7 @@ def statistics(column: pa.Array) -> np.ndarray:
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         rows = statistics(batch.column(1))
         values = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), STATISTICS).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), values], ["id", "statistics"])
@@ -182,7 +182,7 @@ def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", leas
     at = docs.columns.index(text_col)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(model.scores(statistics(batch.column(at))) >= least))
 
     return docs.mapInArrow(good, docs.schema)

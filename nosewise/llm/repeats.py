@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from nosewise.llm import rolling
-from nosewise.llm.tables import stored, tasks, with_package
+from nosewise.llm.tables import small_batches, stored, tasks, with_package
 
 #: Bytes of text that are handled together; more makes the exchanged values denser.
 PART_BYTES = 8 << 20
@@ -258,7 +258,7 @@ def _results(batches: Iterator[pa.RecordBatch], length: int, ways: int) -> Itera
 
 
 def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = []
         for kept, removed in zip(batch.column("kept_text").to_pylist(), batch.column("removed").to_pylist()):
             cuts, gone = [0], 0

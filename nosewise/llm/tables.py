@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from nosewise.session import new_run_dir, ship_package
 
+#: Tasks that handle whole texts take about so many bytes of rows at a time.
+SMALL_BYTES = 1 << 20
+
 
 def stored(df: DataFrame, name: str, made: list[str] | None = None) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
@@ -68,6 +71,18 @@ def with_package(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about SMALL_BYTES.
+
+    Spark counts rows for a batch, not bytes, so 10,000 long texts may come at once. Work arrays and results
+    of that size would stay with the Python worker, and with the executor that reads them, after the task.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * SMALL_BYTES // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def marked_slots(slots: DataFrame, n: int) -> np.ndarray:
     """One bit for each of n slots: does any row's column `slot` (0 to n - 1) name it?
 
@@ -106,7 +121,7 @@ def without(docs: DataFrame, dropped: DataFrame, key: str, slots: int = 1 << 23)
 
     def picked(open_: bool) -> DataFrame:
         def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 keep = marked.value[batch.column(batch.num_columns - 1).to_numpy()] == open_
                 yield pa.RecordBatch.from_arrays(batch.columns[:-1], names).filter(pa.array(keep))
         # Numbers for names, as names with dots can't be handed to mapInArrow.
